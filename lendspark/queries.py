@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark import schemas as S
+from lendspark import streaming
 from lendspark.operators.calendar import build_calendar
 from lendspark.plans import dedup, jobs, loads, loans, quality, reports, runs, staging, status
 from lendspark.session import new_run_dir
@@ -495,3 +496,54 @@ def first_load_breakdown_by_loan_type(spark: SparkSession, folder: str) -> DataF
     t = Tables(spark, folder)
     first = status.first_load_loan_status(t.dated_loans(), t.dated_payments())
     return reports.breakdown_by_loan_type(first)
+
+
+# ----------------------------------------------------------------- streaming
+def _stream_of(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    return streaming.read_feed_stream(spark, folder, f"{name}.parquet", schema, max_files_per_trigger=1)
+
+
+def stream_repayment_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Repayment records staged continuously; the staged rows once the stream is drained."""
+    work = new_run_dir(spark, "stream-staging")
+    query = streaming.stage_repayment_stream(_stream_of(spark, folder, S.SOURCES["repayment"], S.REPAYMENT_FEED),
+                                             f"{work}/sink", f"{work}/checkpoint")
+    query.awaitTermination()
+    return streaming.staged_from_sink(spark, f"{work}/sink")
+
+
+def _repayment_fact_stream(spark: SparkSession, folder: str, with_balances: bool):
+    t = Tables(spark, folder)
+    work = new_run_dir(spark, "stream-fact")
+    merger = streaming.RepaymentFactMerger(spark, t.fact_repayment, f"{work}/state", t.calendar(),
+                                           loans=t.fact_loan if with_balances else None)
+    query = streaming.repayment_fact_stream(_stream_of(spark, folder, S.SOURCES["repayment"], S.REPAYMENT_FEED),
+                                            merger, f"{work}/checkpoint")
+    query.awaitTermination()
+    return t, merger
+
+
+def stream_repayments_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The repayment fact kept current from the repayment stream; its state once drained."""
+    _, merger = _repayment_fact_stream(spark, folder, with_balances=False)
+    return merger.fact()
+
+
+def stream_loan_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan balances, status and default flag kept current as payments stream in."""
+    t, merger = _repayment_fact_stream(spark, folder, with_balances=True)
+    if merger.last_batch() is None:
+        current = status.refresh_loan_status(t.fact_loan, t.fact_repayment)
+    else:
+        current = merger.balances()
+    return current.select("LoanID", "TotalPaidAmount", "OutstandingPrincipal", "Status", "DefaultFlag")
+
+
+def stream_run_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Run states tracked live from the run event stream."""
+    work = new_run_dir(spark, "stream-runs")
+    writer = streaming.RunStatusWriter(f"{work}/runs")
+    query = streaming.run_status_stream(_stream_of(spark, folder, "run_events", S.RUN_EVENTS), writer,
+                                        f"{work}/checkpoint")
+    query.awaitTermination()
+    return writer.latest(spark)
