@@ -254,23 +254,32 @@ def snapshot_of_day(staged: DataFrame, day: dt.date) -> DataFrame:
 def replay_daily_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], work_dir: str,
                            initial: Mapping[str, DataFrame], first_day: dt.date, last_day: dt.date,
                            run_log: RunLog | None = None,
-                           on_day: Callable[[dt.date, str], None] | None = None) -> str:
+                           on_day: Callable[[dt.date, str | None], None] | None = None) -> str | None:
     """Apply each day's feed snapshot to the warehouse of the day before; returns the last folder.
 
     Staging is row by row, so the feeds are staged once and each day's
     snapshot is a filter on the parsed CreatedDate. A row whose CreatedDate
     does not parse is rejected by staging, so it is in no snapshot. Each day's
-    warehouse is written and published before the next day starts.
+    warehouse is written and published before the next day starts; a day that
+    fails its load checks (for example a loan whose customer only arrives on a
+    later day) publishes nothing, and the next day starts from the last
+    published warehouse. Returns the folder published last, or None.
     """
     staging_root = f"{work_dir}/staging"
     ingest(spark, sources, staging_root, run_log)
     staged = staged_tables(spark, staging_root)
     warehouse_root = f"{work_dir}/warehouse"
-    day, last = first_day, None
+    day = first_day
     while day <= last_day:
         daily = {feed: snapshot_of_day(df, day) for feed, df in staged.items()}
-        last = transform(spark, daily, warehouse_root, initial, run_log)
+        try:
+            published = transform(spark, daily, warehouse_root, initial, run_log)
+        except loads.LoadCheckError:
+            # As on the daily schedule: a day whose load fails its checks
+            # publishes nothing, and the next day starts from the warehouse
+            # last published. The failure is in the run log.
+            published = None
         if on_day is not None:
-            on_day(day, last)
+            on_day(day, published)
         day += dt.timedelta(days=1)
-    return last
+    return published_version(spark, warehouse_root)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lendspark import schemas as S
 from lendspark import streaming
 from lendspark.operators.calendar import build_calendar
-from lendspark.plans import dedup, jobs, loads, loans, quality, reports, runs, staging, status
+from lendspark.plans import dedup, jobs, loads, loans, model, quality, reports, runs, staging, status
 from lendspark.session import new_run_dir
 from lendspark.sources import read_table
 
@@ -547,3 +547,10 @@ def stream_run_status(spark: SparkSession, folder: str) -> DataFrame:
                                         f"{work}/checkpoint")
     query.awaitTermination()
     return writer.latest(spark)
+
+
+# --------------------------------------------------------------------- model
+def default_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Active loans scored by a model of the default flag trained on all disbursed loans."""
+    t = Tables(spark, folder)
+    return model.default_propensity(t.fact_loan, t.fact_repayment)
