@@ -30,12 +30,23 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
-def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child values without a parent, with ``row_count``; NULL children pass."""
-    values = (child.where(F.col(child_col).isNotNull())
-              .groupBy(F.col(child_col).alias("_child_value"))
-              .agg(F.count(F.lit(1)).alias("row_count")))
+def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
+                      bounded_parent: bool = False) -> DataFrame:
+    """Child values without a parent, with ``row_count``; NULL children pass.
+
+    By default child rows are counted per value first (a partial aggregate,
+    so a hot value reaches the join as one row) and then anti-joined. With
+    ``bounded_parent`` (a parent whose size is bounded by construction, such
+    as the calendar) the parent is broadcast and the anti join runs first,
+    map-side, so only violating rows are ever shuffled.
+    """
+    present = child.where(F.col(child_col).isNotNull()).select(F.col(child_col).alias("_child_value"))
     parents = parent.select(F.col(parent_col).alias("_parent_value")).where(F.col("_parent_value").isNotNull())
+    if bounded_parent:
+        orphans = present.join(F.broadcast(parents), present["_child_value"] == parents["_parent_value"],
+                               "left_anti")
+        return orphans.groupBy("_child_value").agg(F.count(F.lit(1)).alias("row_count"))
+    values = present.groupBy("_child_value").agg(F.count(F.lit(1)).alias("row_count"))
     return values.join(parents, values["_child_value"] == parents["_parent_value"], "left_anti")
 
 

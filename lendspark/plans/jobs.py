@@ -134,8 +134,7 @@ def build_warehouse(spark: SparkSession, staged: Mapping[str, DataFrame], previo
                                          dedup.dedup_disbursements(staged["disbursement"]))
     dated_loans = loans.loan_date_keys(attached, dim_date)
     payments = loans.dated_payments(dedup.dedup_repayments(staged["repayment"]), dim_date)
-    loads.require_customers(dated_loans, dim_customer, "loans")
-    loads.require_customers(payments, dim_customer, "payments")
+    loads.require_customers({"loans": dated_loans, "payments": payments}, dim_customer)
 
     _write(loads.load_fact_repayment(previous["fact_repayment"], payments, null_safe=null_safe),
            f"{out_dir}/fact_repayment")

@@ -54,7 +54,8 @@ def check_foreign_keys(relationships) -> DataFrame:
     """Child values without a parent, per relationship; NULL children pass."""
     parts = []
     for table, col, child, parent, parent_col, enforced in relationships:
-        orphans = check_foreign_key(child.select(col), col, parent.select(parent_col), parent_col)
+        orphans = check_foreign_key(child.select(col), col, parent.select(parent_col), parent_col,
+                                    bounded_parent=(parent_col == "DateKey"))
         parts.append(orphans.select(
             F.lit(table).alias("child_table"), F.lit(col).alias("child_column"),
             as_text(F.col("_child_value")).alias("child_value"),

@@ -271,7 +271,7 @@ def load_fact_loan(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     dim = _write_and_read(spark, _loaded_dim_customer(t), "dim_customer", S.DIM_CUSTOMER)
     dated = t.dated_loans()
-    loads.require_customers(dated, dim, "loans")
+    loads.require_customers({"loans": dated}, dim)
     return _write_and_read(spark, loads.load_fact_loan(t.fact_loan, dated), "fact_loan", S.FACT_LOAN)
 
 
@@ -279,7 +279,7 @@ def _load_fact_repayment(spark: SparkSession, folder: str, null_safe: bool) -> D
     t = Tables(spark, folder)
     dim = _write_and_read(spark, _loaded_dim_customer(t), "dim_customer", S.DIM_CUSTOMER)
     payments = t.dated_payments()
-    loads.require_customers(payments, dim, "payments")
+    loads.require_customers({"payments": payments}, dim)
     return _write_and_read(spark, loads.load_fact_repayment(t.fact_repayment, payments, null_safe=null_safe),
                            "fact_repayment", S.FACT_REPAYMENT)
 

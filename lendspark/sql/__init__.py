@@ -37,6 +37,9 @@ def _with_parts(body: str, parts: dict[str, str]) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{name} AS (\n{parts[name]}\n)" for name in order)
+    own = re.match(r"\s*WITH\s+", body, re.IGNORECASE)
+    if own:
+        return f"WITH {ctes},\n{body[own.end():]}"
     return f"WITH {ctes}\n{body}"
 
 
