@@ -24,45 +24,52 @@ DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+# White space stripped around numbers, dates and timestamps: space, tab,
+# line feed, carriage return, form feed and vertical tab.
+BLANKS = " \t\n\r\f\u000b"
+
+
 def strip_blanks(col: Column) -> Column:
     """Remove white space around a field."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(BLANKS))
 
 
 def _result(raw: Column, parsed: Column) -> tuple[Column, Column]:
     return parsed, raw.isNull() | parsed.isNotNull()
 
 
-def parse_integer(raw: Column) -> tuple[Column, Column]:
+def parse_integer(raw: Column, text: Column | None = None) -> tuple[Column, Column]:
     """Optional minus and digits, fitting a 64-bit integer."""
-    text = strip_blanks(raw)
+    text = strip_blanks(raw) if text is None else text
     parsed = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(LongType()))
     return _result(raw, parsed)
 
 
-def parse_money(raw: Column, dtype: DecimalType = DecimalType(18, 2)) -> tuple[Column, Column]:
+def parse_money(raw: Column, text: Column | None = None,
+                dtype: DecimalType = DecimalType(18, 2)) -> tuple[Column, Column]:
     """Digits with an optional point and one or two decimals; no separators or signs."""
-    text = strip_blanks(raw)
+    text = strip_blanks(raw) if text is None else text
     parsed = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(dtype))
     return _result(raw, parsed)
 
 
-def parse_date(raw: Column) -> tuple[Column, Column]:
+def parse_date(raw: Column, text: Column | None = None) -> tuple[Column, Column]:
     """A valid calendar date written ``yyyy-MM-dd``."""
-    text = strip_blanks(raw)
-    parsed = F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
+    text = strip_blanks(raw) if text is None else text
+    # The pattern fixes the layout; the cast rejects impossible days (2023-02-30).
+    parsed = F.when(text.rlike(DATE_PATTERN), text.try_cast(DateType()))
     return _result(raw, parsed)
 
 
-def parse_timestamp(raw: Column) -> tuple[Column, Column]:
+def parse_timestamp(raw: Column, text: Column | None = None) -> tuple[Column, Column]:
     """A valid zone-less timestamp written ``yyyy-MM-dd HH:mm:ss``."""
-    text = strip_blanks(raw)
-    valid = text.rlike(TIMESTAMP_PATTERN) & F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).isNotNull()
-    parsed = F.when(valid, F.to_timestamp_ntz(text, F.lit(TIMESTAMP_FORMAT)))
+    text = strip_blanks(raw) if text is None else text
+    # The pattern fixes the layout; the cast rejects impossible times.
+    parsed = F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast(TimestampNTZType()))
     return _result(raw, parsed)
 
 
-def parse_text(raw: Column) -> tuple[Column, Column]:
+def parse_text(raw: Column, text: Column | None = None) -> tuple[Column, Column]:
     """Text is kept exactly as given."""
     return raw, F.lit(True)
 
@@ -72,7 +79,7 @@ def parser_for(dtype: DataType):
     if isinstance(dtype, LongType):
         return parse_integer
     if isinstance(dtype, DecimalType):
-        return lambda raw: parse_money(raw, dtype)
+        return lambda raw, text=None: parse_money(raw, text, dtype)
     if isinstance(dtype, DateType):
         return parse_date
     if isinstance(dtype, TimestampNTZType):

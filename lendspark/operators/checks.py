@@ -58,8 +58,7 @@ def column_violations(df: DataFrame, required: Sequence[str], limits: Mapping[st
 
 
 def check_columns(df: DataFrame, required: Sequence[str], limits: Mapping[str, int]) -> DataFrame:
-    """Rows breaking a NOT NULL or length rule, with the list of broken rules."""
+    """Rows breaking a NOT NULL or length rule, with the broken rules joined by "; "."""
     rules = column_violations(df, required, limits)
-    reasons = F.filter(F.array(*[F.when(pred, F.lit(f"{rule}:{col}")) for col, rule, pred in rules]),
-                       lambda x: x.isNotNull())
-    return df.withColumn("violations", reasons).where(F.size("violations") > 0)
+    reasons = F.concat_ws("; ", *[F.when(pred, F.lit(f"{rule}:{col}")) for col, rule, pred in rules])
+    return df.withColumn("violations", reasons).where(F.col("violations") != "")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark import schemas as S
-from lendspark.functions.parsing import parser_for
+from lendspark.functions.parsing import parser_for, strip_blanks
 
 TEXT_FEEDS = ("disbursement", "repayment")
 STAGED, REJECTED = "staged", "rejected"
@@ -45,15 +45,33 @@ def _rules(feed: str, raw: dict[str, Column], ok: dict[str, Column]) -> list[tup
     return rules
 
 
+def _stripped(feed: str) -> dict[str, str]:
+    """Names of the stripped-text helper columns of a text feed's typed fields."""
+    if feed not in TEXT_FEEDS:
+        return {}
+    return {f.name: "_text_" + f.name for f in S.STAGING_SCHEMAS[feed].fields if f.dataType != S.StringType()}
+
+
+def _with_stripped(df: DataFrame, feed: str) -> DataFrame:
+    """Add each typed field's text without surrounding blanks, computed once per row."""
+    helpers = _stripped(feed)
+    if not helpers:
+        return df
+    return df.select(*df.columns, *[strip_blanks(F.col(c)).alias(h) for c, h in helpers.items()])
+
+
 def _parse(df: DataFrame, feed: str) -> tuple[dict[str, Column], dict[str, Column], dict[str, Column]]:
+    """Raw, parsed and parse-ok columns of a feed; text feeds need ``_with_stripped`` first."""
     schema = S.STAGING_SCHEMAS[feed]
+    helpers = _stripped(feed)
     raw, value, ok = {}, {}, {}
     for field in schema.fields:
         raw[field.name] = F.col(field.name)
         if feed in TEXT_FEEDS:
-            parsed, parsed_ok = parser_for(field.dataType)(F.col(field.name))
+            text = F.col(helpers[field.name]) if field.name in helpers else None
+            parsed, parsed_ok = parser_for(field.dataType)(F.col(field.name), text)
             value[field.name] = parsed.cast(field.dataType)
-            if field.dataType != S.StringType():
+            if field.name in helpers:
                 ok[field.name] = parsed_ok
         else:
             value[field.name] = F.col(field.name).cast(field.dataType)
@@ -67,10 +85,12 @@ def classify(df: DataFrame, feed: str) -> DataFrame:
     """
     if feed not in S.STAGING_SCHEMAS:
         raise ValueError(f"unknown feed {feed!r}")
+    df = _with_stripped(df, feed)
     raw, value, ok = _parse(df, feed)
-    broken = [F.when(pred, F.lit(f"{rule}:{col}")) for col, rule, pred in _rules(feed, raw, ok)]
-    reasons = F.filter(F.array(*broken), lambda x: x.isNotNull())
-    reason = F.when(F.size(reasons) > 0, F.concat_ws("; ", reasons))
+    # concat_ws skips NULLs, so only broken rules contribute; plain
+    # expressions keep the projection inside whole-stage code generation.
+    broken = F.concat_ws("; ", *[F.when(pred, F.lit(f"{rule}:{col}")) for col, rule, pred in _rules(feed, raw, ok)])
+    reason = F.when(broken != "", broken)
     record = F.to_json(F.struct(*[raw[c] for c in raw]))
     return (df.select(*[value[c].alias(c) for c in value],
                       reason.alias("reason"), record.alias("_record"))
@@ -140,6 +160,7 @@ def feed_column_violations(df: DataFrame, feed: str) -> DataFrame:
     One global aggregate over the feed (a partial count per task, then one
     final row), unpivoted into one row per broken rule.
     """
+    df = _with_stripped(df, feed)
     raw, _, ok = _parse(df, feed)
     rules = _rules(feed, raw, ok)
     counts = df.agg(*[F.count_if(pred).alias(f"r{i}") for i, (_, _, pred) in enumerate(rules)])

@@ -21,7 +21,7 @@ from lendspark import streaming
 from lendspark.operators.calendar import build_calendar
 from lendspark.plans import dedup, jobs, loads, loans, model, quality, reports, runs, staging, status
 from lendspark.session import new_run_dir
-from lendspark.sources import read_table
+from lendspark.sources import read_table, spread
 
 
 class Tables:
@@ -29,18 +29,34 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._staging_root: str | None = None
+        self._landed: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     def source(self, feed: str) -> DataFrame:
-        return self.table(S.SOURCES[feed])
+        df = self.table(S.SOURCES[feed])
+        return spread(df) if feed in staging.TEXT_FEEDS else df
 
     def sources(self) -> dict[str, DataFrame]:
         return {feed: self.source(feed) for feed in S.FEEDS}
 
     def staged(self, feed: str) -> DataFrame:
-        return staging.stage(self.source(feed), feed)
+        """Staged rows of a feed.
+
+        Text feeds are landed once (parsed and written in one pass, as the
+        ingest does) and read back, so every later use reads typed files
+        instead of parsing the text again.
+        """
+        if feed not in staging.TEXT_FEEDS:
+            return staging.stage(self.source(feed), feed)
+        if self._staging_root is None:
+            self._staging_root = new_run_dir(self.spark, "staging")
+        if feed not in self._landed:
+            staging.land(staging.classify(self.source(feed), feed), feed, self._staging_root)
+            self._landed.add(feed)
+        return staging.staging_table(self.spark, self._staging_root, feed)
 
     def all_staged(self) -> dict[str, DataFrame]:
         return {feed: self.staged(feed) for feed in S.FEEDS}

@@ -1,8 +1,8 @@
 """Readers for typed extracts, text feeds, JDBC tables and published tables."""
 
 from lendspark.sources.tables import (
-    TABLE_SCHEMAS, read_csv_feed, read_jdbc, read_parquet_feed, read_table, table_path,
+    TABLE_SCHEMAS, read_csv_feed, read_jdbc, read_parquet_feed, read_table, spread, table_path,
 )
 
 __all__ = ["TABLE_SCHEMAS", "read_csv_feed", "read_jdbc", "read_parquet_feed",
-           "read_table", "table_path"]
+           "read_table", "spread", "table_path"]
