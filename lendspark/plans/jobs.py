@@ -117,10 +117,14 @@ def build_warehouse(spark: SparkSession, staged: Mapping[str, DataFrame], previo
                     null_safe: bool = False) -> dict[str, DataFrame]:
     """Write the next warehouse into ``out_dir`` and check it; nothing is published here.
 
-    Order: calendar, customer dimension, (customer checks), repayment fact,
-    loan fact refreshed from all payments, then key and relationship checks.
-    Each table is written once and read back, so later steps start from the
-    written files instead of recomputing the lineage.
+    Order: calendar, customer dimension, repayment fact, loan fact refreshed
+    from all payments, then key and relationship checks. Each table is written
+    once into the unpublished version folder and read back, so later steps
+    start from the written files instead of recomputing the lineage, and the
+    checks (a loan or payment whose customer the new dimension lacks, a
+    repeated key, a date key outside the calendar) run on exactly what would
+    be published. A failed check raises before publication, so readers never
+    see the version.
     """
     dim_date = extend_calendar(spark, previous.get("dim_date"), start, end)
     _write(dim_date, f"{out_dir}/dim_date")
@@ -134,7 +138,6 @@ def build_warehouse(spark: SparkSession, staged: Mapping[str, DataFrame], previo
                                          dedup.dedup_disbursements(staged["disbursement"]))
     dated_loans = loans.loan_date_keys(attached, dim_date)
     payments = loans.dated_payments(dedup.dedup_repayments(staged["repayment"]), dim_date)
-    loads.require_customers({"loans": dated_loans, "payments": payments}, dim_customer)
 
     _write(loads.load_fact_repayment(previous["fact_repayment"], payments, null_safe=null_safe),
            f"{out_dir}/fact_repayment")
