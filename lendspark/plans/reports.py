@@ -173,8 +173,9 @@ def collections_worklist(fact_loan: DataFrame, fact_repayment: DataFrame, dim_cu
     """Delinquent loans with contact details, balance and payment record."""
     delinquent = fact_loan.where(F.col("Status") == "Delinquent").select(
         "LoanID", "CustomerID", "OutstandingPrincipal")
-    their_payments = fact_repayment.join(delinquent.select("LoanID"), "LoanID", "left_semi")
-    record = their_payments.groupBy("LoanID").agg(
+    # Counting per loan first (a partial aggregate per task) keeps a loan with
+    # very many payments from concentrating raw rows in one join task.
+    record = fact_repayment.groupBy("LoanID").agg(
         F.count_if(F.col("PaymentStatus") == "Late").cast("bigint").alias("LateCount"),
         F.count_if(F.col("PaymentStatus") == "Missed").cast("bigint").alias("MissedCount"),
         F.max("PaymentDateKey").alias("_last_key"))

@@ -94,3 +94,20 @@ def test_missing_created_date_column_gets_load_time(spark):
     with_null = spark.createDataFrame([(1, "Ann", None)], "CustomerID bigint, FirstName string, "
                                                            "CreatedDate timestamp_ntz")
     assert staging.fill_created_date(with_null, dt.datetime(2026, 2, 1)).first()["CreatedDate"] is None
+
+
+def test_csv_feed_round_trip_keeps_text_and_reads_empty_fields_as_null(spark, tmp_path):
+    from lendspark.sources import read_csv_feed
+    path = tmp_path / "loan_repayment.csv"
+    # Made-up feed lines for the test, one with an empty field and one with blanks.
+    path.write_text("RepaymentID,LoanID,CustomerID,PaymentDate,PaymentAmount,PrincipalComponent,"
+                    "InterestComponent,LateFee,PaymentStatus,CreatedDate\n"
+                    "1,LOAN-1,5,2024-02-15,320.00,250.00,70.00,0.00,OnTime,2024-02-15 09:00:00\n"
+                    "2,LOAN-1 ,5,2024-03-15,,250.00,70.00,0.00,Late ,2024-03-15 09:00:00\n")
+    df = read_csv_feed(spark, str(path), S.STG_REPAYMENT)
+    rows = sorted(df.collect(), key=lambda r: r["RepaymentID"])
+    assert rows[0]["PaymentAmount"] == "320.00"
+    assert rows[1]["PaymentAmount"] is None
+    assert rows[1]["LoanID"] == "LOAN-1 " and rows[1]["PaymentStatus"] == "Late "
+    staged = staging.stage(df, "repayment").collect()
+    assert len(staged) == 2
