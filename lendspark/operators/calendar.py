@@ -76,6 +76,11 @@ def lookup_date_key(df: DataFrame, dim_date: DataFrame, date_col: str, key_col:
     return joined.drop("_lookup_date")
 
 
+def keep_dated(df: DataFrame, key_col: str) -> DataFrame:
+    """Rows whose date found a calendar key; the others are dropped."""
+    return df.where(F.col(key_col).isNotNull())
+
+
 def in_calendar(date: Column, start=S.CALENDAR_START, end=S.CALENDAR_END) -> Column:
     """True when ``date`` lies between the calendar bounds (NULL stays NULL)."""
     return date.between(F.lit(_as_date(start)), F.lit(_as_date(end)))

@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def require_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows with a value in every required column."""
+    return df.dropna(how="any", subset=list(cols))
+
+
 def as_text(col: Column) -> Column:
     """A key value as exact text (numbers in decimal)."""
     return col.cast("string")

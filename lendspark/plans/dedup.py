@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark import schemas as S
+from lendspark.operators.checks import require_keys
 from lendspark.operators.dedup import latest_per_key, newest_first
 
 
@@ -30,8 +31,7 @@ def dedup(df: DataFrame, feed: str) -> DataFrame:
 
 def payable(stg_repayment: DataFrame) -> DataFrame:
     """Staged payments that identify a loan, a customer and a day."""
-    return stg_repayment.where(F.col("LoanID").isNotNull() & F.col("CustomerID").isNotNull()
-                               & F.col("PaymentDate").isNotNull())
+    return require_keys(stg_repayment, ["LoanID", "CustomerID", "PaymentDate"])
 
 
 def dedup_customers(stg_customer: DataFrame) -> DataFrame:

@@ -65,6 +65,12 @@ def current_warehouse(spark: SparkSession, warehouse_root: str,
     return dict(initial or {})
 
 
+def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Expose warehouse tables to SQL as temporary views under their table names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
 def publish(spark: SparkSession, warehouse_root: str, version: str, path: str) -> None:
     """Make a fully written and checked version the current warehouse."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

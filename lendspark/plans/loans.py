@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark import schemas as S
-from lendspark.operators.calendar import lookup_date_key
+from lendspark.operators.calendar import keep_dated, lookup_date_key
 
 ATTACHED_COLUMNS = ["LoanID", "CustomerID", "ApplicationDate", "ApprovalDate", "ApprovedAmount",
                     "InterestRate", "LoanTermMonths", "LoanType", "Channel", "Status",
@@ -55,7 +55,7 @@ def loan_date_keys(loans: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Loans whose origination date the calendar holds, with their three date keys."""
     dated = with_loan_dates(loans)
     dated = lookup_date_key(dated, dim_date, "OriginationDate", "OriginationDateKey")
-    dated = dated.where(F.col("OriginationDateKey").isNotNull())
+    dated = keep_dated(dated, "OriginationDateKey")
     dated = lookup_date_key(dated, dim_date, "DisbursementDate", "DisbursementDateKey")
     dated = lookup_date_key(dated, dim_date, "MaturityDate", "MaturityDateKey")
     return dated.select(*LOAN_KEY_COLUMNS)
@@ -63,8 +63,7 @@ def loan_date_keys(loans: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def dated_payments(payments: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Deduplicated payments whose day the calendar holds, with PaymentDateKey."""
-    keyed = lookup_date_key(payments, dim_date, "PaymentDate", "PaymentDateKey")
-    return keyed.where(F.col("PaymentDateKey").isNotNull())
+    return keep_dated(lookup_date_key(payments, dim_date, "PaymentDate", "PaymentDateKey"), "PaymentDateKey")
 
 
 def pending_loans_disbursed(loans: DataFrame) -> DataFrame:

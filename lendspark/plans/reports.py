@@ -157,6 +157,26 @@ def repayment_star_join(fact_repayment: DataFrame, fact_loan: DataFrame, dim_cus
                     "PaymentStatus", "LoanType", "Channel", "LoanStatus", "FirstName", "LastName"))
 
 
+def loan_star_join(fact_loan: DataFrame, dim_customer: DataFrame, dim_date: DataFrame,
+                   date_role: str = "origination") -> DataFrame:
+    """Every loan with the calendar attributes of one of its dates and its customer's name.
+
+    The calendar is broadcast (its size is bounded by the days it spans); the
+    customer lookup is a left join on the unique CustomerID, so a loan row is
+    never repeated.
+    """
+    key_col = DATE_ROLES[date_role]
+    cal = F.broadcast(dim_date.select(F.col("DateKey").alias("_key"), "Year", "Quarter", "Month", "MonthName"))
+    names = dim_customer.select("CustomerID", "FirstName", "LastName")
+    dated = fact_loan.join(cal, fact_loan[key_col] == cal["_key"], "left").drop("_key")
+    return (dated.join(names, "CustomerID", "left")
+            .select("LoanKey", "LoanID", "CustomerID", "FirstName", "LastName", key_col,
+                    F.col("Year").cast("int").alias("Year"), F.col("Quarter").cast("int").alias("Quarter"),
+                    F.col("Month").cast("int").alias("Month"), "MonthName", "LoanType", "Channel", "Status",
+                    "ApprovedAmount", "DisbursedAmount", "TotalPaidAmount", "OutstandingPrincipal",
+                    "DefaultFlag"))
+
+
 def top_customers_by_outstanding(fact_loan: DataFrame, dim_customer: DataFrame, top: int = 20) -> DataFrame:
     """The customers with the largest outstanding principal (a top-k report)."""
     per_customer = fact_loan.groupBy("CustomerID").agg(

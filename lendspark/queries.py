@@ -469,6 +469,12 @@ def repayment_star_join(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repayment_star_join(t.fact_repayment, t.fact_loan, t.dim_customer)
 
 
+def loan_star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published loan with its origination calendar attributes and customer name."""
+    t = Tables(spark, folder)
+    return reports.loan_star_join(t.fact_loan, t.dim_customer, t.calendar(), "origination")
+
+
 def top_customers_by_outstanding(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers with the largest outstanding principal."""
     t = Tables(spark, folder)
