@@ -87,13 +87,13 @@ def ingest(spark: SparkSession, sources: Mapping[str, DataFrame], staging_root:
            run_log: RunLog | None = None, load_ts: dt.datetime | None = None) -> DataFrame:
     """Land the four feeds in staging; returns staged and rejected rows per table."""
     def work():
-        counts = []
         for feed in S.FEEDS:
             df = sources[feed]
             if feed == "customer":
                 df = staging.fill_created_date(df, load_ts or dt.datetime.now())
             staging.land(staging.classify(df, feed), feed, staging_root)
-            counts.append(staging.landed_counts(spark, staging_root, feed))
+        # One job counts all four landed tables (a handful of rows to the driver).
+        counts = [staging.landed_counts(spark, staging_root, feed) for feed in S.FEEDS]
         out = counts[0]
         for c in counts[1:]:
             out = out.unionByName(c)

@@ -146,7 +146,11 @@ def quarantine_table(spark: SparkSession, staging_root: str, feed: str) -> DataF
 
 def landed_counts(spark: SparkSession, staging_root: str, feed: str) -> DataFrame:
     """staged_rows and rejected_rows of a landed feed, from the written files."""
-    df = _outcome(spark, staging_root, feed, STAGED).unionByName(_outcome(spark, staging_root, feed, REJECTED))
+    schema = S.STAGING_SCHEMAS[feed]
+    df = (spark.read.schema(S.struct(*[(f.name, f.dataType) for f in schema.fields],
+                                     ("reason", S.StringType()), ("record", S.StringType()),
+                                     ("outcome", S.StringType())))
+          .parquet(f"{staging_root.rstrip('/')}/{feed}").select("outcome"))
     return df.agg(
         F.lit(feed).alias("table_name"),
         F.count_if(F.col("outcome") == STAGED).cast("bigint").alias("staged_rows"),

@@ -553,12 +553,8 @@ def stream_repayments_to_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_loan_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Loan balances, status and default flag kept current as payments stream in."""
-    t, merger = _repayment_fact_stream(spark, folder, with_balances=True)
-    if merger.last_batch() is None:
-        current = status.refresh_loan_status(t.fact_loan, t.fact_repayment)
-    else:
-        current = merger.balances()
-    return current.select("LoanID", "TotalPaidAmount", "OutstandingPrincipal", "Status", "DefaultFlag")
+    _, merger = _repayment_fact_stream(spark, folder, with_balances=True)
+    return merger.balances().select("LoanID", "TotalPaidAmount", "OutstandingPrincipal", "Status", "DefaultFlag")
 
 
 def stream_run_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@
   store keeps the winning record of every payment key (a streaming ``max``
   over the version order), so a record arriving late with an older
   CreatedDate never displaces the winner. Each micro-batch hands the changed
-  winners to ``RepaymentFactMerger``, which merges them into a versioned
-  payment table and republishes the fact (and, optionally, loan balances).
+  winners to ``RepaymentFactMerger``, which appends them to a change log;
+  the current fact (and the loan balances) are read through that log.
 
 Batch outputs are written to folders named by batch id and overwritten on a
 retry, and a batch is recorded in a commit table only after its outputs are
@@ -17,7 +17,7 @@ written, so a restart neither loses nor repeats an upsert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ from lendspark.plans.status import refresh_loan_status
 VERSION_FIELDS = ["CreatedDate", "RepaymentID", "PrincipalComponent", "InterestComponent", "LateFee",
                   "PaymentStatus"]
 FEED_KEY = ["LoanID", "CustomerID", "PaymentDate", "PaymentAmount"]
-COMMITS = S.struct(("batch_id", S.LongType()), ("path", S.StringType()))
+COMMITS = S.struct(("batch_id", S.LongType()), ("max_key", S.LongType()))
 
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -74,11 +74,16 @@ def winning_versions(stream: DataFrame) -> DataFrame:
 class RepaymentFactMerger:
     """``foreachBatch`` handler that merges changed payment winners into the repayment fact.
 
-    State, in ``work_dir``: ``payments/batch=<id>`` holds every dated payment
-    the stream has seen with its winning values, whether it matched rows of
-    the initial fact, and the RepaymentKey it was inserted under;
-    ``fact/batch=<id>`` is the fact after that batch; ``commits`` lists
-    finished batches.
+    Each micro-batch appends only what changed: ``changes/batch_id=<id>`` holds
+    the batch's changed payments with their winning values, whether they match
+    rows of the initial fact, and the RepaymentKey they were inserted under.
+    ``commits`` records a batch (and the largest key used so far) after its
+    changes are written; uncommitted folders are ignored, and a retried batch
+    overwrites its own folder. The current fact is the initial fact updated by
+    the latest committed change of every payment, plus the stream's inserted
+    payments, so a batch writes in proportion to what it changed, not to the
+    size of the fact. With ``loans`` given, the balances of the loans a batch
+    touched are written to ``balances/batch_id=<id>``.
     """
 
     def __init__(self, spark: SparkSession, initial_fact: DataFrame, work_dir: str,
@@ -99,37 +104,52 @@ class RepaymentFactMerger:
                 return None
             raise
 
-    def last_batch(self, before: int | None = None) -> int | None:
+    def _committed(self, before: int | None = None) -> tuple[list[int], int]:
+        """Committed batch ids (below ``before``) and the largest key they used."""
         commits = self._commits()
         if commits is None:
-            return None
+            return [], self.initial_max
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
-        row = commits.agg(F.max("batch_id").alias("b")).first()
-        return None if row is None or row["b"] is None else int(row["b"])
+        rows = commits.groupBy("batch_id").agg(F.max("max_key").alias("max_key")).collect()
+        ids = sorted(int(r["batch_id"]) for r in rows)
+        top = max([self.initial_max] + [int(r["max_key"]) for r in rows if r["max_key"] is not None])
+        return ids, top
 
-    def payments(self, batch_id: int | None) -> DataFrame:
+    def last_batch(self) -> int | None:
+        ids, _ = self._committed()
+        return ids[-1] if ids else None
+
+    def _changes(self, batch_ids: list[int]) -> DataFrame:
         schema = S.struct(*[(f.name, f.dataType) for f in S.FACT_REPAYMENT.fields],
-                          ("_matches_initial", S.BooleanType()))
-        if batch_id is None:
+                          ("_matches_initial", S.BooleanType()), ("batch_id", S.LongType()))
+        if not batch_ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.work_dir}/payments/batch={batch_id}")
-
-    def fact(self, batch_id: int | None = None) -> DataFrame:
-        """The repayment fact after ``batch_id`` (default: the last committed batch)."""
-        batch_id = self.last_batch() if batch_id is None else batch_id
-        if batch_id is None:
-            return self.initial
-        return self.spark.read.schema(S.FACT_REPAYMENT).parquet(f"{self.work_dir}/fact/batch={batch_id}")
-
-    def balances(self, batch_id: int | None = None) -> DataFrame:
-        batch_id = self.last_batch() if batch_id is None else batch_id
-        return self.spark.read.schema(S.FACT_LOAN).parquet(f"{self.work_dir}/balances/batch={batch_id}")
+        paths = [f"{self.work_dir}/changes/batch_id={b}" for b in batch_ids]
+        return (self.spark.read.schema(schema).option("basePath", f"{self.work_dir}/changes")
+                .parquet(*paths))
+
+    def payments(self, batch_ids: list[int] | None = None) -> DataFrame:
+        """The latest committed change of every payment the stream has seen."""
+        ids = self._committed()[0] if batch_ids is None else batch_ids
+        changes = self._changes(ids)
+        latest = F.row_number().over(Window.partitionBy(*S.PAYMENT_KEY).orderBy(F.col("batch_id").desc()))
+        return changes.withColumn("_rank", latest).where("_rank = 1").drop("_rank", "batch_id")
+
+    def fact(self) -> DataFrame:
+        """The repayment fact after the last committed batch."""
+        return self._fact_from(self.payments())
+
+    def balances(self) -> DataFrame:
+        """Every loan's balance, status and default flag over the current fact."""
+        if self.loans is None:
+            raise ValueError("the merger was built without loans")
+        return refresh_loan_status(self.loans, self.fact())
 
     # ---------------------------------------------------------------- merge
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        prev_id = self.last_batch(before=batch_id)
-        prev = self.payments(prev_id)
+        ids, top = self._committed(before=batch_id)
+        seen = self.payments(ids)
 
         winners = changed.select(*FEED_KEY, *[F.col("_winner." + c).alias(c) for c in VERSION_FIELDS])
         dated = lookup_date_key(winners, self.dim_date, "PaymentDate", "PaymentDateKey").where(
@@ -137,49 +157,40 @@ class RepaymentFactMerger:
         incoming = dated.select(*[c for c in S.FACT_REPAYMENT.fieldNames() if c != "RepaymentKey"])
 
         key = S.PAYMENT_KEY
-        p = prev.select(*[F.col(c).alias("_p_" + c) for c in prev.columns])
+        p = seen.select(*[F.col(c).alias("_p_" + c) for c in key], F.col("RepaymentKey").alias("_p_key"),
+                        F.col("_matches_initial").alias("_p_matches"), F.lit(True).alias("_p_seen"))
         cond = None
         for k in key:
             c = incoming[k].eqNullSafe(p["_p_" + k])
             cond = c if cond is None else cond & c
-        merged = incoming.join(p, cond, "full_outer")
-        is_new = F.col("_p_LoanID").isNull()
-        has_incoming = F.col("LoanID").isNotNull()
-        cols = {}
-        for c in S.FACT_REPAYMENT.fieldNames():
-            if c == "RepaymentKey":
-                cols[c] = F.col("_p_RepaymentKey")
-            elif c in key:
-                cols[c] = F.when(has_incoming, F.col(c)).otherwise(F.col("_p_" + c))
-            else:
-                cols[c] = F.when(has_incoming, F.col(c)).otherwise(F.col("_p_" + c))
-        rows = merged.select(*[v.alias(k) for k, v in cols.items()],
-                             F.col("_p__matches_initial").alias("_matches_initial"), is_new.alias("_new"))
+        rows = incoming.join(p, cond, "left")
+        known = rows.where(F.col("_p_seen").isNotNull()).select(
+            *incoming.columns, F.col("_p_key").alias("RepaymentKey"), F.col("_p_matches").alias("_matches_initial"))
 
         # A payment seen for the first time either updates rows of the initial
         # fact (equal key, NULL amounts never equal) or is inserted.
         initial_keys = self.initial.select(*key).distinct().withColumn("_hit", F.lit(True))
-        first_seen = rows.where("_new").drop("_matches_initial").join(initial_keys, key, "left").withColumn(
-            "_matches_initial", F.col("_hit").isNotNull()).drop("_hit")
-        known = rows.where(~F.col("_new"))
-        base = max(self.initial_max, max_key(prev, "RepaymentKey"))
+        first_seen = (rows.where(F.col("_p_seen").isNull()).select(*incoming.columns)
+                      .join(initial_keys, key, "left")
+                      .withColumn("_matches_initial", F.col("_hit").isNotNull()).drop("_hit"))
+        matched = first_seen.where("_matches_initial").withColumn("RepaymentKey", F.lit(None).cast("bigint"))
         inserted = assign_surrogate_keys(
-            first_seen.where(~F.col("_matches_initial")).drop("_new"), "RepaymentKey", key, base,
-            int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")))
-        state = (known.drop("_new")
-                 .unionByName(first_seen.where(F.col("_matches_initial")).drop("_new"))
-                 .unionByName(inserted))
-        state_path = f"{self.work_dir}/payments/batch={batch_id}"
-        state.write.mode("overwrite").parquet(state_path)
-        state = self.payments(batch_id)
-
-        fact = self._fact_from(state)
-        fact.write.mode("overwrite").parquet(f"{self.work_dir}/fact/batch={batch_id}")
+            first_seen.where(~F.col("_matches_initial")).withColumn("RepaymentKey", F.lit(None).cast("bigint")),
+            "RepaymentKey", key, top, int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")))
+        cols = [*S.FACT_REPAYMENT.fieldNames(), "_matches_initial"]
+        batch = known.select(*cols).unionByName(matched.select(*cols)).unionByName(inserted.select(*cols))
+        path = f"{self.work_dir}/changes/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+
+        written = self.spark.read.parquet(path)
+        new_top = written.agg(F.max("RepaymentKey").alias("m")).first()["m"]
         if self.loans is not None:
-            current = self.spark.read.schema(S.FACT_REPAYMENT).parquet(f"{self.work_dir}/fact/batch={batch_id}")
-            (refresh_loan_status(self.loans, current).write.mode("overwrite")
-             .parquet(f"{self.work_dir}/balances/batch={batch_id}"))
-        (self.spark.createDataFrame([(batch_id, state_path)], COMMITS)
+            touched = written.select("LoanID").distinct()
+            loans = self.loans.join(touched, "LoanID", "left_semi")
+            payments = self._fact_from(self.payments(ids + [batch_id])).join(touched, "LoanID", "left_semi")
+            (refresh_loan_status(loans, payments).write.mode("overwrite")
+             .parquet(f"{self.work_dir}/balances/batch_id={batch_id}"))
+        (self.spark.createDataFrame([(batch_id, max(top, int(new_top or 0)))], COMMITS)
          .coalesce(1).write.mode("append").parquet(f"{self.work_dir}/commits"))
 
     def _fact_from(self, state: DataFrame) -> DataFrame:
