@@ -120,7 +120,8 @@ def land(classified: DataFrame, feed: str, staging_root: str) -> str:
     Returns the feed's folder; ``staging_table`` and ``quarantine_table`` read it.
     """
     path = f"{staging_root.rstrip('/')}/{feed}"
-    (classified.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit(STAGED)).otherwise(F.lit(REJECTED)))
+    (classified.withColumn("feed", F.lit(feed))
+     .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit(STAGED)).otherwise(F.lit(REJECTED)))
      .write.mode("overwrite").partitionBy("outcome").parquet(path))
     return path
 
@@ -129,7 +130,7 @@ def _outcome(spark: SparkSession, staging_root: str, feed: str, outcome: str) ->
     schema = S.STAGING_SCHEMAS[feed]
     full = (spark.read.schema(S.struct(*[(f.name, f.dataType) for f in schema.fields],
                                        ("reason", S.StringType()), ("record", S.StringType()),
-                                       ("outcome", S.StringType())))
+                                       ("feed", S.StringType()), ("outcome", S.StringType())))
             .parquet(f"{staging_root.rstrip('/')}/{feed}"))
     return full.where(F.col("outcome") == outcome)
 
@@ -141,7 +142,7 @@ def staging_table(spark: SparkSession, staging_root: str, feed: str) -> DataFram
 
 def quarantine_table(spark: SparkSession, staging_root: str, feed: str) -> DataFrame:
     """The rejected rows of a landed feed."""
-    return _outcome(spark, staging_root, feed, REJECTED).select(F.lit(feed).alias("feed"), "reason", "record")
+    return _outcome(spark, staging_root, feed, REJECTED).select("feed", "reason", "record")
 
 
 def landed_counts(spark: SparkSession, staging_root: str, feed: str) -> DataFrame:

@@ -296,8 +296,11 @@ def _load_fact_repayment(spark: SparkSession, folder: str, null_safe: bool) -> D
     dim = _write_and_read(spark, _loaded_dim_customer(t), "dim_customer", S.DIM_CUSTOMER)
     payments = t.dated_payments()
     loads.require_customers({"payments": payments}, dim)
-    return _write_and_read(spark, loads.load_fact_repayment(t.fact_repayment, payments, null_safe=null_safe),
+    fact = _write_and_read(spark, loads.load_fact_repayment(t.fact_repayment, payments, null_safe=null_safe),
                            "fact_repayment", S.FACT_REPAYMENT)
+    # Payments of loans the loan fact lacks are reported beside the fact, never a reason to fail.
+    loads.unknown_loan_payments(fact, t.fact_loan).write.parquet(new_run_dir(spark, "unknown_loan_payments"))
+    return fact
 
 
 def load_fact_repayment(spark: SparkSession, folder: str) -> DataFrame:
