@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendspark import schemas as S
 from lendspark.functions import measures as M
 from lendspark.functions.dates import date_key, key_to_date
-from lendspark.operators.calendar import build_calendar, in_calendar
+from lendspark.operators.calendar import in_calendar
 from lendspark.operators.checks import as_text, check_foreign_key, check_unique
 from lendspark.plans.status import apply_status_rules, repayment_totals
 
@@ -192,7 +192,3 @@ def orphan_records(originations: DataFrame, disbursements: DataFrame, dated_loan
            .join(known, "LoanID", "left_anti")
            .select(F.lit("repayment").alias("feed"), "LoanID", "record_count", "amount"))
     return disb.unionByName(pay)
-
-
-def default_calendar(spark: SparkSession) -> DataFrame:
-    return build_calendar(spark, S.CALENDAR_START, S.CALENDAR_END)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lendspark import schemas as S
 from lendspark.functions import measures as M
 from lendspark.functions.dates import key_month, key_parts, key_quarter, key_to_date, key_year
-from lendspark.plans.status import repayment_totals
 
 DATE_ROLES = {
     "origination": "OriginationDateKey",
@@ -253,8 +252,3 @@ def repaid_reconciliation(fact_loan: DataFrame, fact_repayment: DataFrame) -> Da
                    M.money_sum(F.when(F.col("_unknown"), F.col("_paid"))).alias("unknown_loan_payments"))
     return out.withColumn("difference", (F.col("repaid_from_payments") - F.col("repaid_from_loans"))
                           .cast("decimal(29,2)"))
-
-
-def repayment_totals_report(fact_repayment: DataFrame) -> DataFrame:
-    """Per loan: amounts paid, principal, interest, fees, and late and missed counts."""
-    return repayment_totals(fact_repayment)

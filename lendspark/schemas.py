@@ -174,4 +174,6 @@ SOURCES = {
     "repayment": "repayment_file",
 }
 
-__all__ = [name for name in dir() if name.isupper()] + ["struct", "BooleanType"]
+__all__ = [name for name in dir() if name.isupper()] + [
+    "struct", "BooleanType", "ByteType", "DateType", "DecimalType", "IntegerType", "LongType", "ShortType",
+    "StringType", "StructField", "StructType", "TimestampNTZType"]

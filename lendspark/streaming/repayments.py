@@ -27,6 +27,7 @@ from lendspark.operators.keys import assign_surrogate_keys, max_key
 from lendspark.plans import staging
 from lendspark.plans.dedup import payable
 from lendspark.plans.status import refresh_loan_status
+from lendspark.session import partitions
 
 # Columns after the payment key that order versions: newest CreatedDate, then
 # highest RepaymentID, then the other columns, all descending with NULLs last.
@@ -176,7 +177,7 @@ class RepaymentFactMerger:
         matched = first_seen.where("_matches_initial").withColumn("RepaymentKey", F.lit(None).cast("bigint"))
         inserted = assign_surrogate_keys(
             first_seen.where(~F.col("_matches_initial")).withColumn("RepaymentKey", F.lit(None).cast("bigint")),
-            "RepaymentKey", key, top, int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")))
+            "RepaymentKey", key, top, partitions(self.spark))
         cols = [*S.FACT_REPAYMENT.fieldNames(), "_matches_initial"]
         batch = known.select(*cols).unionByName(matched.select(*cols)).unionByName(inserted.select(*cols))
         path = f"{self.work_dir}/changes/batch_id={batch_id}"

@@ -9,27 +9,41 @@ run table into a folder named by its batch id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendspark import schemas as S
 from lendspark.plans.runs import finish_fold, run_fold
 
 
 class RunStatusWriter:
-    """``foreachBatch`` handler writing the run table after each batch."""
+    """``foreachBatch`` handler writing the complete run table after each batch.
+
+    A batch's table goes to ``batch=<id>`` (overwritten if the batch is
+    retried) and the batch is recorded in ``commits`` afterwards, so a restarted
+    stream, or another reader, finds the latest finished table.
+    """
+
+    COMMITS = S.struct(("batch_id", S.LongType()))
 
     def __init__(self, out_dir: str):
         self.out_dir = out_dir.rstrip("/")
-        self.batches: list[int] = []
 
     def __call__(self, folded: DataFrame, batch_id: int) -> None:
+        spark = folded.sparkSession
         finish_fold(folded).write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
-        self.batches.append(batch_id)
+        (spark.createDataFrame([(batch_id,)], self.COMMITS).coalesce(1)
+         .write.mode("append").parquet(f"{self.out_dir}/commits"))
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        if not self.batches:
+        try:
+            row = spark.read.schema(self.COMMITS).parquet(f"{self.out_dir}/commits").agg({"batch_id": "max"}).first()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                row = None
+            else:
+                raise
+        if row is None or row[0] is None:
             return spark.createDataFrame([], S.RUN_LOG)
-        return spark.read.schema(S.RUN_LOG).parquet(f"{self.out_dir}/batch={max(self.batches)}")
+        return spark.read.schema(S.RUN_LOG).parquet(f"{self.out_dir}/batch={row[0]}")
 
 
 def run_status_stream(events: DataFrame, writer: RunStatusWriter, checkpoint_dir: str):
