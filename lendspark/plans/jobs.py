@@ -256,7 +256,9 @@ def resume_daily_etl(spark: SparkSession, run_events: DataFrame, sources: Mappin
 def snapshot_of_day(staged: DataFrame, day: dt.date) -> DataFrame:
     """Staged rows known by the end of ``day``; rows without a CreatedDate are in every snapshot."""
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    return staged.where(F.col("CreatedDate").isNull() | (F.col("CreatedDate") < F.lit(end).cast("timestamp_ntz")))
+    # A text literal cast to a zone-less timestamp means the same instant in any session time zone.
+    end_ntz = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+    return staged.where(F.col("CreatedDate").isNull() | (F.col("CreatedDate") < end_ntz))
 
 
 def replay_daily_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], work_dir: str,

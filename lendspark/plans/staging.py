@@ -33,7 +33,7 @@ def fill_created_date(df: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """
     if "CreatedDate" in df.columns:
         return df
-    return df.withColumn("CreatedDate", F.lit(load_ts).cast("timestamp_ntz"))
+    return df.withColumn("CreatedDate", F.lit(load_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def _rules(feed: str, raw: dict[str, Column], ok: dict[str, Column]) -> list[tuple[str, str, Column]]:
