@@ -252,3 +252,48 @@ def repaid_reconciliation(fact_loan: DataFrame, fact_repayment: DataFrame) -> Da
                    M.money_sum(F.when(F.col("_unknown"), F.col("_paid"))).alias("unknown_loan_payments"))
     return out.withColumn("difference", (F.col("repaid_from_payments") - F.col("repaid_from_loans"))
                           .cast("decimal(29,2)"))
+
+
+# Months since a delinquent loan's last payment, as reporting buckets (lower bound, label).
+AGING_BUCKETS = [(0, "0-1"), (2, "2-3"), (4, "4-6"), (7, "7-12"), (13, "13+")]
+
+
+def collections_aging(fact_loan: DataFrame, fact_repayment: DataFrame, as_of_month: int | None = None) -> DataFrame:
+    """Delinquent loans bucketed by whole months since their last payment.
+
+    ``as_of_month`` is ``year * 12 + month``; by default the latest payment
+    month in the repayment fact (one scalar to the driver). Payments are
+    reduced to each loan's last payment month before they meet the loans;
+    loans without payments form the 'none' bucket.
+    """
+    key = F.col("PaymentDateKey")
+    month_index = key_year(key) * 12 + key_month(key)
+    if as_of_month is None:
+        as_of_month = fact_repayment.agg(F.max(month_index)).first()[0] or 0
+    last = fact_repayment.groupBy("LoanID").agg(F.max(month_index).alias("_last_month"))
+    delinquent = fact_loan.where(F.col("Status") == "Delinquent").select("LoanID", "OutstandingPrincipal")
+    aged = delinquent.join(last, "LoanID", "left")
+    months = F.lit(int(as_of_month)) - F.col("_last_month")
+    bucket = F.lit("none")
+    for low, label in AGING_BUCKETS:
+        bucket = F.when(months >= low, F.lit(label)).otherwise(bucket)
+    return (aged.groupBy(bucket.alias("months_since_payment"))
+            .agg(M.row_count().alias("loan_count"), M.money_sum("OutstandingPrincipal").alias("outstanding")))
+
+
+def customer_exposure_by_segment(fact_loan: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Outstanding principal by customer country and loan type, with the largest customer's share.
+
+    Loans are summed per (customer, loan type) first, so each customer reaches
+    the dimension join as few rows; the largest customer per segment comes from
+    a max over those sums.
+    """
+    per_customer = fact_loan.groupBy("CustomerID", "LoanType").agg(
+        M.money_sum("OutstandingPrincipal").alias("_outstanding"))
+    countries = dim_customer.select("CustomerID", "Country")
+    segments = per_customer.join(countries, "CustomerID", "left").groupBy("Country", "LoanType").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customer_count"),
+        F.sum("_outstanding").cast(S.SUM_MONEY).alias("outstanding"),
+        F.max("_outstanding").cast(S.SUM_MONEY).alias("largest_customer_outstanding"))
+    return segments.withColumn("largest_customer_share",
+                               M.ratio(F.col("largest_customer_outstanding"), F.col("outstanding")))

@@ -477,6 +477,18 @@ def loan_star_join(spark: SparkSession, folder: str) -> DataFrame:
     return reports.loan_star_join(t.fact_loan, t.dim_customer, t.calendar(), "origination")
 
 
+def collections_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Delinquent loans and balances by months since their last payment."""
+    t = Tables(spark, folder)
+    return reports.collections_aging(t.fact_loan, t.fact_repayment)
+
+
+def customer_exposure_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Outstanding principal by customer country and loan type, with the largest customer's share."""
+    t = Tables(spark, folder)
+    return reports.customer_exposure_by_segment(t.fact_loan, t.dim_customer)
+
+
 def top_customers_by_outstanding(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers with the largest outstanding principal."""
     t = Tables(spark, folder)
