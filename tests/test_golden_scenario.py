@@ -14,6 +14,7 @@ from conftest import day, empty_warehouse, money
 
 
 def sample_sources(spark):
+    # Sample portfolio made up for the test: names, e-mail addresses and amounts are invented.
     customers = spark.createDataFrame(
         [(cid, f"First{cid}", f"Last{cid}", day("1980-01-01"), f"c{cid}@example.com", None, None,
           "Springfield", None, None, "US", None) for cid in range(1001, 1006)], S.SRC_CUSTOMER)
@@ -149,3 +150,21 @@ def test_failed_transform_keeps_previous_warehouse(spark, tmp_path):
     statuses = {r["PipelineName"]: r["RunStatus"] for r in log.history().collect()}
     assert statuses == {"daily_master": "Failed", "ingest_staging": "Completed",
                         "transform_warehouse": "Failed"}
+
+
+def test_null_amount_late_payment_reinserts_each_run_unless_null_safe(spark, tmp_path):
+    from lendspark.plans.jobs import staged_tables
+    sources = sample_sources(spark)
+    # A made-up late payment without an amount, for LOAN-1002.
+    extra = spark.createDataFrame([("7", "LOAN-1002", "1002", "2024-03-20", None, "400.00", "80.00", "0.00",
+                                    "Late", "2024-03-20 10:00:00")], S.REPAYMENT_FEED)
+    sources["repayment"] = sources["repayment"].unionByName(extra)
+    jobs.ingest(spark, sources, str(tmp_path / "staging"))
+    staged = staged_tables(spark, str(tmp_path / "staging"))
+    for null_safe, rows, status in ((False, 2, "Delinquent"), (True, 1, "Active")):
+        root = str(tmp_path / f"warehouse-{null_safe}")
+        jobs.transform(spark, staged, root, empty_warehouse(spark), null_safe=null_safe)
+        second = jobs.transform(spark, staged, root, null_safe=null_safe)
+        t = jobs.read_version(spark, second)
+        assert t["fact_repayment"].where("PaymentAmount IS NULL").count() == rows
+        assert t["fact_loan"].where("LoanID = 'LOAN-1002'").first()["Status"] == status

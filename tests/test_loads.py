@@ -13,6 +13,7 @@ from conftest import day, money, ts
 
 
 def customer(cid, city, created, email="a@example.com"):
+    # A customer row made up for the test.
     return (cid, "Ann", "Lee", day("1990-05-01"), email, None, None, city, None, None, "US", ts(created))
 
 
@@ -154,3 +155,20 @@ def test_maturity_clamps_to_month_end_and_calendar_drops_keys(spark):
     assert "L3" not in keyed
     assert keyed["L4"]["DisbursementDateKey"] is None and keyed["L4"]["DisbursedAmount"] == money(5)
     assert keyed["L4"]["MaturityDateKey"] is None
+
+
+def test_latest_version_does_not_depend_on_row_order_or_partitions(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):
+        loan = f"L{rng.randrange(40)}"
+        created = None if rng.random() < 0.2 else ts(f"2024-01-{rng.randrange(1, 4):02d} 00:00:00")
+        rows.append((rng.randrange(5), loan, 5, day("2024-01-01"), None, money(rng.randrange(3)), None, 12,
+                     rng.choice(["Personal", "Auto", None]), "Online", "Approved", created))
+    expected = sorted(dedup.dedup_originations(spark.createDataFrame(rows, S.STG_ORIGINATION)).collect())
+    for seed, parts in ((1, 1), (2, 3), (3, 7)):
+        shuffled = rows[:]
+        random.Random(seed).shuffle(shuffled)
+        df = spark.createDataFrame(shuffled, S.STG_ORIGINATION).repartition(parts)
+        assert sorted(dedup.dedup_originations(df).collect()) == expected

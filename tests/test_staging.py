@@ -70,6 +70,7 @@ def test_staged_plus_rejected_is_the_input(spark, tmp_dir):
 
 
 def test_customer_text_limits_and_required_id(spark):
+    # Customer rows made up for the test, with an over-long phone number.
     def cust(cid, phone=None, first="Ann"):
         return (cid, first, "Lee", None, None, phone, None, None, None, None, None, None)
     rows = [cust(1), cust(None), cust(2, phone="1" * 21), cust(3, phone="1" * 20), cust(4, first="Zoë")]
