@@ -105,35 +105,39 @@ class RepaymentFactMerger:
                 return None
             raise
 
-    def _committed(self, before: int | None = None) -> tuple[list[int], int]:
-        """Committed batch ids (below ``before``) and the largest key they used."""
+    def _committed(self, before: int | None = None) -> tuple[int | None, int]:
+        """The last committed batch id (below ``before``) and the largest key used so far.
+
+        Batches commit in order, so every change folder up to the last
+        committed id is complete; a folder above it belongs to the batch being
+        (re)tried and is ignored.
+        """
         commits = self._commits()
         if commits is None:
-            return [], self.initial_max
+            return None, self.initial_max
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
-        rows = commits.groupBy("batch_id").agg(F.max("max_key").alias("max_key")).collect()
-        ids = sorted(int(r["batch_id"]) for r in rows)
-        top = max([self.initial_max] + [int(r["max_key"]) for r in rows if r["max_key"] is not None])
-        return ids, top
+        row = commits.agg(F.max("batch_id").alias("b"), F.max("max_key").alias("k")).first()
+        if row is None or row["b"] is None:
+            return None, self.initial_max
+        return int(row["b"]), max(self.initial_max, int(row["k"] or 0))
 
     def last_batch(self) -> int | None:
-        ids, _ = self._committed()
-        return ids[-1] if ids else None
+        return self._committed()[0]
 
-    def _changes(self, batch_ids: list[int]) -> DataFrame:
+    def _changes(self, upto: int | None) -> DataFrame:
         schema = S.struct(*[(f.name, f.dataType) for f in S.FACT_REPAYMENT.fields],
                           ("_matches_initial", S.BooleanType()), ("batch_id", S.LongType()))
-        if not batch_ids:
+        if upto is None:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.work_dir}/changes/batch_id={b}" for b in batch_ids]
-        return (self.spark.read.schema(schema).option("basePath", f"{self.work_dir}/changes")
-                .parquet(*paths))
-
-    def payments(self, batch_ids: list[int] | None = None) -> DataFrame:
-        """The latest committed change of every payment the stream has seen."""
-        ids = self._committed()[0] if batch_ids is None else batch_ids
-        changes = self._changes(ids)
+        return (self.spark.read.schema(schema).parquet(f"{self.work_dir}/changes")
+                .where(F.col("batch_id") <= upto))
+
+    def payments(self, upto: int | None = None, use_last: bool = True) -> DataFrame:
+        """The latest change of every payment seen up to batch ``upto`` (default: the last committed)."""
+        if upto is None and use_last:
+            upto = self._committed()[0]
+        changes = self._changes(upto)
         latest = F.row_number().over(Window.partitionBy(*S.PAYMENT_KEY).orderBy(F.col("batch_id").desc()))
         return changes.withColumn("_rank", latest).where("_rank = 1").drop("_rank", "batch_id")
 
@@ -149,8 +153,8 @@ class RepaymentFactMerger:
 
     # ---------------------------------------------------------------- merge
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        ids, top = self._committed(before=batch_id)
-        seen = self.payments(ids)
+        last, top = self._committed(before=batch_id)
+        seen = self.payments(last, use_last=False)
 
         winners = changed.select(*FEED_KEY, *[F.col("_winner." + c).alias(c) for c in VERSION_FIELDS])
         dated = lookup_date_key(winners, self.dim_date, "PaymentDate", "PaymentDateKey").where(
@@ -188,7 +192,7 @@ class RepaymentFactMerger:
         if self.loans is not None:
             touched = written.select("LoanID").distinct()
             loans = self.loans.join(touched, "LoanID", "left_semi")
-            payments = self._fact_from(self.payments(ids + [batch_id])).join(touched, "LoanID", "left_semi")
+            payments = self._fact_from(self.payments(batch_id)).join(touched, "LoanID", "left_semi")
             (refresh_loan_status(loans, payments).write.mode("overwrite")
              .parquet(f"{self.work_dir}/balances/batch_id={batch_id}"))
         (self.spark.createDataFrame([(batch_id, max(top, int(new_top or 0)))], COMMITS)
