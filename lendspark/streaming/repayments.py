@@ -34,7 +34,8 @@ from lendspark.session import partitions
 VERSION_FIELDS = ["CreatedDate", "RepaymentID", "PrincipalComponent", "InterestComponent", "LateFee",
                   "PaymentStatus"]
 FEED_KEY = ["LoanID", "CustomerID", "PaymentDate", "PaymentAmount"]
-COMMITS = S.struct(("batch_id", S.LongType()), ("max_key", S.LongType()))
+COMMITS = S.struct(("batch_id", S.LongType()), ("max_key", S.LongType()), ("snapshot", S.LongType()))
+CHANGE_COLUMNS = [*S.FACT_REPAYMENT.fieldNames(), "_matches_initial"]
 
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -85,11 +86,19 @@ class RepaymentFactMerger:
     payments, so a batch writes in proportion to what it changed, not to the
     size of the fact. With ``loans`` given, the balances of the loans a batch
     touched are written to ``balances/batch_id=<id>``.
+
+    Every ``compact_every`` batches the latest change of every payment is
+    written once to ``snapshots/upto=<id>`` and recorded with the commit, so
+    later batches read that snapshot plus the few change folders after it
+    instead of ranking the whole log again.
     """
 
     def __init__(self, spark: SparkSession, initial_fact: DataFrame, work_dir: str,
-                 dim_date: DataFrame | None = None, loans: DataFrame | None = None):
+                 dim_date: DataFrame | None = None, loans: DataFrame | None = None, compact_every: int = 16):
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.spark = spark
+        self.compact_every = compact_every
         self.initial = initial_fact.select(*S.FACT_REPAYMENT.fieldNames())
         self.work_dir = work_dir.rstrip("/")
         self.dim_date = dim_date if dim_date is not None else build_calendar(spark)
@@ -105,42 +114,55 @@ class RepaymentFactMerger:
                 return None
             raise
 
-    def _committed(self, before: int | None = None) -> tuple[int | None, int]:
-        """The last committed batch id (below ``before``) and the largest key used so far.
+    def _committed(self, before: int | None = None) -> tuple[int | None, int, int | None]:
+        """The last committed batch id (below ``before``), the largest key used so far and the latest snapshot.
 
         Batches commit in order, so every change folder up to the last
         committed id is complete; a folder above it belongs to the batch being
-        (re)tried and is ignored.
+        (re)tried and is ignored, and so is a snapshot it may have written.
         """
         commits = self._commits()
         if commits is None:
-            return None, self.initial_max
+            return None, self.initial_max, None
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
-        row = commits.agg(F.max("batch_id").alias("b"), F.max("max_key").alias("k")).first()
+        row = commits.agg(F.max("batch_id").alias("b"), F.max("max_key").alias("k"),
+                          F.max("snapshot").alias("s")).first()
         if row is None or row["b"] is None:
-            return None, self.initial_max
-        return int(row["b"]), max(self.initial_max, int(row["k"] or 0))
+            return None, self.initial_max, None
+        snapshot = None if row["s"] is None else int(row["s"])
+        return int(row["b"]), max(self.initial_max, int(row["k"] or 0)), snapshot
 
     def last_batch(self) -> int | None:
         return self._committed()[0]
 
-    def _changes(self, upto: int | None) -> DataFrame:
+    def _changes(self, upto: int | None, snapshot: int | None) -> DataFrame:
+        """Changes of batches up to ``upto``: the snapshot's rows, then the folders written after it."""
         schema = S.struct(*[(f.name, f.dataType) for f in S.FACT_REPAYMENT.fields],
                           ("_matches_initial", S.BooleanType()), ("batch_id", S.LongType()))
         if upto is None:
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).parquet(f"{self.work_dir}/changes")
-                .where(F.col("batch_id") <= upto))
-
-    def payments(self, upto: int | None = None, use_last: bool = True) -> DataFrame:
-        """The latest change of every payment seen up to batch ``upto`` (default: the last committed)."""
-        if upto is None and use_last:
-            upto = self._committed()[0]
-        changes = self._changes(upto)
+        after = F.col("batch_id") <= upto
+        if snapshot is not None:
+            after = after & (F.col("batch_id") > snapshot)
+        changes = self.spark.read.schema(schema).parquet(f"{self.work_dir}/changes").where(after)
+        if snapshot is None:
+            return changes
+        kept = (self.spark.read.schema(S.struct(*[(f.name, f.dataType) for f in schema.fields[:-1]]))
+                .parquet(f"{self.work_dir}/snapshots/upto={snapshot}")
+                .withColumn("batch_id", F.lit(snapshot).cast("bigint")))
+        return kept.unionByName(changes)
+
+    def _latest(self, upto: int | None, snapshot: int | None) -> DataFrame:
+        changes = self._changes(upto, snapshot)
         latest = F.row_number().over(Window.partitionBy(*S.PAYMENT_KEY).orderBy(F.col("batch_id").desc()))
         return changes.withColumn("_rank", latest).where("_rank = 1").drop("_rank", "batch_id")
 
+    def payments(self) -> DataFrame:
+        """The latest change of every payment seen up to the last committed batch."""
+        last, _, snapshot = self._committed()
+        return self._latest(last, snapshot)
+
     def fact(self) -> DataFrame:
         """The repayment fact after the last committed batch."""
         return self._fact_from(self.payments())
@@ -153,8 +175,8 @@ class RepaymentFactMerger:
 
     # ---------------------------------------------------------------- merge
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        last, top = self._committed(before=batch_id)
-        seen = self.payments(last, use_last=False)
+        last, top, snapshot = self._committed(before=batch_id)
+        seen = self._latest(last, snapshot)
 
         winners = changed.select(*FEED_KEY, *[F.col("_winner." + c).alias(c) for c in VERSION_FIELDS])
         dated = lookup_date_key(winners, self.dim_date, "PaymentDate", "PaymentDateKey").where(
@@ -182,20 +204,24 @@ class RepaymentFactMerger:
         inserted = assign_surrogate_keys(
             first_seen.where(~F.col("_matches_initial")).withColumn("RepaymentKey", F.lit(None).cast("bigint")),
             "RepaymentKey", key, top, partitions(self.spark))
-        cols = [*S.FACT_REPAYMENT.fieldNames(), "_matches_initial"]
+        cols = CHANGE_COLUMNS
         batch = known.select(*cols).unionByName(matched.select(*cols)).unionByName(inserted.select(*cols))
         path = f"{self.work_dir}/changes/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(path)
 
         written = self.spark.read.parquet(path)
         new_top = written.agg(F.max("RepaymentKey").alias("m")).first()["m"]
+        if batch_id - (-1 if snapshot is None else snapshot) >= self.compact_every:
+            (self._latest(batch_id, snapshot).select(*CHANGE_COLUMNS).write.mode("overwrite")
+             .parquet(f"{self.work_dir}/snapshots/upto={batch_id}"))
+            snapshot = batch_id
         if self.loans is not None:
             touched = written.select("LoanID").distinct()
             loans = self.loans.join(touched, "LoanID", "left_semi")
-            payments = self._fact_from(self.payments(batch_id)).join(touched, "LoanID", "left_semi")
+            payments = self._fact_from(self._latest(batch_id, snapshot)).join(touched, "LoanID", "left_semi")
             (refresh_loan_status(loans, payments).write.mode("overwrite")
              .parquet(f"{self.work_dir}/balances/batch_id={batch_id}"))
-        (self.spark.createDataFrame([(batch_id, max(top, int(new_top or 0)))], COMMITS)
+        (self.spark.createDataFrame([(batch_id, max(top, int(new_top or 0)), snapshot)], COMMITS)
          .coalesce(1).write.mode("append").parquet(f"{self.work_dir}/commits"))
 
     def _fact_from(self, state: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs end where the batch jobs end, whatever the batching and arrival order."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendspark import schemas as S
@@ -37,13 +38,16 @@ def test_staging_stream_equals_batch_staging_and_survives_restart(spark, tmp_pat
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_fact_stream_equals_one_batch_load(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_fact_stream_equals_one_batch_load(spark, tmp_path, compact_every):
+    """With compact_every=2 the third batch reads a snapshot of the first two plus its own changes."""
     folder = data_dir("sf0.001")
     feed = read_table(spark, folder, "repayment_file")
     fact = read_table(spark, folder, "warehouse_repayment")
     wloans = read_table(spark, folder, "warehouse_loan")
     src = split_feed(feed, str(tmp_path / "in"), parts=3)
-    merger = streaming.RepaymentFactMerger(spark, fact, str(tmp_path / "state"), build_calendar(spark), loans=wloans)
+    merger = streaming.RepaymentFactMerger(spark, fact, str(tmp_path / "state"), build_calendar(spark),
+                                           loans=wloans, compact_every=compact_every)
     streaming.repayment_fact_stream(stream_of(spark, src, S.REPAYMENT_FEED), merger,
                                     str(tmp_path / "ck")).awaitTermination()
     streamed = merger.fact()
@@ -61,6 +65,8 @@ def test_fact_stream_equals_one_batch_load(spark, tmp_path):
     balances = merger.balances().select("LoanID", "TotalPaidAmount", "OutstandingPrincipal", "Status", "DefaultFlag")
     expected = refresh_loan_status(wloans, batch).select(*balances.columns)
     assert balances.exceptAll(expected).count() == 0 and expected.exceptAll(balances).count() == 0
+    snapshots = list((tmp_path / "state" / "snapshots").glob("upto=*"))
+    assert [p.name for p in snapshots] == (["upto=1"] if compact_every == 2 else [])
 
 
 def test_late_record_with_older_date_does_not_displace_winner(spark, tmp_path):
