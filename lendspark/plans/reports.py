@@ -10,7 +10,7 @@ Windows here only ever run over already aggregated, small results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark import schemas as S
@@ -297,3 +297,40 @@ def customer_exposure_by_segment(fact_loan: DataFrame, dim_customer: DataFrame)
         F.max("_outstanding").cast(S.SUM_MONEY).alias("largest_customer_outstanding"))
     return segments.withColumn("largest_customer_share",
                                M.ratio(F.col("largest_customer_outstanding"), F.col("outstanding")))
+
+
+def payment_cadence_gaps(fact_loan: DataFrame, fact_repayment: DataFrame) -> DataFrame:
+    """Loans whose monthly payments skip one or more calendar months before maturity.
+
+    A loan's paid months are the distinct months of its payments up to its
+    maturity month (all of them when the maturity is unknown). Between its
+    first and last paid month, every month without a payment is missing; a
+    run of consecutive missing months is one gap. Payments are reduced to
+    distinct (loan, month) pairs before any shuffle, so a loan with very many
+    payments reaches the join and the window as at most one row per month.
+    """
+    key = F.col("PaymentDateKey")
+    months = (fact_repayment.where(key.isNotNull() & F.col("LoanID").isNotNull())
+              .select("LoanID", (key_year(key) * 12 + key_month(key) - 1).alias("_m")).distinct())
+    maturity = F.col("MaturityDateKey")
+    loans = fact_loan.select("LoanKey", "LoanID", "CustomerID",
+                             (key_year(maturity) * 12 + key_month(maturity) - 1).alias("_maturity"))
+    paid = (loans.join(months, "LoanID")
+            .where(F.col("_maturity").isNull() | (F.col("_m") <= F.col("_maturity"))))
+    previous = F.lag("_m").over(Window.partitionBy("LoanKey", "LoanID", "CustomerID").orderBy("_m"))
+    gaps = paid.withColumn("_gap", F.col("_m") - previous - 1)
+
+    def month_start(index: Column) -> Column:
+        return F.make_date(F.floor(index / 12).cast("int"), (F.pmod(index, F.lit(12)) + 1).cast("int"), F.lit(1))
+
+    per_loan = gaps.groupBy("LoanKey", "LoanID", "CustomerID").agg(
+        F.min("_m").alias("_first"), F.max("_m").alias("_last"),
+        M.row_count().alias("months_paid"),
+        F.coalesce(F.sum("_gap"), F.lit(0)).cast("bigint").alias("missing_months"),
+        F.count_if(F.col("_gap") > 0).cast("bigint").alias("gap_count"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("bigint").alias("longest_gap"))
+    return (per_loan.where(F.col("missing_months") > 0)
+            .select("LoanKey", "LoanID", "CustomerID",
+                    month_start(F.col("_first")).alias("first_payment_month"),
+                    month_start(F.col("_last")).alias("last_payment_month"),
+                    "months_paid", "missing_months", "gap_count", "longest_gap"))

@@ -483,6 +483,12 @@ def collections_aging(spark: SparkSession, folder: str) -> DataFrame:
     return reports.collections_aging(t.fact_loan, t.fact_repayment)
 
 
+def payment_cadence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans whose monthly payments skip months before maturity, with the missing months counted."""
+    t = Tables(spark, folder)
+    return reports.payment_cadence_gaps(t.fact_loan, t.fact_repayment)
+
+
 def customer_exposure_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Outstanding principal by customer country and loan type, with the largest customer's share."""
     t = Tables(spark, folder)
