@@ -76,6 +76,8 @@ def winning_versions(stream: DataFrame) -> DataFrame:
 class RepaymentFactMerger:
     """``foreachBatch`` handler that merges changed payment winners into the repayment fact.
 
+    A micro-batch's changed winners are first written to
+    ``winners/batch_id=<id>`` so the stateful aggregate runs once per batch.
     Each micro-batch appends only what changed: ``changes/batch_id=<id>`` holds
     the batch's changed payments with their winning values, whether they match
     rows of the initial fact, and the RepaymentKey they were inserted under.
@@ -178,7 +180,12 @@ class RepaymentFactMerger:
         last, top, snapshot = self._committed(before=batch_id)
         seen = self._latest(last, snapshot)
 
-        winners = changed.select(*FEED_KEY, *[F.col("_winner." + c).alias(c) for c in VERSION_FIELDS])
+        # Written once and read back: every later step reads the file instead
+        # of running the micro-batch (and its state store update) again.
+        winners_path = f"{self.work_dir}/winners/batch_id={batch_id}"
+        (changed.select(*FEED_KEY, *[F.col("_winner." + c).alias(c) for c in VERSION_FIELDS])
+         .write.mode("overwrite").parquet(winners_path))
+        winners = self.spark.read.parquet(winners_path)
         dated = lookup_date_key(winners, self.dim_date, "PaymentDate", "PaymentDateKey").where(
             F.col("PaymentDateKey").isNotNull())
         incoming = dated.select(*[c for c in S.FACT_REPAYMENT.fieldNames() if c != "RepaymentKey"])
