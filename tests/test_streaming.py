@@ -69,6 +69,31 @@ def test_fact_stream_equals_one_batch_load(spark, tmp_path, compact_every):
     assert [p.name for p in snapshots] == (["upto=1"] if compact_every == 2 else [])
 
 
+def test_fact_stream_resumes_from_snapshot_after_restart(spark, tmp_path):
+    """A new merger on the same folders continues from the committed snapshot and key range."""
+    folder = data_dir("sf0.001")
+    feed = read_table(spark, folder, "repayment_file")
+    fact = read_table(spark, folder, "warehouse_repayment")
+    calendar = build_calendar(spark)
+    src = tmp_path / "in"
+    split_feed(feed, str(tmp_path / "all"), parts=4)
+    state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
+    for p in range(4):
+        spark.read.parquet(str(tmp_path / "all" / f"batch_{p}")).write.parquet(str(src / f"batch_{p}"))
+        if p in (1, 3):
+            merger = streaming.RepaymentFactMerger(spark, fact, state, calendar, compact_every=1)
+            streaming.repayment_fact_stream(stream_of(spark, str(src), S.REPAYMENT_FEED), merger,
+                                            ck).awaitTermination()
+    assert merger.last_batch() == 3
+    streamed = merger.fact()
+    payments = loans.dated_payments(dedup.dedup_repayments(staging.stage(feed, "repayment")), calendar)
+    batch = loads.load_fact_repayment(fact, payments)
+    cols = [c for c in S.FACT_REPAYMENT.fieldNames() if c != "RepaymentKey"]
+    assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+    assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
+    assert streamed.select("RepaymentKey").distinct().count() == streamed.count()
+
+
 def test_late_record_with_older_date_does_not_displace_winner(spark, tmp_path):
     def rec(rid, status, created):
         return (rid, "LN-1", "5", "2024-03-01", "100.00", "90.00", "10.00", "0.00", status, created)
