@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendspark.llm import licenses
+from lendspark.llm.decontaminate import find_passages
 from lendspark.llm.fingerprints import fingerprints
 from lendspark.llm.language import fit_language, with_language
+from lendspark.llm.line_dedup import deduplicated
 from lendspark.llm.mixing import source_targets, with_copies, word_count
 from lendspark.llm.near_dedup import near_duplicates
+from lendspark.llm.quality import fit_quality, with_quality
 from lendspark.llm.tables import probably_in, read, sampled, written
 from lendspark.llm.token_lengths import length_histogram
 from lendspark.llm.toxicity import fit_toxicity, with_toxicity
@@ -28,7 +32,7 @@ def _marked(scores: DataFrame, *columns: str) -> DataFrame:
     return scores.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), *columns)
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """``(text, label)`` of a bounded sample of labelled documents outside the held-out part."""
     chosen = labels.where(~held_out(F.col("doc_id"))).where(F.col(label).isNotNull()).select("doc_id", label)
     chosen = written(sampled(chosen, "doc_id", TRAINING_ROWS).groupBy("doc_id").agg(F.max(label).alias(label)), "chosen")
@@ -40,12 +44,27 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints(read(spark, folder, "documents"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents, with the words that differ from the standard notice."""
+    return licenses.license_notices(read(spark, folder, "documents"))
+
+
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Token lengths of all documents; the vocabulary lies in the folder that TOKENIZER_DIR names."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return length_histogram(read(spark, folder, "documents"), ranks)
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents contain benchmark items, with up to 8 percent of edits."""
+    return find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return deduplicated(read(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose sets of four-word shingles agree to 80 percent or more."""
     return near_duplicates(read(spark, folder, "documents"), width=4, similarity=0.8)
@@ -66,8 +85,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return _marked(with_language(docs, fit_language(chosen)), "lang_pred", "score")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from labelled ones outside the held-out part and as many unlabelled."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    chosen = sampled(docs.where(~held_out(F.col("doc_id"))).select("doc_id"), "doc_id", 2 * TRAINING_ROWS).distinct()
+    known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    chosen = written(chosen.join(known, "doc_id", "left"), "chosen")
+    sample = probably_in(docs, ["doc_id"], chosen).join(chosen, "doc_id")
+    return _marked(with_quality(docs, fit_quality(sample)), "content_score", "metadata_score", "score")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, learned from labelled documents outside the held-out part."""
     docs = read(spark, folder, "documents")
-    model = fit_toxicity(_labelled(docs, read(spark, folder, "labels"), "toxic"))
+    model = fit_toxicity(training_sample(docs, read(spark, folder, "labels"), "toxic"))
     return _marked(with_toxicity(docs, model), "score", "predicted")

@@ -1,7 +1,7 @@
 """Toxicity scores from a classifier that is indifferent to which group a text mentions.
 
 Features are the words of a text and their beginnings, so that inflected forms
-share evidence. While the classifier learns, every labelled text that names a
+share evidence, and whether each occurs repeatedly. While the classifier learns, every labelled text that names a
 group is paired with a copy that names another one, and differences between the
 two scores are penalised: a group's name cannot become evidence by itself.
 """
@@ -35,6 +35,8 @@ IDENTITY_TERMS = (
 
 #: Lengths of the word beginnings that are features besides whole words.
 BEGINNINGS = (4, 5, 6)
+#: Numbers of occurrences in one text that are features of their own.
+REPEATS = (2, 4)
 #: Most features that the classifier weighs, of those that go with toxic texts most clearly.
 FEATURES = 4096
 #: Distinct words whose features a task keeps at a time.
@@ -52,8 +54,21 @@ def _features(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
 
 
-def _all_features(text: str | None) -> set[str]:
-    return {f for word in set(words(text)) for f in _features(word)}
+def _levels(counts: dict[str, int]) -> Iterator[str]:
+    """Each feature that occurs, and once more for every number of occurrences that it reaches."""
+    for feature, n in counts.items():
+        yield feature
+        for times in REPEATS:
+            if n >= times:
+                yield f"{feature}*{times}"
+
+
+def _all_features(found: Iterable[str]) -> set[str]:
+    counts: Counter = Counter()
+    for word, n in Counter(found).items():
+        for feature in _features(word):
+            counts[feature] += n
+    return set(_levels(counts))
 
 
 @dataclass
@@ -62,20 +77,25 @@ class ToxicityModel:
 
     numbers: dict[str, int]
     linear: linear.Linear
+    bases: frozenset[str] = frozenset()
+
+    def __post_init__(self) -> None:
+        self.bases = frozenset(f.partition("*")[0] for f in self.numbers)
 
-    def score(self, texts: Iterable[str | None], known: dict[str, tuple[int, ...]]) -> Iterator[float]:
+    def score(self, texts: Iterable[str | None], known: dict[str, tuple[str, ...]]) -> Iterator[float]:
         """``known`` keeps the features of words already met."""
         for text in texts:
-            found: set[int] = set()
-            for word in set(words(text)):
-                numbers = known.get(word)
-                if numbers is None:
+            counts: dict[str, int] = {}
+            for word, n in Counter(words(text)).items():
+                features = known.get(word)
+                if features is None:
                     if len(known) >= KNOWN_WORDS:
                         known.clear()
-                    numbers = known[word] = tuple(self.numbers[f] for f in _features(word) if f in self.numbers)
-                if numbers:
-                    found.update(numbers)
-            yield float(linear.sigmoid(self.linear.bias + self.linear.weights[list(found)].sum()))
+                    features = known[word] = tuple(f for f in _features(word) if f in self.bases)
+                for feature in features:
+                    counts[feature] = counts.get(feature, 0) + n
+            found = [self.numbers[f] for f in _levels(counts) if f in self.numbers] if counts else []
+            yield float(linear.sigmoid(self.linear.bias + self.linear.weights[found].sum()))
 
 
 def _counts(texts: DataFrame, chosen: frozenset[str] | None) -> DataFrame:
@@ -84,7 +104,7 @@ def _counts(texts: DataFrame, chosen: frozenset[str] | None) -> DataFrame:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                features = _all_features(text)
+                features = _all_features(words(text))
                 counts.update(features if chosen is None else features & chosen)
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
                                          ["feature", "n"])
@@ -120,14 +140,16 @@ def fit_toxicity(labelled: DataFrame, identity_terms: tuple[tuple[str, ...], ...
     numbers = {f: i for i, (_, f) in enumerate(best)}
     other = {term: group[(i + 1) % len(group)] for group in identity_terms for i, term in enumerate(group)}
 
+    def number(found: list[str]) -> list[int]:
+        return sorted(numbers[f] for f in _all_features(found) if f in numbers)
+
     def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, swapped = [], []
             for text in batch.column(0).to_pylist():
                 found = words(text)
-                own.append(sorted({numbers[f] for w in set(found) for f in _features(w) if f in numbers}))
-                swapped.append(sorted({numbers[f] for w in {other.get(w, w) for w in found} for f in _features(w)
-                                       if f in numbers}) if not other.keys().isdisjoint(found) else None)
+                own.append(number(found))
+                swapped.append(None if other.keys().isdisjoint(found) else number([other.get(w, w) for w in found]))
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(own, pa.list_(pa.int32())),
                                               pa.array(swapped, pa.list_(pa.int32()))], ["toxic", "own", "swapped"])
 
@@ -136,7 +158,7 @@ def fit_toxicity(labelled: DataFrame, identity_terms: tuple[tuple[str, ...], ...
     pairs = [r for r in table if r["swapped"] is not None]
     model = linear.fit(linear.Rows.of([r["own"] for r in table]), np.array([r["toxic"] for r in table], dtype=float),
                        len(numbers), pairs=(linear.Rows.of([r["own"] for r in pairs]),
-                                            linear.Rows.of([r["swapped"] for r in pairs])), tie=tie)
+                                            linear.Rows.of([r["swapped"] for r in pairs])), tie=tie, decay=1e-5)
     return ToxicityModel(numbers, model)
 
 
@@ -156,3 +178,16 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_i
     kind = rows.schema["id"].dataType.simpleString()
     return (rows.mapInArrow(score, f"id {kind}, score double, predicted int")
             .select(F.col("id").alias(id_column), "score", "predicted"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below the threshold, with all their columns."""
+    at = docs.columns.index(text_column)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[str, ...]] = {}
+        for batch in batches:
+            yield batch.filter(pa.array([s < threshold for start in range(0, batch.num_rows, 256)
+                                         for s in model.score(batch.column(at).slice(start, 256).to_pylist(), known)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
