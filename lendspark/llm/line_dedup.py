@@ -1,8 +1,8 @@
 """Keep one line of each group of equal or similar lines in a corpus, with DataFrame functions only.
 
 Lines compare in lower case without outer white space. A line's set holds the
-ten characters from each word start; in scripts without blanks and in long unbroken runs, those from
-every character. Distinct lines hash their sets and keep the five smallest
+characters from each word start to the third one of the next word; where a run
+of over 16 characters has no blank, also ten characters from places inside the runs. Distinct lines hash their sets and keep the five smallest
 hashes; each pair of these is a band. Two lines of similarity 0.8 share a band
 with a probability over 0.99. Candidates are confirmed on their full sets, and
 confirmed links are joined into components, of which the first line stays.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from lendspark.llm.tables import connected_components, probably_in, written
 
-#: Where a shingle begins, and the characters that it takes.
-SHINGLE = r"(?:^|(?<=\s)|(?<=[⺀-퟿豈-﫿])|(?<=\S{16}))(?=(\S.{0,9}))"
+#: Places inside unbroken runs where a shingle begins too, and the characters that it takes.
+UNBROKEN = r"(?<=\S{4})(?=(\S{10}))"
 #: Smallest hashes kept of each line.
 SMALLEST = 5
 
@@ -29,8 +29,12 @@ def _plain(line: Column) -> Column:
 
 def _shingles(plain: Column) -> Column:
     """The distinct hashes of a line's shingles."""
-    pieces = F.regexp_extract_all(plain, F.lit(SHINGLE), F.lit(1))
-    return F.array_distinct(F.transform(pieces, lambda piece: F.hash(piece)))
+    words = F.split(plain, " ")
+    following = F.slice(words, F.lit(2), F.size(words))
+    own = F.zip_with(words, following, lambda word, after: F.hash(word, F.substring(after, 1, 3)))
+    inner = F.transform(F.regexp_extract_all(plain, F.lit(UNBROKEN), F.lit(1)), lambda piece: F.hash(piece))
+    unbroken = F.exists(words, lambda word: F.char_length(word) > 16)
+    return F.array_distinct(F.when(unbroken, F.concat(own, inner)).otherwise(own))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -64,11 +68,15 @@ def _candidates(lines: DataFrame) -> DataFrame:
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def similar_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _signed(lines: DataFrame) -> DataFrame:
+    """``lines`` by hash alone, with the smallest hashes of their sets."""
+    smallest = F.slice(F.sort_array(_shingles(F.col("plain"))), 1, SMALLEST)
+    return written(lines.select("id", "row", "place", "line", smallest.alias("smallest")), "lines")
+
+
+def _linked(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """``(line, component)`` for each distinct line, by hash, that is linked with another one."""
-    lines = _lines(docs, id_column, text_column)
-    smallest = F.slice(F.array_sort(_shingles(F.col("plain"))), 1, SMALLEST)
-    distinct = written(lines.select("line", smallest.alias("smallest")).distinct(), "lines")
+    distinct = signed.select("line", "smallest").distinct()
     pairs = written(_candidates(distinct), "line-pairs")
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     texts = probably_in(lines.select("line", "plain"), ["line"], wanted).groupBy("line").agg(F.first("plain").alias("plain"))
@@ -87,8 +95,9 @@ def deduplicated(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc
     stays. Blank lines stay. NULL texts stay NULL. A text whose lines all go
     becomes empty. A column named ``removed_lines`` is replaced.
     """
-    linked = similar_lines(docs, similarity, id_column, text_column)
-    lines = _lines(docs, id_column, text_column).select("id", "row", "place", "line")
+    texts = _lines(docs, id_column, text_column)
+    lines = _signed(texts)
+    linked = _linked(texts, lines, similarity)
     repeated = lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
     groups = written(repeated.join(linked, "line", "full").select("line", F.coalesce("component", "line").alias("component")),
                      "line-groups")
