@@ -72,7 +72,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of 150 percent of the corpus takes from each document."""
-    sizes = read(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    docs = read(spark, folder, "documents")
+    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     mixed = with_copies(sizes, source_targets(sizes), F.col("size"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 

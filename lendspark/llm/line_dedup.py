@@ -107,9 +107,9 @@ def deduplicated(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc
     gone = written(members.select("row", "place").distinct().join(first, ["row", "place"], "left_anti")
                    .groupBy("row").agg(F.collect_set("place").alias("gone")), "lines-gone")  # of one document
 
-    rows = docs.drop("removed_lines").withColumn("row", F.xxhash64(id_column, text_column))
-    joined = rows.join(gone, "row", "left")
-    left = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("gone", i))
-    columns = [F.when(F.col("gone").isNull(), F.col(c)).otherwise(F.array_join(left, "\n")).alias(c) if c == text_column
-               else F.col(c) for c in docs.columns if c != "removed_lines"]
-    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))
+    gone = gone.select(F.col("row").alias("_row"), F.col("gone").alias("_gone"))
+    joined = docs.withColumn("_row", F.xxhash64(id_column, text_column)).join(gone, "_row", "left")
+    left = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_gone", i))
+    kept = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n")).alias(text_column)
+    return joined.select(*[kept if c == text_column else F.col(c) for c in docs.columns if c != "removed_lines"],
+                         F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
