@@ -2,9 +2,8 @@
 
 The calendar holds one row per day between two bounds. It is generated with
 ``spark.range`` (one row per day, no driver-side loop) and extended by an anti
-join, so existing days are never rewritten or deleted. Its size is bounded by
-the number of days it spans (about 366 rows per year), which is what makes
-broadcasting it to every lookup safe at any data volume.
+join, so existing days are never rewritten or deleted. It has about 366 rows
+for each year, so Spark broadcasts it to lookups by its size.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql import functions as F
 from lendspark import schemas as S
 from lendspark.functions.dates import date_key
 
-# Largest span a broadcast calendar may cover: two centuries of days.
-MAX_CALENDAR_DAYS = 200 * 366
-
 
 def _as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -38,8 +34,6 @@ def build_calendar(spark: SparkSession, start=S.CALENDAR_START, end=S.CALENDAR_E
     if end < start:
         raise ValueError(f"calendar end {end} is before its start {start}")
     days = (end - start).days + 1
-    if days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {days} days exceeds {MAX_CALENDAR_DAYS}")
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
     cal = spark.range(days).select(d.alias("Date"))
     out = cal.select(
@@ -71,7 +65,7 @@ def extend_calendar(spark: SparkSession, dim_date: DataFrame | None, start=S.CAL
 
 def lookup_date_key(df: DataFrame, dim_date: DataFrame, date_col: str, key_col: str) -> DataFrame:
     """Add ``key_col``: the calendar key of ``date_col``, NULL if the calendar lacks the day."""
-    keys = F.broadcast(dim_date.select(F.col("Date").alias("_lookup_date"), F.col("DateKey").alias(key_col)))
+    keys = dim_date.select(F.col("Date").alias("_lookup_date"), F.col("DateKey").alias(key_col))
     joined = df.join(keys, df[date_col] == keys["_lookup_date"], "left")
     return joined.drop("_lookup_date")
 

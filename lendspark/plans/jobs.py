@@ -123,7 +123,8 @@ def build_warehouse(spark: SparkSession, staged: Mapping[str, DataFrame], previo
                     null_safe: bool = False) -> dict[str, DataFrame]:
     """Write the next warehouse into ``out_dir`` and check it; nothing is published here.
 
-    Order: calendar, customer dimension, repayment fact, loan fact refreshed
+    Order: calendar, deduplicated feeds, a check that every customer they name
+    is known (a load that must fail stops before any large table is written), customer dimension, repayment fact, loan fact refreshed
     from all payments, then key and relationship checks. Each table is written
     once into the unpublished version folder and read back, so later steps
     start from the written files instead of recomputing the lineage, and the
@@ -136,14 +137,21 @@ def build_warehouse(spark: SparkSession, staged: Mapping[str, DataFrame], previo
     _write(dim_date, f"{out_dir}/dim_date")
     dim_date = _read(spark, f"{out_dir}/dim_date", S.DIM_DATE)
 
-    customers = dedup.dedup_customers(staged["customer"])
-    _write(loads.load_dim_customer(previous["dim_customer"], customers), f"{out_dir}/dim_customer")
-    dim_customer = _read(spark, f"{out_dir}/dim_customer", S.DIM_CUSTOMER)
+    def incoming(df: DataFrame, name: str) -> DataFrame:
+        """Written once: the checks, the numbering and the merge of a load all read it."""
+        _write(df, f"{out_dir}/incoming/{name}")
+        return _read(spark, f"{out_dir}/incoming/{name}", df.schema)
 
+    customers = incoming(dedup.dedup_customers(staged["customer"]), "customer")
     attached = loans.attach_disbursement(dedup.dedup_originations(staged["origination"]),
                                          dedup.dedup_disbursements(staged["disbursement"]))
-    dated_loans = loans.loan_date_keys(attached, dim_date)
-    payments = loans.dated_payments(dedup.dedup_repayments(staged["repayment"]), dim_date)
+    dated_loans = incoming(loans.loan_date_keys(attached, dim_date), "loan")
+    payments = incoming(loans.dated_payments(dedup.dedup_repayments(staged["repayment"]), dim_date), "repayment")
+    known = previous["dim_customer"].select("CustomerID").unionByName(customers.select("CustomerID"))
+    loads.require_customers({"loans": dated_loans, "payments": payments}, known)
+
+    _write(loads.load_dim_customer(previous["dim_customer"], customers), f"{out_dir}/dim_customer")
+    dim_customer = _read(spark, f"{out_dir}/dim_customer", S.DIM_CUSTOMER)
 
     _write(loads.load_fact_repayment(previous["fact_repayment"], payments, null_safe=null_safe),
            f"{out_dir}/fact_repayment")

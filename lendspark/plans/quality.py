@@ -154,7 +154,9 @@ def _attribute_text(col: str):
     if col == "DOB":
         return F.date_format(F.col(col), "yyyy-MM-dd")
     if col == "CreatedDate":
-        return F.date_format(F.col(col), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # Formatting functions would go through the session time zone; the text of the value does not.
+        text = F.col(col).cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
     return F.col(col)
 
 

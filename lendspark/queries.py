@@ -20,7 +20,7 @@ from lendspark import streaming
 from lendspark.operators.calendar import build_calendar
 from lendspark.plans import dedup, jobs, loads, loans, model, quality, reports, runs, staging, status
 from lendspark.session import new_run_dir
-from lendspark.sources import read_table, spread
+from lendspark.sources import read_table, table_path
 
 
 class Tables:
@@ -36,7 +36,12 @@ class Tables:
 
     def source(self, feed: str) -> DataFrame:
         df = self.table(S.SOURCES[feed])
-        return spread(df) if feed in staging.TEXT_FEEDS else df
+        if feed == "customer":
+            # The declared schema would show a missing column as NULLs; such an extract gets the load time.
+            own = self.spark.read.parquet(table_path(self.folder, S.SOURCES[feed])).columns
+            if "createddate" not in {c.lower() for c in own}:
+                return staging.fill_created_date(df.drop("CreatedDate"), dt.datetime.now())
+        return df
 
     def sources(self) -> dict[str, DataFrame]:
         return {feed: self.source(feed) for feed in S.FEEDS}
@@ -97,10 +102,7 @@ class Tables:
 def _stage_and_land(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     t = Tables(spark, folder)
     root = new_run_dir(spark, "staging")
-    df = t.source(feed)
-    if feed == "customer":
-        df = staging.fill_created_date(df, dt.datetime.now())
-    staging.land(staging.classify(df, feed), feed, root)
+    staging.land(staging.classify(t.source(feed), feed), feed, root)
     return staging.staging_table(spark, root, feed)
 
 
@@ -265,8 +267,13 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- loads
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """The source of a load, written once: the checks, the numbering of new keys and the merge all read it."""
+    return _write_and_read(df.sparkSession, df, label, df.schema)
+
+
 def _loaded_dim_customer(t: Tables) -> DataFrame:
-    return loads.load_dim_customer(t.dim_customer, t.deduped("customer"))
+    return loads.load_dim_customer(t.dim_customer, _stored(t.deduped("customer"), "customers"))
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, label: str, schema) -> DataFrame:
@@ -285,7 +292,7 @@ def load_fact_loan(spark: SparkSession, folder: str) -> DataFrame:
     """The loan fact after the upsert of dated loans, written to a new location."""
     t = Tables(spark, folder)
     dim = _write_and_read(spark, _loaded_dim_customer(t), "dim_customer", S.DIM_CUSTOMER)
-    dated = t.dated_loans()
+    dated = _stored(t.dated_loans(), "dated_loans")
     loads.require_customers({"loans": dated}, dim)
     return _write_and_read(spark, loads.load_fact_loan(t.fact_loan, dated), "fact_loan", S.FACT_LOAN)
 
@@ -293,7 +300,7 @@ def load_fact_loan(spark: SparkSession, folder: str) -> DataFrame:
 def _load_fact_repayment(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
     t = Tables(spark, folder)
     dim = _write_and_read(spark, _loaded_dim_customer(t), "dim_customer", S.DIM_CUSTOMER)
-    payments = t.dated_payments()
+    payments = _stored(t.dated_payments(), "dated_payments")
     loads.require_customers({"payments": payments}, dim)
     fact = _write_and_read(spark, loads.load_fact_repayment(t.fact_repayment, payments, null_safe=null_safe),
                            "fact_repayment", S.FACT_REPAYMENT)
@@ -542,7 +549,7 @@ def first_load_breakdown_by_loan_type(spark: SparkSession, folder: str) -> DataF
 
 # ----------------------------------------------------------------- streaming
 def _stream_of(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    return streaming.read_feed_stream(spark, folder, f"{name}.parquet", schema, max_files_per_trigger=1)
+    return streaming.read_feed_stream(spark, table_path(folder, name), schema)
 
 
 def stream_repayment_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,21 +39,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a feed that arrives in too few splits (one small file) over the cores.
-
-    Parsing text fields is CPU work per row; a feed read as a single split
-    would parse on one core. Feeds arriving as many files already have enough
-    splits and pass through unchanged, so at scale this adds no shuffle.
-    Spark sorts rows before a round-robin repartition, so a retried task sees
-    the same rows.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_parquet_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a feed delivered as Parquet with a declared schema."""
     return spark.read.schema(schema).parquet(path)

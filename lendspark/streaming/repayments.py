@@ -38,13 +38,14 @@ COMMITS = S.struct(("batch_id", S.LongType()), ("max_key", S.LongType()), ("snap
 CHANGE_COLUMNS = [*S.FACT_REPAYMENT.fieldNames(), "_matches_initial"]
 
 
-def read_feed_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def read_feed_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream a table stored as one Parquet file or as a folder of part files.
+
+    A streaming source takes a folder or a pattern, so the last letter of the
+    path becomes a pattern that matches nothing but itself.
+    """
+    path = path.rstrip("/")
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stage_repayment_stream(stream: DataFrame, sink_dir: str, checkpoint_dir: str):

@@ -1,11 +1,7 @@
-import datetime as dt
-import os
 import tempfile
-from decimal import Decimal
 
 import pytest
 
-from lendspark import schemas as S
 from lendspark.session import build_session
 
 
@@ -19,26 +15,3 @@ def spark():
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="lendspark-test-")
-
-
-def data_dir(size: str) -> str:
-    """A data set folder below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], size)
-
-
-def money(x):
-    return None if x is None else Decimal(str(x)).quantize(Decimal("0.01"))
-
-
-def day(text):
-    return None if text is None else dt.date.fromisoformat(text)
-
-
-def ts(text):
-    return None if text is None else dt.datetime.fromisoformat(text)
-
-
-def empty_warehouse(spark):
-    return {"dim_customer": spark.createDataFrame([], S.DIM_CUSTOMER),
-            "fact_loan": spark.createDataFrame([], S.FACT_LOAN),
-            "fact_repayment": spark.createDataFrame([], S.FACT_REPAYMENT)}

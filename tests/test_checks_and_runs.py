@@ -9,7 +9,7 @@ from lendspark.operators.calendar import build_calendar
 from lendspark.plans import jobs, model, quality
 from lendspark.plans.runs import RunLog, etl_run_health, run_history
 from lendspark.sources import read_table
-from conftest import data_dir, empty_warehouse, money, ts
+from helpers import data_dir, empty_warehouse, money, ts
 from test_golden_scenario import sample_sources
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendspark import schemas as S
 from lendspark.plans import jobs, reports
-from conftest import day, empty_warehouse, money
+from helpers import day, empty_warehouse, money
 
 
 def sample_sources(spark):

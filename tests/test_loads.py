@@ -9,7 +9,7 @@ from lendspark import schemas as S
 from lendspark.operators import assign_surrogate_keys, build_calendar, extend_calendar, upsert
 from lendspark.plans import dedup, loads, loans
 from lendspark.plans.status import refresh_loan_status
-from conftest import day, money, ts
+from helpers import day, money, ts
 
 
 def customer(cid, city, created, email="a@example.com"):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lendspark import queries
-from conftest import data_dir
+from helpers import data_dir
 
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython")
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from lendspark import schemas as S
 from lendspark.plans import staging
-from conftest import money
+from helpers import money
 
 
 def feed_row(**over):

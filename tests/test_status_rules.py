@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendspark import schemas as S
 from lendspark.plans.status import initial_metrics, refresh_loan_status, repayment_totals
-from conftest import money
+from helpers import money
 
 
 def loan(spark, disbursed, status="Approved"):

@@ -10,7 +10,7 @@ from lendspark.plans import dedup, loads, loans, staging
 from lendspark.plans.runs import run_history
 from lendspark.plans.status import refresh_loan_status
 from lendspark.sources import read_table
-from conftest import data_dir
+from helpers import data_dir
 
 
 def split_feed(df, folder, parts=4):
