@@ -3,12 +3,12 @@
 from lendspark.operators.calendar import (
     build_calendar, extend_calendar, in_calendar, insert_missing, keep_dated, lookup_date_key,
 )
-from lendspark.operators.checks import check_columns, check_foreign_key, check_unique, require_keys
+from lendspark.operators.checks import check_foreign_key, check_unique, count_column_violations, require_keys
 from lendspark.operators.dedup import latest_per_key, newest_first
 from lendspark.operators.keys import assign_surrogate_keys, max_key, upsert_with_new_keys
 from lendspark.operators.upsert import source_col, upsert
 
-__all__ = ["assign_surrogate_keys", "build_calendar", "check_columns", "check_foreign_key",
+__all__ = ["assign_surrogate_keys", "build_calendar", "check_foreign_key", "count_column_violations",
            "check_unique", "extend_calendar", "in_calendar", "insert_missing", "keep_dated",
            "latest_per_key", "lookup_date_key", "max_key", "newest_first", "require_keys", "source_col",
            "upsert", "upsert_with_new_keys"]

@@ -55,15 +55,14 @@ def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, paren
     return values.join(parents, values["_child_value"] == parents["_parent_value"], "left_anti")
 
 
-def column_violations(df: DataFrame, required: Sequence[str], limits: Mapping[str, int]) -> list[tuple[str, str, Column]]:
-    """(column, rule, predicate) for every required-value and text-length rule."""
-    rules = [(c, "required", F.col(c).isNull()) for c in required]
-    rules += [(c, "too_long", F.length(F.col(c)) > n) for c, n in limits.items()]
-    return rules
-
+def count_column_violations(df: DataFrame, required: Sequence[str], limits: Mapping[str, int]) -> DataFrame:
+    """``(column_name, rule, violations)`` for each required column and text limit, 0 included.
 
-def check_columns(df: DataFrame, required: Sequence[str], limits: Mapping[str, int]) -> DataFrame:
-    """Rows breaking a NOT NULL or length rule, with the broken rules joined by "; "."""
-    rules = column_violations(df, required, limits)
-    reasons = F.concat_ws("; ", *[F.when(pred, F.lit(f"{rule}:{col}")) for col, rule, pred in rules])
-    return df.withColumn("violations", reasons).where(F.col("violations") != "")
+    One aggregate over the table, which only reads the columns with rules.
+    """
+    rules = [(c, "required", F.col(c).isNull()) for c in required]
+    rules += [(c, "too_long", F.length(c) > n) for c, n in limits.items()]
+    counts = df.agg(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
+                                       F.count_if(broken).cast("bigint").alias("violations"))
+                              for c, rule, broken in rules]).alias("counts"))
+    return counts.select(F.inline("counts"))

@@ -14,15 +14,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark import schemas as S
 from lendspark.operators.calendar import extend_calendar
 from lendspark.plans import dedup, loads, loans, staging
-from lendspark.plans.quality import check_foreign_keys, check_unique_keys, warehouse_relationships
-from lendspark.plans.runs import RunLog, run_history, run_step
+from lendspark.plans.quality import (check_foreign_keys, check_unique_keys, check_warehouse_columns,
+                                     warehouse_relationships)
+from lendspark.plans.runs import RunLog, one_row, run_history, run_step
 from lendspark.plans.status import refresh_loan_status
 
 MASTER, INGEST, TRANSFORM = "daily_master", "ingest_staging", "transform_warehouse"
@@ -74,24 +77,35 @@ def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None
 def publish(spark: SparkSession, warehouse_root: str, version: str, path: str) -> None:
     """Make a fully written and checked version the current warehouse."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(version, path, now)], PUBLICATIONS)
-     .coalesce(1).write.mode("append").parquet(f"{warehouse_root}/publications"))
+    one_row(spark, PUBLICATIONS, version, path, now).write.mode("append").parquet(f"{warehouse_root}/publications")
 
 
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Run independent Spark jobs at the same time; returns their results in order.
+
+    All of them end before a failure is raised.
+    """
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [r.result() for r in running]
+
+
 # -------------------------------------------------------------------- ingest
 def ingest(spark: SparkSession, sources: Mapping[str, DataFrame], staging_root: str,
            run_log: RunLog | None = None, load_ts: dt.datetime | None = None) -> DataFrame:
     """Land the four feeds in staging; returns staged and rejected rows per table."""
     def work():
-        for feed in S.FEEDS:
+        def land(feed: str) -> None:
             df = sources[feed]
             if feed == "customer":
                 df = staging.fill_created_date(df, load_ts or dt.datetime.now())
             staging.land(staging.classify(df, feed), feed, staging_root)
+        side_by_side(*[lambda feed=feed: land(feed) for feed in S.FEEDS])
         # One job counts all four landed tables (a handful of rows to the driver).
         counts = [staging.landed_counts(spark, staging_root, feed) for feed in S.FEEDS]
         out = counts[0]
@@ -123,77 +137,108 @@ def build_warehouse(spark: SparkSession, staged: Mapping[str, DataFrame], previo
                     null_safe: bool = False) -> dict[str, DataFrame]:
     """Write the next warehouse into ``out_dir`` and check it; nothing is published here.
 
-    Order: calendar, deduplicated feeds, a check that every customer they name
-    is known (a load that must fail stops before any large table is written), customer dimension, repayment fact, loan fact refreshed
-    from all payments, then key and relationship checks. Each table is written
-    once into the unpublished version folder and read back, so later steps
-    start from the written files instead of recomputing the lineage, and the
-    checks (a loan or payment whose customer the new dimension lacks, a
-    repeated key, a date key outside the calendar) run on exactly what would
-    be published. A failed check raises before publication, so readers never
-    see the version.
+    The deduplicated and dated feeds are written once, because the checks, the
+    numbering of new keys and the merge of a load all read them. A load whose
+    loans or payments name an unknown customer stops before any large table is written.
     """
-    dim_date = extend_calendar(spark, previous.get("dim_date"), start, end)
-    _write(dim_date, f"{out_dir}/dim_date")
-    dim_date = _read(spark, f"{out_dir}/dim_date", S.DIM_DATE)
+    calendar = extend_calendar(spark, previous.get("dim_date"), start, end)
 
     def incoming(df: DataFrame, name: str) -> DataFrame:
-        """Written once: the checks, the numbering and the merge of a load all read it."""
         _write(df, f"{out_dir}/incoming/{name}")
         return _read(spark, f"{out_dir}/incoming/{name}", df.schema)
 
-    customers = incoming(dedup.dedup_customers(staged["customer"]), "customer")
     attached = loans.attach_disbursement(dedup.dedup_originations(staged["origination"]),
                                          dedup.dedup_disbursements(staged["disbursement"]))
-    dated_loans = incoming(loans.loan_date_keys(attached, dim_date), "loan")
-    payments = incoming(loans.dated_payments(dedup.dedup_repayments(staged["repayment"]), dim_date), "repayment")
+    customers, dated_loans, payments = side_by_side(
+        lambda: incoming(dedup.dedup_customers(staged["customer"]), "customer"),
+        lambda: incoming(loans.loan_date_keys(attached, calendar), "loan"),
+        lambda: incoming(loans.dated_payments(dedup.dedup_repayments(staged["repayment"]), calendar), "repayment"))
     known = previous["dim_customer"].select("CustomerID").unionByName(customers.select("CustomerID"))
     loads.require_customers({"loans": dated_loans, "payments": payments}, known)
+    return load_warehouse(spark, previous, out_dir, customers, dated_loans, payments, start, end, null_safe)
 
-    _write(loads.load_dim_customer(previous["dim_customer"], customers), f"{out_dir}/dim_customer")
-    dim_customer = _read(spark, f"{out_dir}/dim_customer", S.DIM_CUSTOMER)
 
-    _write(loads.load_fact_repayment(previous["fact_repayment"], payments, null_safe=null_safe),
-           f"{out_dir}/fact_repayment")
-    fact_repayment = _read(spark, f"{out_dir}/fact_repayment", S.FACT_REPAYMENT)
+def load_warehouse(spark: SparkSession, previous: Mapping[str, DataFrame], out_dir: str, customers: DataFrame,
+                   loans: DataFrame, payments: DataFrame, start=S.CALENDAR_START, end=S.CALENDAR_END,
+                   null_safe: bool = False, check: bool = True) -> dict[str, DataFrame]:
+    """Merge deduplicated, dated records into the previous warehouse, below ``out_dir``, and check the result.
 
-    loaded = loads.load_fact_loan(previous["fact_loan"], dated_loans)
-    _write(refresh_loan_status(loaded, fact_repayment), f"{out_dir}/fact_loan")
-    fact_loan = _read(spark, f"{out_dir}/fact_loan", S.FACT_LOAN)
+    Valid records merged into a checked warehouse leave it valid; a caller that
+    has checked both may leave out the ``check`` of the whole result.
 
-    _write(loads.unknown_loan_payments(fact_repayment, fact_loan), f"{out_dir}/unknown_loan_payments")
+    Each table is written once into the unpublished version folder and read
+    back, so the loan refresh and the checks run on exactly what would be
+    published. A failed check raises before publication, so readers never see
+    the version. Tables that do not depend on each other are written at the same time.
+    """
+    def table(df: DataFrame, name: str) -> DataFrame:
+        _write(df, f"{out_dir}/{name}")
+        return _read(spark, f"{out_dir}/{name}", TABLE_SCHEMAS[name])
+
+    dim_date, dim_customer, fact_repayment, loaded = side_by_side(
+        lambda: table(extend_calendar(spark, previous.get("dim_date"), start, end), "dim_date"),
+        lambda: table(loads.load_dim_customer(previous["dim_customer"], customers), "dim_customer"),
+        lambda: table(loads.load_fact_repayment(previous["fact_repayment"], payments, null_safe=null_safe),
+                      "fact_repayment"),
+        lambda: loads.load_fact_loan(previous["fact_loan"], loans))
+    fact_loan = table(refresh_loan_status(loaded, fact_repayment), "fact_loan")
     tables = {"dim_date": dim_date, "dim_customer": dim_customer,
               "fact_loan": fact_loan, "fact_repayment": fact_repayment}
-    check_warehouse(tables)
+    steps = [lambda: _write(loads.unknown_loan_payments(fact_repayment, fact_loan), f"{out_dir}/unknown_loan_payments")]
+    if check:
+        steps.append(lambda: check_warehouse(tables))
+    side_by_side(*steps)
     return tables
 
 
-def warehouse_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Repeated warehouse keys and enforced relationships without a parent."""
-    unique = check_unique_keys([
-        ("dim_date", "DateKey", tables["dim_date"]),
-        ("dim_customer", "DimCustomerKey", tables["dim_customer"]),
-        ("dim_customer", "CustomerID", tables["dim_customer"]),
-        ("fact_loan", "LoanKey", tables["fact_loan"]),
-        ("fact_loan", "LoanID", tables["fact_loan"]),
-        ("fact_repayment", "RepaymentKey", tables["fact_repayment"]),
-    ]).select(F.concat_ws(".", "table_name", "column_name").alias("what"), "key_value")
-    rels = warehouse_relationships(tables["dim_customer"], tables["fact_loan"], tables["fact_repayment"],
-                                   tables["dim_date"])
-    fks = (check_foreign_keys([r for r in rels if r[5]])
-           .select(F.concat_ws(".", "child_table", "child_column").alias("what"),
-                   F.col("child_value").alias("key_value")))
-    return unique.unionByName(fks)
+def warehouse_violations(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """``(what, value)`` of each broken rule: repeated keys, missing enforced parents, required columns and text lengths.
+
+    One DataFrame for each rule, so that they can run at the same time.
+    """
+    keys = [("dim_date", "DateKey"), ("dim_customer", "DimCustomerKey"), ("dim_customer", "CustomerID"),
+            ("fact_loan", "LoanKey"), ("fact_loan", "LoanID"), ("fact_repayment", "RepaymentKey")]
+    repeated = [check_unique_keys([(table, column, tables[table])]).select(
+        F.concat_ws(".", "table_name", "column_name").alias("what"), F.col("key_value").alias("value"))
+        for table, column in keys]
+    orphans = [check_foreign_keys([r]).select(
+        F.concat_ws(".", "child_table", "child_column").alias("what"), F.col("child_value").alias("value"))
+        for r in warehouse_relationships(tables["dim_customer"], tables["fact_loan"], tables["fact_repayment"],
+                                         tables["dim_date"]) if r[5]]
+    columns = check_warehouse_columns(tables["dim_customer"], tables["fact_loan"], tables["fact_repayment"])
+    return [*repeated, *orphans, columns.where("not passed").select(
+        F.concat_ws(".", "table_name", "column_name").alias("what"), F.col("rule").alias("value"))]
 
 
 def check_warehouse(tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``LoadCheckError`` when a key repeats or an enforced parent is missing."""
-    found = warehouse_violations(tables).limit(10).collect()
+    """Raise ``LoadCheckError`` when a rule of the warehouse is broken, naming the first few values."""
+    checks = [lambda rule=rule: rule.limit(10).collect() for rule in warehouse_violations(tables)]
+    found = [row for rows in side_by_side(*checks) for row in rows]
     if found:
-        detail = ", ".join(f"{r['what']}={r['key_value']}" for r in found)
+        detail = ", ".join(f"{r['what']}={r['value']}" for r in found)
         raise loads.LoadCheckError(f"warehouse checks failed: {detail}")
 
 
+#: The column that identifies a row of each table from one version to the next.
+ROW_KEYS = {"dim_customer": "CustomerID", "fact_loan": "LoanID", "fact_repayment": "RepaymentKey"}
+
+
+def warehouse_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows inserted, updated and unchanged between two versions, per table; loads delete nothing."""
+    parts = []
+    for table, key in ROW_KEYS.items():
+        columns = TABLE_SCHEMAS[table].fieldNames()
+        before = old[table].select(F.col(key).alias("_key"), F.struct(*columns).alias("_before"))
+        after = new[table].select(F.col(key).alias("_key"), F.struct(*columns).alias("_after"))
+        same = F.col("_after").eqNullSafe(F.col("_before"))
+        counts = {"inserted": F.col("_before").isNull(), "updated": F.col("_before").isNotNull() & ~same, "unchanged": same}
+        parts.append(after.join(before, "_key", "left").agg(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(change).alias("change"),
+                     F.count_if(which).cast("bigint").alias("row_count")) for change, which in counts.items()]).alias("c"))
+            .select(F.inline("c")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def transform(spark: SparkSession, staged: Mapping[str, DataFrame], warehouse_root: str,
               initial: Mapping[str, DataFrame] | None = None, run_log: RunLog | None = None,
               start=S.CALENDAR_START, end=S.CALENDAR_END, null_safe: bool = False) -> str:
@@ -202,11 +247,18 @@ def transform(spark: SparkSession, staged: Mapping[str, DataFrame], warehouse_ro
     Starts from the latest published version under ``warehouse_root`` (or
     ``initial`` before the first publication). Can be rerun on the same staging.
     """
+    return publish_next(spark, warehouse_root, initial, run_log, lambda previous, out_dir: build_warehouse(
+        spark, staged, previous, out_dir, start, end, null_safe))
+
+
+def publish_next(spark: SparkSession, warehouse_root: str, initial: Mapping[str, DataFrame] | None,
+                 run_log: RunLog | None, build: Callable[[dict[str, DataFrame], str], object]) -> str:
+    """Let ``build(previous tables, folder)`` write the next version, then publish it; returns its folder."""
     def work():
         previous = current_warehouse(spark, warehouse_root, initial)
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         out_dir = f"{warehouse_root}/versions/{version}"
-        build_warehouse(spark, staged, previous, out_dir, start, end, null_safe)
+        build(previous, out_dir)
         publish(spark, warehouse_root, version, out_dir)
         return out_dir
     return run_step(run_log, TRANSFORM, work)
@@ -258,46 +310,3 @@ def resume_daily_etl(spark: SparkSession, run_events: DataFrame, sources: Mappin
             ingest(spark, sources, staging_root, run_log)
         return transform(spark, staged_tables(spark, staging_root), warehouse_root, initial, run_log)
     return run_step(run_log, MASTER, work)
-
-
-# -------------------------------------------------------------------- replay
-def snapshot_of_day(staged: DataFrame, day: dt.date) -> DataFrame:
-    """Staged rows known by the end of ``day``; rows without a CreatedDate are in every snapshot."""
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    # A text literal cast to a zone-less timestamp means the same instant in any session time zone.
-    end_ntz = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
-    return staged.where(F.col("CreatedDate").isNull() | (F.col("CreatedDate") < end_ntz))
-
-
-def replay_daily_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], work_dir: str,
-                           initial: Mapping[str, DataFrame], first_day: dt.date, last_day: dt.date,
-                           run_log: RunLog | None = None,
-                           on_day: Callable[[dt.date, str | None], None] | None = None) -> str | None:
-    """Apply each day's feed snapshot to the warehouse of the day before; returns the last folder.
-
-    Staging is row by row, so the feeds are staged once and each day's
-    snapshot is a filter on the parsed CreatedDate. A row whose CreatedDate
-    does not parse is rejected by staging, so it is in no snapshot. Each day's
-    warehouse is written and published before the next day starts; a day that
-    fails its load checks (for example a loan whose customer only arrives on a
-    later day) publishes nothing, and the next day starts from the last
-    published warehouse. Returns the folder published last, or None.
-    """
-    staging_root = f"{work_dir}/staging"
-    ingest(spark, sources, staging_root, run_log)
-    staged = staged_tables(spark, staging_root)
-    warehouse_root = f"{work_dir}/warehouse"
-    day = first_day
-    while day <= last_day:
-        daily = {feed: snapshot_of_day(df, day) for feed, df in staged.items()}
-        try:
-            published = transform(spark, daily, warehouse_root, initial, run_log)
-        except loads.LoadCheckError:
-            # As on the daily schedule: a day whose load fails its checks
-            # publishes nothing, and the next day starts from the warehouse
-            # last published. The failure is in the run log.
-            published = None
-        if on_day is not None:
-            on_day(day, published)
-        day += dt.timedelta(days=1)
-    return published_version(spark, warehouse_root)

@@ -9,6 +9,8 @@ a disbursement or maturity date outside the calendar only leaves its key NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,14 +53,14 @@ def derive_loan_dates(loans: DataFrame) -> DataFrame:
     return with_loan_dates(loans).select("LoanID", "OriginationDate", "MaturityDate")
 
 
-def loan_date_keys(loans: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Loans whose origination date the calendar holds, with their three date keys."""
+def loan_date_keys(loans: DataFrame, dim_date: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Loans whose origination date the calendar holds, with their three date keys and the columns ``keep``."""
     dated = with_loan_dates(loans)
     dated = lookup_date_key(dated, dim_date, "OriginationDate", "OriginationDateKey")
     dated = keep_dated(dated, "OriginationDateKey")
     dated = lookup_date_key(dated, dim_date, "DisbursementDate", "DisbursementDateKey")
     dated = lookup_date_key(dated, dim_date, "MaturityDate", "MaturityDateKey")
-    return dated.select(*LOAN_KEY_COLUMNS)
+    return dated.select(*LOAN_KEY_COLUMNS, *keep)
 
 
 def dated_payments(payments: DataFrame, dim_date: DataFrame) -> DataFrame:

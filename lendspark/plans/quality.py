@@ -15,7 +15,7 @@ from lendspark import schemas as S
 from lendspark.functions import measures as M
 from lendspark.functions.dates import date_key, key_to_date
 from lendspark.operators.calendar import in_calendar
-from lendspark.operators.checks import as_text, check_foreign_key, check_unique
+from lendspark.operators.checks import as_text, check_foreign_key, check_unique, count_column_violations
 from lendspark.plans.status import apply_status_rules, repayment_totals
 
 
@@ -63,6 +63,17 @@ def check_foreign_keys(relationships) -> DataFrame:
     return _union(parts)
 
 
+def check_warehouse_columns(dim_customer: DataFrame, fact_loan: DataFrame, fact_repayment: DataFrame,
+                            names: dict[str, str] | None = None) -> DataFrame:
+    """How many rows break each required-column and text-length rule of the warehouse."""
+    parts = []
+    for table, df in {"dim_customer": dim_customer, "fact_loan": fact_loan, "fact_repayment": fact_repayment}.items():
+        found = count_column_violations(df, S.WAREHOUSE_REQUIRED[table], S.WAREHOUSE_TEXT_LIMITS[table])
+        parts.append(found.select(F.lit((names or {}).get(table, table)).alias("table_name"), "*",
+                                  (F.col("violations") == 0).alias("passed")))
+    return _union(parts)
+
+
 def verify_staging(staged: dict[str, DataFrame]) -> DataFrame:
     """Row count of each staging table, and whether it is empty."""
     parts = [df.agg(F.lit(feed).alias("table_name"), M.row_count().alias("row_count"))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark import schemas as S
 from lendspark import streaming
 from lendspark.operators.calendar import build_calendar
-from lendspark.plans import dedup, jobs, loads, loans, model, quality, reports, runs, staging, status
+from lendspark.plans import (dedup, history, jobs, loads, loans, model, quality, replay, reports, runs, staging,
+                             status)
 from lendspark.session import new_run_dir
 from lendspark.sources import read_table, table_path
 
@@ -335,6 +336,14 @@ def transform_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return _fact_loan_of(spark, published)
 
 
+def preview_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that today's load would insert, update and leave alone in each table; nothing is published."""
+    t = Tables(spark, folder)
+    published = t.warehouse()
+    following = jobs.build_warehouse(spark, t.all_staged(), published, new_run_dir(spark, "preview"))
+    return jobs.warehouse_changes(published, following)
+
+
 def daily_loan_etl(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: ingest, then transform and publish; the published loan fact."""
     t = Tables(spark, folder)
@@ -357,7 +366,7 @@ def replay_daily_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """January 2026 rebuilt day by day from the feed snapshots; the final loan fact."""
     t = Tables(spark, folder)
     work = new_run_dir(spark, "replay")
-    last = jobs.replay_daily_snapshots(spark, t.sources(), work, t.warehouse(),
+    last = replay.replay_daily_snapshots(spark, t.sources(), work, t.warehouse(),
                                        dt.date(2026, 1, 1), dt.date(2026, 1, 31),
                                        runs.RunLog(spark, f"{work}/run_log"))
     return _fact_loan_of(spark, last)
@@ -398,6 +407,11 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_foreign_keys(rels)
 
 
+def check_warehouse_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the published warehouse that break each required-column and text-length rule."""
+    return quality.check_warehouse_columns(**Tables(spark, folder).warehouse(), names=S.PUBLISHED)
+
+
 def verify_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The post-load checklist over the published warehouse."""
     t = Tables(spark, folder)
@@ -405,6 +419,23 @@ def verify_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ reports
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of a customer with its period of validity."""
+    return history.customer_history(Tables(spark, folder).staged("customer"))
+
+
+def month_end_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """The portfolio as it stood at each month end."""
+    t = Tables(spark, folder)
+    return history.month_end_portfolio(spark, t.fact_loan, t.fact_repayment)
+
+
+def vintage_repayment_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast the loans of each origination quarter pay back."""
+    t = Tables(spark, folder)
+    return history.vintage_repayment_curves(t.fact_loan, t.fact_repayment)
+
+
 def portfolio_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Approved, disbursed, collected and outstanding over the loan fact."""
     return reports.portfolio_totals(Tables(spark, folder).fact_loan)

@@ -147,6 +147,18 @@ FACT_REPAYMENT = struct(
 PAYMENT_KEY = ["LoanID", "CustomerID", "PaymentDateKey", "PaymentAmount"]
 PAYMENT_UPDATE_COLUMNS = ["PrincipalComponent", "InterestComponent", "LateFee", "PaymentStatus"]
 
+# Columns the warehouse requires, and the longest text each column may hold (in characters).
+WAREHOUSE_REQUIRED = {
+    "dim_customer": ["DimCustomerKey", "CustomerID"],
+    "fact_loan": ["LoanKey", "LoanID", "CustomerID", "OriginationDateKey"],
+    "fact_repayment": ["RepaymentKey", "LoanID", "CustomerID", "PaymentDateKey"],
+}
+WAREHOUSE_TEXT_LIMITS = {
+    "dim_customer": TEXT_LIMITS["customer"],
+    "fact_loan": TEXT_LIMITS["origination"],
+    "fact_repayment": TEXT_LIMITS["repayment"],
+}
+
 RUN_EVENTS = struct(
     ("LogID", LongType()), ("PipelineName", StringType()), ("RunStatus", StringType()),
     ("EventUTC", TimestampNTZType()), ("Notes", StringType()),

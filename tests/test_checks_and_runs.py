@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from lendspark import queries
 from lendspark import schemas as S
 from lendspark.operators.calendar import build_calendar
-from lendspark.plans import jobs, model, quality
+from lendspark.plans import jobs, model, quality, replay
+from lendspark.plans.loads import LoadCheckError
 from lendspark.plans.runs import RunLog, etl_run_health, run_history
 from lendspark.sources import read_table
 from helpers import data_dir, empty_warehouse, money, ts
@@ -78,7 +81,7 @@ def test_replay_applies_snapshots_day_by_day(spark, tmp_path):
     sources = sample_sources(spark)
     # The payment made on 2024-03-15 is only known from the second day on.
     days = []
-    last = jobs.replay_daily_snapshots(spark, sources, str(tmp_path), empty_warehouse(spark),
+    last = replay.replay_daily_snapshots(spark, sources, str(tmp_path), empty_warehouse(spark),
                                        dt.date(2024, 3, 14), dt.date(2024, 3, 15),
                                        on_day=lambda d, p: days.append((d, p)))
     first_day = jobs.read_version(spark, days[0][1])["fact_loan"].where("LoanID = 'LOAN-1001'").first()
@@ -96,3 +99,39 @@ def test_propensity_model_beats_chance_on_held_out_loans(spark):
     assert model.area_under_roc(fitted, test) > 0.7
     scored = model.score(fitted, test).collect()
     assert all(0.0 <= r["default_probability"] <= 1.0 for r in scored)
+
+
+def test_replay_lets_a_customer_exist_before_its_loans_and_skips_failing_days(spark, tmp_path):
+    sources = sample_sources(spark)
+    loan = sources["origination"].first()
+    # The loan's customer only arrives two days after the loan itself; another loan names nobody from the third day on.
+    customers = sources["customer"].withColumn("CreatedDate", F.lit("2024-06-03 08:00:00").cast("timestamp_ntz"))
+    unknown = spark.createDataFrame([{**loan.asDict(), "LoanID": "L-unknown", "CustomerID": -5,
+                                      "CreatedDate": ts("2024-06-03 09:00:00")}], sources["origination"].schema)
+    days = []
+    last = replay.replay_daily_snapshots(
+        spark, sources | {"customer": customers, "origination": sources["origination"].unionByName(unknown)},
+        str(tmp_path), empty_warehouse(spark), dt.date(2024, 6, 1), dt.date(2024, 6, 3),
+        RunLog(spark, str(tmp_path / "log")), on_day=lambda d, p: days.append(p))
+    assert days[0] and days[1] and days[2] is None and last == days[1]
+    failed = RunLog(spark, str(tmp_path / "log")).history().where("RunStatus = 'Failed'").collect()
+    assert len(failed) == 1 and "-5" in failed[0]["Notes"]
+
+
+def test_missing_required_value_blocks_publication(spark, tmp_path):
+    warehouse = empty_warehouse(spark)
+    # A made-up customer without a key, which the warehouse requires.
+    broken = spark.createDataFrame([(None, 900, *[None] * 11)], S.DIM_CUSTOMER)
+    staged = {feed: df.limit(0) for feed, df in ((f, spark.createDataFrame([], S.STAGING_SCHEMAS[f])) for f in S.FEEDS)}
+    with pytest.raises(LoadCheckError, match="DimCustomerKey"):
+        jobs.transform(spark, staged, str(tmp_path), warehouse | {"dim_customer": broken})
+    assert jobs.published_version(spark, str(tmp_path)) is None
+
+
+def test_preview_counts_every_published_row_once(spark):
+    counts = {(r["table_name"], r["change"]): r["row_count"]
+              for r in queries.preview_daily_load(spark, data_dir("sf0.001")).collect()}
+    assert len(counts) == 9
+    for table, name in S.PUBLISHED.items():
+        published = read_table(spark, data_dir("sf0.001"), name).count()
+        assert counts[table, "updated"] + counts[table, "unchanged"] == published
