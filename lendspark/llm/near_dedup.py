@@ -7,9 +7,10 @@ enough to compare all its members. Members that look alike by their sketches
 are then compared on their full sets, and links of at least the asked
 similarity are joined into components.
 
-Two sets of similarity ``s`` share a branch with probability ``s``. At 0.8 they
-part in all of the ten trees with a probability below 0.01 even if each tree
-goes three levels deep.
+Two sets of similarity ``s`` share a branch with probability ``s``, so in a deep
+tree most similar pairs would part. From the third level on, half of the nodes
+therefore branch twice, by two tokens: at 0.8 a pair then shares 1.2 branches for
+each one before, and its chance to meet no longer falls to zero with the depth.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from lendspark.llm.tables import connected_components, probably_in, whole_runs,
 TREES = 10
 #: Minwise tokens for the paths, and low bytes of further ones to compare by.
 TOKENS, SKETCH = 40, 96
-#: Largest node whose members are all compared, and levels after which a larger one is cut into blocks.
+#: Largest node whose members are all compared, and the levels between two looks at whether branching still parts them.
 NODE_SIZE, LEVELS = 512, 8
+#: A node that keeps this share of its members over so many levels holds sets that are nearly all similar to each other.
+SETTLED = 0.4
 #: Sketches must agree so much less than the asked similarity (over five standard deviations).
 SLACK = 0.2
 
@@ -68,46 +71,60 @@ def shingle_signatures(docs: DataFrame, width: int, id_column: str = "doc_id", t
     return rows.mapInArrow(sign, f"id {kind}, n_shingles long, digest binary, tokens array<int>, sketch binary")
 
 
-def _small_nodes(classes: DataFrame) -> DataFrame:
-    """``(node, digest)`` after branching: nodes of 2 to ``NODE_SIZE`` members in every tree."""
-    def token(tree: int, level: int):
-        return F.col("tokens")[(tree + level * (TREES + 1)) % TOKENS]
+def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1) -> DataFrame:
+    """``(node, digest)`` after branching: nodes of 2 to ``NODE_SIZE`` members in every tree.
 
-    trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), token(t, 0)).alias("node"))
-                                for t in range(TREES)])).alias("at")
-    front, found = classes.select("digest", trees).select("digest", "at.tree", "at.node"), None
-    for level in range(1, LEVELS + 1):
-        sizes = front.groupBy("node").agg(F.count("*").alias("size"), F.min("digest").alias("first")).where("size > 1")
+    The root of each tree branches by ``first`` tokens at once.
+    """
+    def token(branch: int):
+        return F.get("tokens", F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(TOKENS)).cast("int"))
+
+    roots = F.array(*[F.xxhash64(F.lit(t), *[F.col("tokens")[(t * first + i) % TOKENS] for i in range(first)])
+                      for t in range(trees)])
+    front = classes.select("digest", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("before"))
+    found, level = None, first
+    while True:
+        sizes = front.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         sized = written(probably_in(front, ["node"], sizes).join(sizes, "node"), "nodes")
         small = sized.where(F.col("size") <= NODE_SIZE).select("node", "digest")
         found = small if found is None else found.union(small)
         large = sized.where(F.col("size") > NODE_SIZE)
         if large.isEmpty():
             return found
-        if level < LEVELS:
-            branch = F.coalesce(*[F.when(F.col("tree") == t, token(t, level)) for t in range(TREES)])
-            front = (large.join(classes.select("digest", "tokens"), "digest")
-                     .select("digest", "tree", F.xxhash64("node", branch).alias("node")))
-    # Members of what is left agree in every token: each block of them also gets the node's first member.
+        look = level > first and (level - first) % LEVELS == 0
+        if look:
+            settled = F.col("size") > SETTLED * F.col("before")
+            found = found.union(_blocks(large.where(settled)))
+            large = large.where(~settled)
+        before = F.col("size") if look or level == first else F.col("before")
+        second = F.when(F.pmod(F.xxhash64("node", F.lit("second")), F.lit(2)) == 0, F.xxhash64("node", F.lit(1), token(1)))
+        branches = F.array(F.xxhash64("node", F.lit(0), token(0)), *[second] * (level > 1))
+        front = (large.join(classes.select("digest", "tokens"), "digest")
+                 .select("digest", F.explode(F.array_compact(branches)).alias("node"), before.alias("before")))
+        level += 1
+
+
+def _blocks(large: DataFrame) -> DataFrame:
+    """Nodes of similar members in blocks, each with the node's first member; every node is cut in its own way."""
     blocks = F.ceil(F.col("size") / (NODE_SIZE - 1))
-    block = F.xxhash64("node", F.pmod(F.xxhash64("digest"), blocks)).alias("node")
-    firsts = (large.select("node", "size", "first").distinct()
+    block = F.xxhash64("node", F.pmod(F.xxhash64("node", "digest"), blocks)).alias("node")
+    firsts = (large.groupBy("node", "size").agg(F.min("digest").alias("first"))
               .select("node", "first", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("b"))
               .select(F.xxhash64("node", "b").alias("node"), F.col("first").alias("digest")))
-    return found.union(large.select(block, "digest")).union(firsts).distinct()
+    return large.select(block, "digest").union(firsts).distinct()
 
 
 def _groups(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Group number of each row whose sketch is like that of another one in its node, and the rows."""
     nodes = table.column("node").to_numpy()
-    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
     lefts, rights, at, step = [], [], np.arange(len(nodes)), 1
     while True:
         at = at[at + step < len(nodes)]
         at = at[nodes[at] == nodes[at + step]]
         if not len(at):
             break
-        alike = at[(sketch[at] == sketch[at + step]).sum(axis=1) >= least * SKETCH]
+        alike = at[(sketch[at] == sketch[at + step]).sum(axis=1) >= least * sketch.shape[1]]
         lefts.append(alike)
         rights.append(alike + step)
         step += 1
@@ -121,13 +138,13 @@ def _groups(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
     return group, np.unique(np.concatenate([left, right]))
 
 
-def _look_alikes(nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def look_alikes(nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """``(members, digest)``: groups of classes that may be linked; a group met in many trees appears once."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "node"):
             group, rows = _groups(table, similarity - SLACK)
             digests = table.column("digest").take(pa.array(rows)).combine_chunks()
-            halves = np.frombuffer(b"".join(digests.to_pylist()), dtype=np.uint64)[::2]
+            halves = np.frombuffer(b"".join(digest[:8] for digest in digests.to_pylist()), dtype=np.uint64)
             sums = np.zeros(len(group), dtype=np.uint64)
             np.add.at(sums, group[rows], mix(halves))
             yield pa.RecordBatch.from_arrays([pa.array(sums[group[rows]].view(np.int64)), digests], ["members", "digest"])
@@ -160,6 +177,13 @@ def _links(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
 
+def links(found: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: verified links within the groups ``(members, digest)``; ``sets`` has ``(digest, shingles)``."""
+    return (found.join(sets, "digest").select("members", "digest", "shingles")
+            .repartition("members").sortWithinPartitions("members")
+            .mapInArrow(lambda batches: _links(batches, similarity), "a binary, b binary"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for each row of ``docs``.
@@ -172,7 +196,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     """
     signed = written(shingle_signatures(docs, width, id_column, text_column), "signatures")
     classes = signed.where("digest is not null").dropDuplicates(["digest"])
-    found = written(_look_alikes(_small_nodes(classes), classes.select("digest", "sketch"), similarity), "alike")
+    found = written(look_alikes(small_nodes(classes), classes.select("digest", "sketch"), similarity), "alike")
 
     wanted = found.select("digest").distinct()
     holders = (probably_in(signed.where("digest is not null"), ["digest"], wanted).join(wanted, "digest")
@@ -189,10 +213,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     texts = probably_in(rows, [id_column], holders).alias("t").join(
         holders.alias("h"), F.col(f"t.{id_column}").eqNullSafe(F.col(f"h.{id_column}")), "left_semi")
     full = texts.select(text_column).mapInArrow(sets, "digest binary, shingles binary").dropDuplicates(["digest"])
-    links = (found.join(full, "digest").select("members", "digest", "shingles")
-             .repartition("members").sortWithinPartitions("members")
-             .mapInArrow(lambda batches: _links(batches, similarity), "a binary, b binary"))
-    parts = connected_components(links).withColumnRenamed("node", "digest")
+    parts = connected_components(links(found, full, similarity)).withColumnRenamed("node", "digest")
 
     least = signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("least"))
     joined = written(least.join(parts, "digest", "left").select(

@@ -235,3 +235,13 @@ def test_license_notices_name_the_template_and_the_differences(spark):
     assert set(found) == {1, 2} and found[1].license == "MIT" and found[2].license == "Apache-2.0"
     assert rows[0][1][found[1].start : found[1].end] == "Released under the MIT License."
     assert found[2].added_words == ["ruling"] and found[2].missing_words == ["governing"]
+
+
+def test_near_duplicates_are_found_among_many_that_share_a_template(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SIZE", 8)  # as deep as with many more documents
+    template = prose(78, 75)
+    texts = [f"{template} {prose(i + 5000, 25)}" for i in range(300)]
+    rows = [(i, text, "a") for i, text in enumerate(texts + [text[: text.rindex(" ", 0, -40)] + " zz" * 5 for text in texts])]
+    result = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table(spark, rows), width=4).collect()}
+    assert all(result[i] == i for i in range(300))
+    assert sum(result[300 + i] == i for i in range(300)) >= 0.98 * 300
