@@ -1,40 +1,68 @@
-"""Keep one line of each group of equal or similar lines in a corpus, with DataFrame functions only.
-
-Lines compare in lower case without outer white space. A line's set holds the
-characters from each word start to the third one of the next word; where a run
-of over 16 characters has no blank, also ten characters from places inside the runs. Distinct lines hash their sets and keep the five smallest
-hashes; each pair of these is a band. Two lines of similarity 0.8 share a band
-with a probability over 0.99. Candidates are confirmed on their full sets, and
-confirmed links are joined into components, of which the first line stays.
+"""Keep one line of each group of equal or similar lines in a corpus.
+
+Lines compare in lower case without outer white space, by the Jaccard index of
+their sets of five-character shingles, one from every character. Distinct lines
+are dealt down trees by their minwise shingles until all members of a node can be
+compared; those that look alike are confirmed on their full sets. Confirmed links
+are joined into components, of which the first line stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendspark.llm.near_dedup import TOKENS, links, look_alikes, small_nodes
+from lendspark.llm.shingles import mix
 from lendspark.llm.tables import connected_components, probably_in, written
 
-#: Places inside unbroken runs where a shingle begins too, and the characters that it takes.
-UNBROKEN = r"(?<=\S{4})(?=(\S{10}))"
-#: Smallest hashes kept of each line.
-SMALLEST = 5
+#: Characters of a shingle; a shorter line is one shingle.
+WIDTH = 5
+#: Trees, and the minwise shingles that their first branches take at once: single ones are common to very many lines.
+TREES, FIRST = 12, 4
+#: Characters whose minwise shingles are taken at a time.
+PIECE = 1 << 15
+
+_FACTORS = mix(np.arange(TOKENS, dtype=np.uint64), 17).astype(np.uint32) | np.uint32(1)
 
 
 def _plain(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(" \t\r\f\v")))
 
 
-def _shingles(plain: Column) -> Column:
-    """The distinct hashes of a line's shingles."""
-    words = F.split(plain, " ")
-    following = F.slice(words, F.lit(2), F.size(words))
-    own = F.zip_with(words, following, lambda word, after: F.hash(word, F.substring(after, 1, 3)))
-    inner = F.transform(F.regexp_extract_all(plain, F.lit(UNBROKEN), F.lit(1)), lambda piece: F.hash(piece))
-    unbroken = F.exists(words, lambda word: F.char_length(word) > 16)
-    return F.array_distinct(F.when(unbroken, F.concat(own, inner)).otherwise(own))
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles of all lines (none is empty), and each line's bounds among them."""
+    # Zeros after a line of fewer than five characters fill its only shingle.
+    padded = "".join(line if len(line) >= WIDTH else line.ljust(WIDTH, "\0") for line in lines)
+    letters = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    sizes = np.array([max(len(line), WIDTH) for line in lines], dtype=np.int64)
+    hashes = np.zeros(len(letters) - WIDTH + 1, dtype=np.uint32)
+    for k in range(WIDTH):
+        hashes += letters[k : k + len(hashes)]
+        hashes *= np.uint32(0x9E3779B1)
+        hashes ^= hashes >> np.uint32(15)
+    whole = np.ones(len(letters), dtype=bool)
+    ends = np.cumsum(sizes)
+    for k in range(1, WIDTH):
+        whole[ends - k] = False
+    return hashes[whole[: len(hashes)]], np.concatenate([[0], np.cumsum(sizes - WIDTH + 1)])
+
+
+def _minima(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The minwise shingles of each line, a row of ``TOKENS`` for each."""
+    least = np.empty((len(bounds) - 1, TOKENS), dtype=np.uint32)
+    at = 0
+    while at < len(least):
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE, side="right")) - 1)
+        piece, starts = hashes[bounds[at] : bounds[end]], bounds[at:end] - bounds[at]
+        for k, factor in enumerate(_FACTORS):
+            least[at:end, k] = np.minimum.reduceat(piece * factor, starts)
+        at = end
+    return least
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -44,48 +72,43 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """
     id_, text = F.col(id_column), F.col(text_column)
     return (docs.select(id_.alias("id"), F.xxhash64(id_, text).alias("row"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-            .withColumn("plain", _plain(F.col("line"))).where("plain <> ''").withColumn("line", F.xxhash64("plain")))
-
-
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct lines that share a band.
-
-    In each band every line is paired with the first one in an order of the
-    band's own. A band of two lines needs no join; a large one meets many first lines over its bands.
-    """
-    marks = [F.get("smallest", F.lit(i)) for i in range(SMALLEST)]
-    bands = F.array_compact(F.array(
-        F.when(marks[1].isNull(), F.xxhash64(marks[0])),
-        *[F.when(y.isNotNull(), F.xxhash64(x, y)) for x, y in combinations(marks, 2)]))
-    banded = lines.select("line", F.explode(bands).alias("band"))
-    mixed = F.col("line").bitwiseXOR(F.col("band"))
-    groups = written(banded.groupBy("band").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.count("*").alias("n"))
-                     .where("n > 1").select("band", "n", F.col("low").bitwiseXOR(F.col("band")).alias("a"),
-                                            F.col("high").bitwiseXOR(F.col("band")).alias("b")), "bands")
-    larger = groups.where("n > 2").select("band", "a")
-    more = probably_in(banded, ["band"], larger).join(larger, "band").select("a", F.col("line").alias("b"))
-    return groups.select("a", "b").union(more).where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            .withColumn("plain", _plain(F.col("line"))).where("plain <> ''")
+            .withColumn("line", F.unhex(F.lpad(F.hex(F.xxhash64("plain")), 16, "0"))))
 
 
 def _signed(lines: DataFrame) -> DataFrame:
-    """``lines`` by hash alone, with the smallest hashes of their sets."""
-    smallest = F.slice(F.sort_array(_shingles(F.col("plain"))), 1, SMALLEST)
-    return written(lines.select("id", "row", "place", "line", smallest.alias("smallest")), "lines")
+    """``lines`` by hash alone, with the low bytes of their minwise shingles: two to branch by, one to compare by."""
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                least = _minima(*_shingles(batch.column(4).to_pylist()))
+                ends = np.arange(0, least.size + 1, TOKENS, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:4], pa.ListArray.from_arrays(ends, least.astype(np.uint16).view(np.int16).ravel()),
+                     pa.array([row.tobytes() for row in least.astype(np.uint8)], pa.binary())],
+                    ["id", "row", "place", "line", "tokens", "sketch"])
+
+    rows = lines.select("id", "row", "place", "line", "plain")
+    kind = rows.schema["id"].dataType.simpleString()
+    return written(rows.mapInArrow(sign, f"id {kind}, row long, place int, line binary, tokens array<smallint>, sketch binary"), "lines")
 
 
 def _linked(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """``(line, component)`` for each distinct line, by hash, that is linked with another one."""
-    distinct = signed.select("line", "smallest").distinct()
-    pairs = written(_candidates(distinct), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = probably_in(lines.select("line", "plain"), ["line"], wanted).groupBy("line").agg(F.first("plain").alias("plain"))
-    sets = written(texts.join(wanted, "line", "left_semi").select("line", _shingles(F.col("plain")).alias("set")), "line-sets")
-    both = (pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("line").alias("b"), F.col("set").alias("set_b")), "b")
-            .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))))
-    links = both.where(F.col("common") >= similarity * (F.size("set_a") + F.size("set_b") - F.col("common")))
-    return connected_components(links.select("a", "b")).select(F.col("node").alias("line"), "component")
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                hashes, bounds = _shingles(batch.column(1).to_pylist())
+                every = [np.unique(hashes[a:b]).astype(np.uint64).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(every, pa.binary())], ["digest", "shingles"])
+
+    classes = written(signed.select(F.col("line").alias("digest"), "tokens", "sketch").dropDuplicates(["digest"]), "distinct-lines")
+    found = written(look_alikes(small_nodes(classes, TREES, FIRST), classes.select("digest", "sketch"), similarity), "alike-lines")
+    wanted = found.select(F.col("digest").alias("line")).distinct()
+    texts = (probably_in(lines.select("line", "plain"), ["line"], wanted).join(wanted, "line", "left_semi")
+             .dropDuplicates(["line"]))
+    full = texts.mapInArrow(sets, "digest binary, shingles binary")
+    return connected_components(links(found, full, similarity)).select(F.col("node").alias("line"), "component")
 
 
 def deduplicated(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -245,3 +245,27 @@ def test_near_duplicates_are_found_among_many_that_share_a_template(spark, monke
     result = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table(spark, rows), width=4).collect()}
     assert all(result[i] == i for i in range(300))
     assert sum(result[300 + i] == i for i in range(300)) >= 0.98 * 300
+
+
+def character_likeness(a, b):
+    a, b = ({x[i : i + 5] for i in range(len(x) - 4)} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_lines_with_one_wrong_letter_count_as_similar(spark):
+    lines = [prose(i + 40, 14) for i in range(40)]
+    wrong = [line[: len(line) // 2] + "z" + line[len(line) // 2 + 1 :] for line in lines]
+    pairs = [(a, b) for a, b in zip(lines, wrong) if character_likeness(a, b) >= 0.8]
+    rows = [(i, a, "a") for i, (a, _) in enumerate(pairs)] + [(100 + i, b, "a") for i, (_, b) in enumerate(pairs)]
+    result = {r.doc_id: r.removed_lines for r in line_dedup.deduplicated(table(spark, rows)).collect()}
+    assert len(pairs) > 20 and result == {i: int(i >= 100) for i, _, _ in rows}
+
+
+def test_similar_lines_are_found_among_many_that_share_a_template(spark):
+    template = prose(77, 16)
+    lines = [f"{template} {prose(i + 3000, 10)}" for i in range(1500)]
+    copies = [line[:-2] + "zz" for line in lines]
+    rows = [(i, line, "a") for i, line in enumerate(lines + copies)]
+    result = {r.doc_id: r.removed_lines for r in line_dedup.deduplicated(table(spark, rows)).collect()}
+    assert sum(result[i] for i in range(1500)) == 0
+    assert sum(result[i] for i in range(1500, 3000)) >= 0.99 * 1500
