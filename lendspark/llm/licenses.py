@@ -4,11 +4,13 @@ Paragraphs that speak of licenses are candidates. Each is compressed alone and
 with every template as a raw zstandard dictionary: the template that saves most
 bytes describes the paragraph best. The best few are confirmed by comparing the words: most words of
 the paragraph must follow the template's, and those that differ are returned.
+In any other paragraph, the stretches whose words follow a template are the notices.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
@@ -68,8 +70,10 @@ TEMPLATES = {
 CUE = r"(?i)licen[sc]|copyright|redistribut|permission is hereby|public domain|as is"
 #: Best templates whose words are compared, and the share of the words that must follow the template.
 RANKED, LEAST_COMMON = 3, 0.75
-#: Words compared at once; a longer paragraph is compared in parts of this size.
-PART = 600
+#: Words of a paragraph that may be one notice as a whole; in a longer one only stretches are looked for.
+WHOLE = 600
+#: Fewest words that a stretch has in common with its template, less what differs; and what a word of its own costs.
+LEAST_WORDS, OWN_WORD = 5, 3
 
 _CUE, _WORD = re.compile(CUE), re.compile(r"\w+(?:[.\-]\w+)*")
 
@@ -84,6 +88,55 @@ class Scanner:
         self.templates = [(name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
             for name, text in templates.items()]
+        self.triples = [set(zip(words, words[1:], words[2:])) for _, words, _ in self.templates]
+        self.firsts = [{triple[0] for triple in triples} for triples in self.triples]
+
+    def notices(self, line: str) -> list[tuple[int, int, str, float, float, list[str], list[str]]]:
+        """``(start, end, license, saving, common, added, missing)`` of each notice in a paragraph."""
+        spans = [word.span() for word in _WORD.finditer(line)]
+        whole = self.best(line) if len(spans) <= WHOLE else None
+        if whole:
+            return [(0, len(line), *whole)]
+        words = [line[a:b].lower() for a, b in spans]
+        cues = [bisect_left(spans, (cue.start() + 1,)) - 1 for cue in _CUE.finditer(line)]
+        found, open_ = [], [(0, len(words))]
+        while open_:
+            low, high = open_.pop()
+            stretch = max((s for i in range(len(self.templates)) for s in self._stretches(words, low, high, cues, i)), default=None)
+            if stretch:
+                _, _, first, last = stretch
+                start, end = spans[first][0], spans[last - 1][1]
+                named = self.best(line[start:end])
+                if named:
+                    found.append((start, end, *named))
+                open_ += [(low, first), (last, high)]
+        return sorted(found)
+
+    def _stretches(self, words: list[str], low: int, high: int, cues: list[int], i: int) -> Iterator[tuple[int, int, int, int]]:
+        """``(score, -missing, first, last)``: for each place where words follow a template, the stretch that does so best."""
+        wanted, triples = self.templates[i][1], self.triples[i]
+        shared = [k for k in range(low, high - 2) if words[k] in self.firsts[i] and tuple(words[k : k + 3]) in triples]
+        groups: list[list[int]] = []
+        for k in shared:
+            if groups and k - groups[-1][1] <= len(wanted):
+                groups[-1][1] = k
+            else:
+                groups.append([k, k])
+        for begin, end in groups:
+            begin, end = max(low, begin - 10), min(high, end + 13)
+            best, score, first, lost, before = None, 0, 0, 0, None
+            for m in SequenceMatcher(None, words[begin:end], wanted, autojunk=False).get_matching_blocks()[:-1]:
+                if before:
+                    own, missing = m.a - before.a - before.size, m.b - before.b - before.size
+                    score, lost = score - OWN_WORD * own - min(missing, OWN_WORD), lost + missing
+                if score <= 0:
+                    score, first, lost = 0, m.a, 0
+                score, before = score + m.size, m
+                a, b = begin + first, begin + m.a + m.size
+                if score >= LEAST_WORDS and bisect_left(cues, a) < bisect_left(cues, b):
+                    best = max(best or (0,), (score, -lost, a, b))
+            if best:
+                yield best
 
     def best(self, block: str) -> tuple[str, float, float, list[str], list[str]] | None:
         """``(license, saving, common, added, missing)`` of the template that a paragraph follows, or None."""
@@ -111,23 +164,11 @@ class Scanner:
         return name, saving, common, added, missing
 
 
-def _parts(line: str) -> Iterator[tuple[int, str]]:
-    """A line, or a very long one in runs of words, with the place where each begins."""
-    start, n = 0, 0
-    for word in re.finditer(r"\S+\s*", line):
-        n += 1
-        if n == PART:
-            yield start, line[start : word.end()]
-            start, n = word.end(), 0
-    if start < len(line):
-        yield start, line[start:]
-
-
 def license_notices(docs: DataFrame, templates: dict[str, str] | None = None,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, start, end, license, saving, common, added_words, missing_words)`` of each notice.
 
-    A notice is a paragraph (a line); places are in characters. Texts without one, NULL
+    A notice is a paragraph (a line) or a stretch of one; places are in characters. Texts without one, NULL
     and empty ones have no row.
     """
     templates = TEMPLATES if templates is None else templates
@@ -139,15 +180,12 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None,
             for at in range(batch.num_rows):
                 start = 0
                 for line in batch.column(1)[at].as_py().split("\n"):
-                    for offset, part in _parts(line) if _CUE.search(line) else ():
-                        if not _CUE.search(part):
-                            continue
-                        if part not in known:
+                    if _CUE.search(line):
+                        if line not in known:
                             if len(known) >= 10_000:
                                 known.clear()
-                            known[part] = scanner.best(part)
-                        if known[part]:
-                            rows.append((at, start + offset, start + offset + len(part), *known[part]))
+                            known[line] = scanner.notices(line)
+                        rows += [(at, start + first, start + last, *notice) for first, last, *notice in known[line]]
                     start += len(line) + 1
             if rows:
                 holders, *columns = zip(*rows)

@@ -269,3 +269,14 @@ def test_similar_lines_are_found_among_many_that_share_a_template(spark):
     result = {r.doc_id: r.removed_lines for r in line_dedup.deduplicated(table(spark, rows)).collect()}
     assert sum(result[i] for i in range(1500)) == 0
     assert sum(result[i] for i in range(1500, 3000)) >= 0.99 * 1500
+
+
+def test_license_notices_inside_longer_lines(spark):
+    short, apache = "Licensed under the Apache License, Version 2.0", licenses.TEMPLATES["Apache-2.0"]
+    rows = [(1, f"Copyright 2020 The Android Authors. {short}.", "a"), (2, f"{prose(1, 90)}. {short}. {prose(2, 90)}", "a"),
+            (3, f"{prose(3, 560)} {apache} {prose(4, 700)} Released under the MIT License. {prose(5, 9)}", "a"),
+            (4, f"{prose(6, 30)} under the terms of the license {prose(7, 30)}", "a")]
+    found = [(r.doc_id, r.license, rows[r.doc_id - 1][1][r.start : r.end])
+             for r in licenses.license_notices(table(spark, rows)).orderBy("doc_id", "start").collect()]
+    assert found == [(1, "Apache-2.0", short), (2, "Apache-2.0", short), (3, "Apache-2.0", apache[:-1]),
+                     (3, "MIT", "Released under the MIT License")]
