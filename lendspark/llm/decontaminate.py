@@ -104,13 +104,17 @@ class Passages:
     def _dense(self, hit: np.ndarray) -> np.ndarray:
         """Places of hits with enough others around them.
 
-        Of the stretches as long as the shortest item in a passage, one has no more
-        than its share of the edits.
+        A passage of any item, at its full edit budget, has a stretch as long as the
+        shortest item with ``least`` hits: an edit spoils ``Q`` places at most, and of the
+        stretches that cover the passage one has no less than its share of the hits.
         """
         short = int(self.lengths.min())
-        least = short - Q + 1 - Q * edit_budget(short)
+        covering = -(-(self.lengths + self.budgets - Q + 1) // short)
+        shares = np.maximum(-(-self.bounds // covering), np.minimum(self.bounds, short - Q * self.budgets))
+        least = max(1, int(shares.min()))
+        hit = np.pad(hit, (0, max(0, short - len(hit))))
         sums = np.concatenate([[0], np.cumsum(hit, dtype=np.int32)])
-        full = np.flatnonzero(sums[short:] - sums[:-short] >= least) if len(sums) > short else np.zeros(0, np.int64)
+        full = np.flatnonzero(sums[short:] - sums[:-short] >= least)
         if not len(full):
             return full
         reach = int(self.lengths.max() + self.budgets.max())

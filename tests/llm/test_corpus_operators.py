@@ -280,3 +280,14 @@ def test_license_notices_inside_longer_lines(spark):
              for r in licenses.license_notices(table(spark, rows)).orderBy("doc_id", "start").collect()]
     assert found == [(1, "Apache-2.0", short), (2, "Apache-2.0", short), (3, "Apache-2.0", apache[:-1]),
                      (3, "MIT", "Released under the MIT License")]
+
+
+def test_a_passage_is_found_whatever_else_is_searched_for():
+    short, item = (prose(i, 60).replace(" ", "")[:n] for i, n in ((1, 87), (2, 100)))
+    passage = list(item)
+    for at in range(9, 80, 10):  # eight edits, far enough apart to spoil most
+        passage[at] = "#"
+    texts = pa.array([f"{'. ' * 80}{''.join(passage)}{' .' * 80}"])
+    alone, both = (decontaminate.Passages(items) for items in ([(1, item)], [(0, short), (1, item)]))
+    assert [f[1] for f in alone.find(texts)] == [0] and [f[1] for f in both.find(texts)] == [1]
+    assert [f[:2] for f in both.find(pa.array([short]))] == [(0, 0)]
