@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm import licenses
+from lendspark.llm.byte_bpe import decoded, encoded
 from lendspark.llm.decontaminate import find_passages
+from lendspark.llm.fill_in_middle import fill_in_middle, restored
 from lendspark.llm.fingerprints import fingerprints
 from lendspark.llm.language import fit_language, with_language
 from lendspark.llm.line_dedup import deduplicated
@@ -101,3 +103,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = fit_toxicity(training_sample(docs, read(spark, folder, "labels"), "toxic"))
     return _marked(with_toxicity(docs, model), "score", "predicted")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the token ids of each document and of the bytes that they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = encoded(read(spark, folder, "documents"), ranks).select(
+        F.struct("doc_id", "n_tokens", "inner_starts", F.sha2("tokens", 256).alias("ids_sha256")).alias("row"), "tokens")
+    return decoded(tokens, ranks, id_column="row").select(
+        "row.doc_id", "row.n_tokens", "row.ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"), "row.inner_starts")
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of the result and of the text rebuilt from it."""
+    return fill_in_middle(read(spark, folder, "documents")).select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

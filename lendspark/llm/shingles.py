@@ -58,6 +58,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_pieces(batch: pa.RecordBatch, size: int = 2 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose ``text`` has at most ``size`` bytes, or one row."""
+    ends = text_bytes(batch.column("text"))[1]
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the bytes into pieces that end with a row or a separator."""
     start = 0
