@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendspark.llm import licenses
 from lendspark.llm.byte_bpe import decoded, encoded
 from lendspark.llm.decontaminate import find_passages
+from lendspark.llm.divergence import source_divergence
 from lendspark.llm.fill_in_middle import fill_in_middle, restored
 from lendspark.llm.fingerprints import fingerprints
 from lendspark.llm.language import fit_language, with_language
@@ -120,3 +121,8 @@ def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that set each one apart."""
+    return source_divergence(read(spark, folder, "documents"))
