@@ -25,9 +25,9 @@ from lendspark.llm.shingles import text_pieces
 from lendspark.llm.token_lengths import SPLIT
 
 #: Characters encoded at a time; a longer text is cut where tokens never join.
-PIECE = 1 << 22
+PIECE = 1 << 20
 #: Distinct runs that a worker remembers, before it begins anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 # Characters with the property White_Space, as the split pattern's \s takes them.
 _BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
