@@ -8,9 +8,10 @@ are then compared on their full sets, and links of at least the asked
 similarity are joined into components.
 
 Two sets of similarity ``s`` share a branch with probability ``s``, so in a deep
-tree most similar pairs would part. From the third level on, half of the nodes
-therefore branch twice, by two tokens: at 0.8 a pair then shares 1.2 branches for
-each one before, and its chance to meet no longer falls to zero with the depth.
+tree most similar pairs would part. From the third level on, a quarter of the nodes
+therefore branch twice, by two tokens: at 0.8 a pair then shares as many branches
+at each level as at the one before, and so do the rows. A node that keeps nearly all
+its members holds near copies, which stay together anyway: it branches once, by several tokens.
 """
 
 from __future__ import annotations
@@ -30,9 +31,13 @@ TREES = 10
 #: Minwise tokens for the paths, and low bytes of further ones to compare by.
 TOKENS, SKETCH = 40, 96
 #: Largest node whose members are all compared, and the levels between two looks at whether branching still parts them.
-NODE_SIZE, LEVELS = 512, 8
-#: A node that keeps this share of its members over so many levels holds sets that are nearly all similar to each other.
-SETTLED = 0.4
+NODE_SIZE, LEVELS = 1024, 8
+#: A node that keeps this share of its members over so many levels, or over one, holds sets that are nearly all near copies.
+SETTLED, KEPT = 0.4, 0.9
+#: Tokens by which such a node branches at once after one level.
+STEPS = 6
+#: Sets that share so many of their tokens are certainly similar enough to be linked.
+SURE = 0.95
 #: Sketches must agree so much less than the asked similarity (over five standard deviations).
 SLACK = 0.2
 
@@ -81,7 +86,8 @@ def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1) -> DataF
 
     roots = F.array(*[F.xxhash64(F.lit(t), *[F.col("tokens")[(t * first + i) % TOKENS] for i in range(first)])
                       for t in range(trees)])
-    front = classes.select("digest", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("before"))
+    none = F.lit(None).cast("long")
+    front = classes.select("digest", F.explode(roots).alias("node"), none.alias("before"), none.alias("parent"))
     found, level = None, first
     while True:
         sizes = front.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
@@ -93,25 +99,36 @@ def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1) -> DataF
             return found
         look = level > first and (level - first) % LEVELS == 0
         if look:
-            settled = F.col("size") > SETTLED * F.col("before")
-            found = found.union(_blocks(large.where(settled)))
-            large = large.where(~settled)
+            blocks = written(_blocks(large.where(F.col("size") > SETTLED * F.col("before")), classes), "blocks")
+            found = found.union(blocks.select("node", "digest"))
+            large = large.join(blocks.select(F.col("whole").alias("node")).distinct(), "node", "left_anti")
         before = F.col("size") if look or level == first else F.col("before")
-        second = F.when(F.pmod(F.xxhash64("node", F.lit("second")), F.lit(2)) == 0, F.xxhash64("node", F.lit(1), token(1)))
-        branches = F.array(F.xxhash64("node", F.lit(0), token(0)), *[second] * (level > 1))
+        kept = F.coalesce(F.col("size") > KEPT * F.col("parent"), F.lit(False))
+        once = F.when(kept, F.xxhash64("node", *[token(k) for k in range(STEPS)])).otherwise(F.xxhash64("node", token(0)))
+        twice = ~kept & (F.pmod(F.xxhash64("node", F.lit("second")), F.lit(4)) == 0)
+        branches = F.array(once, *[F.when(twice, F.xxhash64("node", F.lit(1), token(1)))] * (level > 1))
         front = (large.join(classes.select("digest", "tokens"), "digest")
-                 .select("digest", F.explode(F.array_compact(branches)).alias("node"), before.alias("before")))
+                 .select("digest", F.explode(F.array_compact(branches)).alias("node"), before.alias("before"), F.col("size").alias("parent")))
         level += 1
 
 
-def _blocks(large: DataFrame) -> DataFrame:
-    """Nodes of similar members in blocks, each with the node's first member; every node is cut in its own way."""
-    blocks = F.ceil(F.col("size") / (NODE_SIZE - 1))
-    block = F.xxhash64("node", F.pmod(F.xxhash64("node", "digest"), blocks)).alias("node")
-    firsts = (large.groupBy("node", "size").agg(F.min("digest").alias("first"))
-              .select("node", "first", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("b"))
-              .select(F.xxhash64("node", "b").alias("node"), F.col("first").alias("digest")))
-    return large.select(block, "digest").union(firsts).distinct()
+def _blocks(large: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(whole, node, digest)``: nodes of near copies, dealt into blocks that lose no link; other nodes are left out.
+
+    The members that a node's first one is surely similar to are all linked through
+    it, so they may be dealt out, each block with that first member. The others must
+    meet everyone and stand in every block; a node with many of them isn't cut yet.
+    """
+    tokens = large.join(classes.select("digest", "tokens"), "digest")
+    first = tokens.groupBy("node").agg(F.min_by("tokens", "digest").alias("first"), F.min("digest").alias("least"))
+    alike = F.aggregate(F.zip_with("tokens", "first", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
+    told = (tokens.join(first, "node").select("node", "digest", "size", (alike >= SURE * TOKENS).alias("sure"), (F.col("digest") == F.col("least")).alias("is_first")))
+    odd = told.groupBy("node").agg(F.count_if(~F.col("sure")).alias("odd")).where(F.col("odd") <= NODE_SIZE // 2)
+    blocks = F.ceil(F.col("size") / (NODE_SIZE // 2))
+    everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    own = F.array(F.pmod(F.xxhash64("node", "digest"), blocks))
+    return (told.join(odd, "node").withColumn("block", F.explode(F.when(F.col("sure") & ~F.col("is_first"), own).otherwise(everywhere)))
+            .select(F.col("node").alias("whole"), F.xxhash64("node", "block").alias("node"), "digest"))
 
 
 def _groups(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
