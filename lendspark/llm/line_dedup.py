@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.llm.near_dedup import TOKENS, links, look_alikes, small_nodes
+from lendspark.llm.near_dedup import links, look_alikes, small_nodes
 from lendspark.llm.shingles import mix
 from lendspark.llm.tables import connected_components, probably_in, written
 
 #: Characters of a shingle; a shorter line is one shingle.
 WIDTH = 5
+#: Minwise shingles of a line.
+TOKENS = 40
 #: Trees, and the minwise shingles that their first branches take at once: single ones are common to very many lines.
-TREES, FIRST = 12, 4
+TREES, FIRST = 8, 3
 #: Characters whose minwise shingles are taken at a time.
 PIECE = 1 << 15
 
@@ -77,20 +79,19 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _signed(lines: DataFrame) -> DataFrame:
-    """``lines`` by hash alone, with the low bytes of their minwise shingles: two to branch by, one to compare by."""
+    """``lines`` by hash alone, with the two low bytes of their minwise shingles, to branch and to compare by."""
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 least = _minima(*_shingles(batch.column(4).to_pylist()))
                 ends = np.arange(0, least.size + 1, TOKENS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:4], pa.ListArray.from_arrays(ends, least.astype(np.uint16).view(np.int16).ravel()),
-                     pa.array([row.tobytes() for row in least.astype(np.uint8)], pa.binary())],
-                    ["id", "row", "place", "line", "tokens", "sketch"])
+                    [*batch.columns[:4], pa.ListArray.from_arrays(ends, least.astype(np.uint16).view(np.int16).ravel())],
+                    ["id", "row", "place", "line", "tokens"])
 
     rows = lines.select("id", "row", "place", "line", "plain")
     kind = rows.schema["id"].dataType.simpleString()
-    return written(rows.mapInArrow(sign, f"id {kind}, row long, place int, line binary, tokens array<smallint>, sketch binary"), "lines")
+    return written(rows.mapInArrow(sign, f"id {kind}, row long, place int, line binary, tokens array<smallint>"), "lines")
 
 
 def _linked(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
@@ -102,11 +103,11 @@ def _linked(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame
                 every = [np.unique(hashes[a:b]).astype(np.uint64).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(every, pa.binary())], ["digest", "shingles"])
 
-    classes = written(signed.select(F.col("line").alias("digest"), "tokens", "sketch").dropDuplicates(["digest"]), "distinct-lines")
-    found = written(look_alikes(small_nodes(classes, TREES, FIRST), classes.select("digest", "sketch"), similarity), "alike-lines")
+    classes = written(signed.select(F.col("line").alias("digest"), "tokens").dropDuplicates(["digest"]), "distinct-lines")
+    found = written(look_alikes(small_nodes(classes, TREES, FIRST), classes.select("digest", F.col("tokens").alias("sketch")), similarity), "alike-lines")
     wanted = found.select(F.col("digest").alias("line")).distinct()
-    texts = (probably_in(lines.select("line", "plain"), ["line"], wanted).join(wanted, "line", "left_semi")
-             .dropDuplicates(["line"]))
+    # An inner join, as Spark would move a semi join before the filter.
+    texts = probably_in(lines.select("line", "plain"), ["line"], wanted).join(wanted, "line").dropDuplicates(["line"])
     full = texts.mapInArrow(sets, "digest binary, shingles binary")
     return connected_components(links(found, full, similarity)).select(F.col("node").alias("line"), "component")
 
@@ -130,9 +131,10 @@ def deduplicated(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc
     gone = written(members.select("row", "place").distinct().join(first, ["row", "place"], "left_anti")
                    .groupBy("row").agg(F.collect_set("place").alias("gone")), "lines-gone")  # of one document
 
-    gone = gone.select(F.col("row").alias("_row"), F.col("gone").alias("_gone"))
-    joined = docs.withColumn("_row", F.xxhash64(id_column, text_column)).join(gone, "_row", "left")
-    left = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    kept = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n")).alias(text_column)
-    return joined.select(*[kept if c == text_column else F.col(c) for c in docs.columns if c != "removed_lines"],
-                         F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_column, text_column).alias("row")).join(gone, "row", "left")
+    rows = rows.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split(f"doc.{text_column}", "\n")))
+    rows = rows.withColumn("left", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone")))
+    left = F.array_join(F.transform("left", lambda place: F.get("lines", place)), "\n")
+    kept = F.when(F.col("gone").isNull(), F.col(f"doc.{text_column}")).otherwise(left).alias(text_column)
+    return rows.select(*[kept if c == text_column else F.col(f"doc.{c}") for c in docs.columns if c != "removed_lines"],
+                       F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))

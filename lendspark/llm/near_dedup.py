@@ -28,20 +28,18 @@ from lendspark.llm.shingles import mix, shingle_sets
 from lendspark.llm.tables import connected_components, probably_in, whole_runs, written
 
 TREES = 10
-#: Minwise tokens for the paths, and low bytes of further ones to compare by.
-TOKENS, SKETCH = 40, 96
-#: Largest node whose members are all compared, and the levels between two looks at whether branching still parts them.
-NODE_SIZE, LEVELS = 1024, 8
-#: A node that keeps this share of its members over so many levels, or over one, holds sets that are nearly all near copies.
-SETTLED, KEPT = 0.4, 0.9
-#: Tokens by which such a node branches at once after one level.
-STEPS = 6
-#: Sets that share so many of their tokens are certainly similar enough to be linked.
-SURE = 0.95
+#: Minwise tokens of a set: paths follow them, and sketches compare their low bytes.
+TOKENS = 96
+#: Largest node whose members are all compared.
+NODE_SIZE = 1024
+#: A node that keeps this share of its members over one level holds near copies; if it can't be cut, it branches by so many tokens at once.
+KEPT, STEPS = 0.9, 6
+#: Sets whose minwise tokens agree so much are almost certainly linked at 0.8 (two standard deviations).
+SURE = 0.87
 #: Sketches must agree so much less than the asked similarity (over five standard deviations).
 SLACK = 0.2
 
-_FACTORS = mix(np.arange(TOKENS + SKETCH, dtype=np.uint64), 11) | np.uint64(1)
+_FACTORS = mix(np.arange(TOKENS, dtype=np.uint64), 11) | np.uint64(1)
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -64,8 +62,8 @@ def shingle_signatures(docs: DataFrame, width: int, id_column: str = "doc_id", t
                 least = _minima(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
                 digests.append(None if least is None else _digest(shingles))
-                tokens.append(None if least is None else least[:TOKENS].astype(np.uint32).view(np.int32))
-                sketches.append(None if least is None else least[TOKENS:].astype(np.uint8).tobytes())
+                tokens.append(None if least is None else least.astype(np.uint32).view(np.int32))
+                sketches.append(None if least is None else least.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(tokens, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
@@ -79,62 +77,64 @@ def shingle_signatures(docs: DataFrame, width: int, id_column: str = "doc_id", t
 def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1) -> DataFrame:
     """``(node, digest)`` after branching: nodes of 2 to ``NODE_SIZE`` members in every tree.
 
-    The root of each tree branches by ``first`` tokens at once.
+    The root of each tree branches by ``first`` tokens at once; a class needs ``trees * first`` tokens at least.
     """
     def token(branch: int):
-        return F.get("tokens", F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(TOKENS)).cast("int"))
+        return F.get("tokens", F.pmod(F.xxhash64("node", F.lit(branch)), F.size("tokens")).cast("int"))
 
-    roots = F.array(*[F.xxhash64(F.lit(t), *[F.col("tokens")[(t * first + i) % TOKENS] for i in range(first)])
+    roots = F.array(*[F.xxhash64(F.lit(t), *[F.col("tokens")[t * first + i] for i in range(first)])
                       for t in range(trees)])
-    none = F.lit(None).cast("long")
-    front = classes.select("digest", F.explode(roots).alias("node"), none.alias("before"), none.alias("parent"))
+    front = classes.select("digest", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("parent"))
     found, level = None, first
     while True:
         sizes = front.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         sized = written(probably_in(front, ["node"], sizes).join(sizes, "node"), "nodes")
         small = sized.where(F.col("size") <= NODE_SIZE).select("node", "digest")
         found = small if found is None else found.union(small)
-        large = sized.where(F.col("size") > NODE_SIZE)
+        kept = F.coalesce(F.col("size") > KEPT * F.col("parent"), F.lit(False))
+        large = sized.where(F.col("size") > NODE_SIZE).withColumn("kept", kept)
         if large.isEmpty():
             return found
-        look = level > first and (level - first) % LEVELS == 0
-        if look:
-            blocks = written(_blocks(large.where(F.col("size") > SETTLED * F.col("before")), classes), "blocks")
+        if level > first:
+            blocks = written(_blocks(large.where("kept"), classes), "blocks")
             found = found.union(blocks.select("node", "digest"))
             large = large.join(blocks.select(F.col("whole").alias("node")).distinct(), "node", "left_anti")
-        before = F.col("size") if look or level == first else F.col("before")
-        kept = F.coalesce(F.col("size") > KEPT * F.col("parent"), F.lit(False))
-        once = F.when(kept, F.xxhash64("node", *[token(k) for k in range(STEPS)])).otherwise(F.xxhash64("node", token(0)))
-        twice = ~kept & (F.pmod(F.xxhash64("node", F.lit("second")), F.lit(4)) == 0)
+        once = F.when(F.col("kept"), F.xxhash64("node", *[token(k) for k in range(STEPS)])).otherwise(F.xxhash64("node", token(0)))
+        twice = ~F.col("kept") & (F.pmod(F.xxhash64("node", F.lit("second")), F.lit(4)) == 0)
         branches = F.array(once, *[F.when(twice, F.xxhash64("node", F.lit(1), token(1)))] * (level > 1))
         front = (large.join(classes.select("digest", "tokens"), "digest")
-                 .select("digest", F.explode(F.array_compact(branches)).alias("node"), before.alias("before"), F.col("size").alias("parent")))
+                 .select("digest", F.explode(F.array_compact(branches)).alias("node"), F.col("size").alias("parent")))
         level += 1
 
 
 def _blocks(large: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(whole, node, digest)``: nodes of near copies, dealt into blocks that lose no link; other nodes are left out.
+    """``(whole, node, digest)``: nodes of near copies dealt into small blocks; nodes that can't be are left out.
 
-    The members that a node's first one is surely similar to are all linked through
-    it, so they may be dealt out, each block with that first member. The others must
-    meet everyone and stand in every block; a node with many of them isn't cut yet.
+    The members that are surely linked with a node's first one are in one component
+    with it, so they may be dealt out, each block with that first member. The others
+    must meet everyone and stand in every block; a node with many of them isn't cut.
     """
     tokens = large.join(classes.select("digest", "tokens"), "digest")
     first = tokens.groupBy("node").agg(F.min_by("tokens", "digest").alias("first"), F.min("digest").alias("least"))
     alike = F.aggregate(F.zip_with("tokens", "first", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
-    told = (tokens.join(first, "node").select("node", "digest", "size", (alike >= SURE * TOKENS).alias("sure"), (F.col("digest") == F.col("least")).alias("is_first")))
-    odd = told.groupBy("node").agg(F.count_if(~F.col("sure")).alias("odd")).where(F.col("odd") <= NODE_SIZE // 2)
+    told = tokens.join(first, "node").select("node", "digest", "size", (alike >= SURE * F.size("tokens")).alias("sure"),
+                                             (F.col("digest") == F.col("least")).alias("is_first"))
+    cut = told.groupBy("node").agg(F.count_if(~F.col("sure")).alias("others")).where(F.col("others") < NODE_SIZE // 2)
     blocks = F.ceil(F.col("size") / (NODE_SIZE // 2))
     everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
     own = F.array(F.pmod(F.xxhash64("node", "digest"), blocks))
-    return (told.join(odd, "node").withColumn("block", F.explode(F.when(F.col("sure") & ~F.col("is_first"), own).otherwise(everywhere)))
+    return (told.join(cut, "node").withColumn("block", F.explode(F.when(F.col("sure") & ~F.col("is_first"), own).otherwise(everywhere)))
             .select(F.col("node").alias("whole"), F.xxhash64("node", "block").alias("node"), "digest"))
 
 
 def _groups(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Group number of each row whose sketch is like that of another one in its node, and the rows."""
     nodes = table.column("node").to_numpy()
-    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
+    sketch = table.column("sketch").combine_chunks()
+    if pa.types.is_list(sketch.type):
+        sketch = sketch.flatten().to_numpy().reshape(len(nodes), -1)
+    else:
+        sketch = np.frombuffer(b"".join(sketch.to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
     lefts, rights, at, step = [], [], np.arange(len(nodes)), 1
     while True:
         at = at[at + step < len(nodes)]
@@ -156,7 +156,10 @@ def _groups(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 def look_alikes(nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """``(members, digest)``: groups of classes that may be linked; a group met in many trees appears once."""
+    """``(members, digest)``: groups of classes that may be linked; a group met in many trees appears once.
+
+    ``sketches`` has ``(digest, sketch)``: minwise values as bytes or as an array of numbers.
+    """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "node"):
             group, rows = _groups(table, similarity - SLACK)
