@@ -19,33 +19,60 @@ from lendspark.llm.toxicity import fit_toxicity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that score as toxic."""
+    """Drop documents that score as toxic.
+
+    Rows are judged by their text alone: repeated rows fare alike, and NULL and empty texts stay.
+    """
     return without_toxic(docs, fit_toxicity(training_sample(docs, read(spark, folder, "labels"), "toxic")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of all equal or similar lines; documents of which nothing is left go."""
-    kept = deduplicated(docs).where("removed_lines = 0 or btrim(text, ' \n\t\r') <> ''").drop("removed_lines")
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Keep one of all equal or similar lines; documents of which nothing is left go.
+
+    The line with the smallest ``doc_id`` (NULL first) and place stays. Documents
+    without any lines, NULL texts included, stay. Rows that repeat both id and text count as one and stay together.
+    """
+    named = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "doc_id", "text")
+    kept = deduplicated(named).where("removed_lines = 0 or btrim(text, ' \n\t\r') <> ''")
+    n_chars = F.coalesce(F.char_length("text"), F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType)
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return kept.select(*[(changed[c] if c in changed else F.col(f"doc.{c}")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    The row with the smallest ``doc_id`` (NULL first) stays, of equal ids the one with
+    the smaller text hash. Of rows that repeat both id and text one stays. Texts without words have no duplicates.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"), "text")
+    found = written(near_duplicates(keyed, id_column="key"), "near-duplicates")
+    gone = found.where("not kept").select("key").distinct()
+    repeated = found.where("kept and n_shingles > 0").groupBy("key").count().where("count > 1").select("key")
+    single = keyed.join(gone.union(repeated), "key", "left_anti").select("doc.*")
+    return single.union(keyed.join(repeated, "key").groupBy("key").agg(F.min("doc").alias("doc")).select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
+    """Drop documents that contain a benchmark passage.
+
+    Rows are judged by their text alone: repeated rows fare alike, and NULL and empty texts stay.
+    """
     return without_passages(docs, read(spark, folder, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that sources meet their targets; ``copy`` counts the repeats."""
+    """Repeat or drop documents so that sources meet their targets; ``copy`` counts the repeats.
+
+    A NULL source is a source of its own. Texts without words take no room in the
+    mix; they stay once for each copy drawn. Repeated rows are drawn one by one. A column ``copy`` is replaced.
+    """
     size = word_count(F.col("text"))
-    mixed = with_copies(docs, source_targets(docs.select("source", size.alias("size"))), size)
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("doc"))
+    mixed = with_copies(rows, source_targets(docs.select("source", size.alias("size"))), word_count(F.col("doc.text")))
     return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
-        *docs.columns, "copy")
+        *[f"doc.{c}" for c in docs.columns if c != "copy"], "copy")
 
 
 STAGES = [
