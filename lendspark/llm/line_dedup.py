@@ -25,7 +25,7 @@ WIDTH = 5
 #: Minwise shingles of a line.
 TOKENS = 40
 #: Trees, and the minwise shingles that their first branches take at once: single ones are common to very many lines.
-TREES, FIRST = 8, 3
+TREES, FIRST = 10, 4
 #: Characters whose minwise shingles are taken at a time.
 PIECE = 1 << 15
 

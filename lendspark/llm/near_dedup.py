@@ -31,7 +31,7 @@ TREES = 10
 #: Minwise tokens of a set: paths follow them, and sketches compare their low bytes.
 TOKENS = 96
 #: Largest node whose members are all compared.
-NODE_SIZE = 1024
+NODE_SIZE = 4096
 #: A node that keeps this share of its members over one level holds near copies; if it can't be cut, it branches by so many tokens at once.
 KEPT, STEPS = 0.9, 6
 #: Sets whose minwise tokens agree so much are almost certainly linked at 0.8 (two standard deviations).
@@ -135,24 +135,22 @@ def _groups(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
         sketch = sketch.flatten().to_numpy().reshape(len(nodes), -1)
     else:
         sketch = np.frombuffer(b"".join(sketch.to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
-    lefts, rights, at, step = [], [], np.arange(len(nodes)), 1
+    group, at, step = np.arange(len(nodes)), np.arange(len(nodes)), 1
     while True:
         at = at[at + step < len(nodes)]
         at = at[nodes[at] == nodes[at + step]]
         if not len(at):
             break
-        alike = at[(sketch[at] == sketch[at + step]).sum(axis=1) >= least * sketch.shape[1]]
-        lefts.append(alike)
-        rights.append(alike + step)
+        left = at[group[at] != group[at + step]]  # of one group already, if equal
+        left = left[(sketch[left] == sketch[left + step]).sum(axis=1) >= least * sketch.shape[1]]
+        while len(left):
+            a, b = group[left], group[left + step]
+            np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+            while (group[group] != group).any():
+                group = group[group]
+            left = left[group[left] != group[left + step]]
         step += 1
-    left, right = (np.concatenate(x) if x else at for x in (lefts, rights))
-    group = np.arange(len(nodes))
-    while (group[left] != group[right]).any():
-        least_of = np.minimum(group[left], group[right])
-        np.minimum.at(group, left, least_of)
-        np.minimum.at(group, right, least_of)
-        group = group[group]
-    return group, np.unique(np.concatenate([left, right]))
+    return group, np.flatnonzero(np.bincount(group)[group] > 1)
 
 
 def look_alikes(nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -183,17 +181,25 @@ def _links(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.
         bounds = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
         a, b = [], []
         for start, end in zip(bounds[:-1], bounds[1:]):
-            label = np.arange(end - start)
-            for i in range(start + 1, end):
-                for j in range(i - 1, start - 1, -1):
-                    small, large = sorted((len(sets[i]), len(sets[j])))
-                    if label[i - start] == label[j - start] or small < similarity * large:
-                        continue
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= round(100 * similarity) * (small + large - both):
-                        label[label == label[i - start]] = label[j - start]
-                        a.append(digests[i])
-                        b.append(digests[j])
+            label, sizes = np.arange(end - start), np.array([len(x) for x in sets[start:end]])
+            starts = np.cumsum(sizes) - sizes
+            shingles, codes = np.unique(np.concatenate(sets[start:end]), return_inverse=True)
+            codes, own = codes.astype(np.int32), np.zeros(len(shingles), dtype=bool)
+            for i in range(1, end - start):
+                open_ = np.minimum(sizes[:i], sizes[i]) >= similarity * np.maximum(sizes[:i], sizes[i])
+                open_ &= label[:i] != label[i]
+                if not open_.any():
+                    continue
+                mine = codes[starts[i] : starts[i] + sizes[i]]
+                own[mine] = True
+                both = np.add.reduceat(own[codes[: starts[i]]], starts[:i], dtype=np.int64)
+                own[mine] = False
+                open_ &= 100 * both >= round(100 * similarity) * (sizes[:i] + sizes[i] - both)
+                for j in np.flatnonzero(open_).tolist():
+                    if label[i] != label[j]:
+                        label[label == label[i]] = label[j]
+                        a.append(digests[start + i])
+                        b.append(digests[start + j])
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
 
