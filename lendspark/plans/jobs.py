@@ -25,7 +25,7 @@ from lendspark.operators.calendar import extend_calendar
 from lendspark.plans import dedup, loads, loans, staging
 from lendspark.plans.quality import (check_foreign_keys, check_unique_keys, check_warehouse_columns,
                                      warehouse_relationships)
-from lendspark.plans.runs import RunLog, one_row, run_history, run_step
+from lendspark.plans.runs import RunLog, one_row, run_step
 from lendspark.plans.status import refresh_loan_status
 
 MASTER, INGEST, TRANSFORM = "daily_master", "ingest_staging", "transform_warehouse"
@@ -265,48 +265,64 @@ def publish_next(spark: SparkSession, warehouse_root: str, initial: Mapping[str,
 
 
 # --------------------------------------------------------------------- daily
+LANDINGS = S.struct(("feeds", S.StringType()), ("path", S.StringType()), ("completed_at", S.TimestampNTZType()))
+
+
+def completed_staging(spark: SparkSession, staging_root: str, feeds: str) -> str | None:
+    """Folder of the latest complete staging landed from these feeds, or None."""
+    try:
+        row = (_read(spark, f"{staging_root}/completed", LANDINGS).where(F.col("feeds") == feeds)
+               .orderBy(F.col("completed_at").desc(), "path").select("path").first())
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return row["path"] if row and staging_complete(spark, row["path"]) else None
+
+
+def land_daily(spark: SparkSession, sources: Mapping[str, DataFrame], staging_root: str, feeds: str,
+               run_log: RunLog | None = None, load_ts: dt.datetime | None = None) -> str:
+    """Ingest into a new folder below ``staging_root`` and record it as complete; returns the folder.
+
+    ``feeds`` identifies the files that the sources come from, see ``sources.files_identity``.
+    """
+    path = f"{staging_root}/{uuid.uuid4().hex}"
+    ingest(spark, sources, path, run_log, load_ts)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    one_row(spark, LANDINGS, feeds, path, now).write.mode("append").parquet(f"{staging_root}/completed")
+    return path
+
+
 def run_daily_etl(spark: SparkSession, sources: Mapping[str, DataFrame], staging_root: str,
                   warehouse_root: str, initial: Mapping[str, DataFrame] | None = None,
-                  run_log: RunLog | None = None, load_ts: dt.datetime | None = None) -> str:
+                  run_log: RunLog | None = None, load_ts: dt.datetime | None = None, feeds: str = "") -> str:
     """Ingest, then transform only if ingestion succeeded; returns the published folder."""
     def work():
-        ingest(spark, sources, staging_root, run_log, load_ts)
-        return transform(spark, staged_tables(spark, staging_root), warehouse_root, initial, run_log)
+        staged = land_daily(spark, sources, staging_root, feeds, run_log, load_ts)
+        return transform(spark, staged_tables(spark, staged), warehouse_root, initial, run_log)
     return run_step(run_log, MASTER, work)
 
 
-def run_to_resume(history: DataFrame) -> dict | None:
-    """The latest daily run and whether its ingest phase completed; None if it completed.
-
-    ``history`` is ``run_history`` output. The ingest run of a daily run is the
-    first ingest_staging run logged after it.
-    """
-    master = (history.where(F.col("PipelineName") == MASTER)
-              .orderBy(F.col("LogID").desc()).limit(1).collect())
-    if not master or master[0]["RunStatus"] == "Completed":
-        return None
-    log_id = master[0]["LogID"]
-    ingest_run = (history.where((F.col("PipelineName") == INGEST) & (F.col("LogID") > log_id))
-                  .orderBy("LogID").limit(1).collect())
-    ingested = bool(ingest_run) and ingest_run[0]["RunStatus"] == "Completed"
-    return {"LogID": log_id, "ingest_completed": ingested}
+def is_unfinished(run_events: DataFrame) -> bool:
+    """Whether the latest daily run (largest LogID) has no Completed event; False without any daily run."""
+    latest = (run_events.where(F.col("PipelineName") == MASTER).groupBy("LogID")
+              .agg(F.count_if(F.col("RunStatus") == "Completed").alias("completed")).orderBy(F.col("LogID").desc()).first())
+    return latest is not None and not latest["completed"]
 
 
 def resume_daily_etl(spark: SparkSession, run_events: DataFrame, sources: Mapping[str, DataFrame],
                      staging_root: str, warehouse_root: str, initial: Mapping[str, DataFrame] | None = None,
-                     run_log: RunLog | None = None) -> str | None:
+                     run_log: RunLog | None = None, feeds: str = "") -> str | None:
     """Finish an interrupted daily run; returns the published folder, or None if nothing to resume.
 
-    When the interrupted run's ingest completed and its staging is still in
-    place, only the transform runs; otherwise both phases run. Nothing of the
+    Staging that was landed completely from the same feeds is used again, so that
+    only the transform runs; otherwise both phases run. Nothing of the
     interrupted attempt is published, because it never reached publication.
     """
-    pending = run_to_resume(run_history(run_events))
-    if pending is None:
+    if not is_unfinished(run_events):
         return None
 
     def work():
-        if not (pending["ingest_completed"] and staging_complete(spark, staging_root)):
-            ingest(spark, sources, staging_root, run_log)
-        return transform(spark, staged_tables(spark, staging_root), warehouse_root, initial, run_log)
+        staged = completed_staging(spark, staging_root, feeds) or land_daily(spark, sources, staging_root, feeds, run_log)
+        return transform(spark, staged_tables(spark, staged), warehouse_root, initial, run_log)
     return run_step(run_log, MASTER, work)

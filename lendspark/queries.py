@@ -20,8 +20,8 @@ from lendspark import streaming
 from lendspark.operators.calendar import build_calendar
 from lendspark.plans import (dedup, history, jobs, loads, loans, model, quality, replay, reports, runs, staging,
                              status)
-from lendspark.session import new_run_dir
-from lendspark.sources import read_table, table_path
+from lendspark.session import new_run_dir, work_root
+from lendspark.sources import files_identity, read_table, table_path
 
 
 class Tables:
@@ -344,21 +344,33 @@ def preview_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.warehouse_changes(published, following)
 
 
+def _feeds(t: Tables) -> str:
+    """Identifies the feed files of a folder, so that a resumed run finds the staging landed from them."""
+    return files_identity(t.spark, [table_path(t.folder, name) for name in S.SOURCES.values()])
+
+
+def _daily_staging(spark: SparkSession) -> str:
+    return f"{work_root(spark)}/daily-staging"
+
+
 def daily_loan_etl(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: ingest, then transform and publish; the published loan fact."""
     t = Tables(spark, folder)
     work = new_run_dir(spark, "daily")
-    published = jobs.run_daily_etl(spark, t.sources(), f"{work}/staging", f"{work}/warehouse", t.warehouse(),
-                                   runs.RunLog(spark, f"{work}/run_log"))
+    published = jobs.run_daily_etl(spark, t.sources(), _daily_staging(spark), f"{work}/warehouse", t.warehouse(),
+                                   runs.RunLog(spark, f"{work}/run_log"), feeds=_feeds(t))
     return _fact_loan_of(spark, published)
 
 
 def resume_daily_etl(spark: SparkSession, folder: str) -> DataFrame:
-    """Finish the latest interrupted daily run; its published loan fact (no rows if none)."""
+    """Finish the latest interrupted daily run; its published loan fact (no rows if none).
+
+    Staging that an earlier run completed from the same feed files is not landed again.
+    """
     t = Tables(spark, folder)
     work = new_run_dir(spark, "resume")
-    published = jobs.resume_daily_etl(spark, t.table("run_events"), t.sources(), f"{work}/staging",
-                                      f"{work}/warehouse", t.warehouse(), runs.RunLog(spark, f"{work}/run_log"))
+    published = jobs.resume_daily_etl(spark, t.table("run_events"), t.sources(), _daily_staging(spark), f"{work}/warehouse",
+                                      t.warehouse(), runs.RunLog(spark, f"{work}/run_log"), feeds=_feeds(t))
     return _fact_loan_of(spark, published)
 
 

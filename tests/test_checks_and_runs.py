@@ -69,25 +69,36 @@ def test_resume_runs_only_when_the_last_daily_run_is_unfinished(spark, tmp_path)
     stopped = spark.createDataFrame([event(1, "daily_master", "Started", "2026-01-01 01:00:00"),
                                      event(2, "ingest_staging", "Started", "2026-01-01 01:00:01"),
                                      event(2, "ingest_staging", "Completed", "2026-01-01 01:10:00")], S.RUN_EVENTS)
-    log = RunLog(spark, str(tmp_path / "log"))
-    published = jobs.resume_daily_etl(spark, stopped, sources, str(tmp_path / "s"), str(tmp_path / "w"),
-                                      empty_warehouse(spark), log)
-    assert jobs.read_version(spark, published)["fact_loan"].count() == 6
-    assert {r["PipelineName"] for r in log.history().collect()} == {
-        "daily_master", "ingest_staging", "transform_warehouse"}
+    facts = []
+    for attempt in ("first", "second"):
+        log = RunLog(spark, str(tmp_path / attempt / "log"))
+        published = jobs.resume_daily_etl(spark, stopped, sources, str(tmp_path / "s"), str(tmp_path / attempt),
+                                          empty_warehouse(spark), log, feeds="one")
+        facts.append(sorted(jobs.read_version(spark, published)["fact_loan"].collect(), key=str))
+        phases = {r["PipelineName"] for r in log.history().collect()}
+        assert phases == {"daily_master", "transform_warehouse"} | ({"ingest_staging"} if attempt == "first" else set())
+    assert len(facts[0]) == 4 and facts[0] == facts[1]
+    assert jobs.completed_staging(spark, str(tmp_path / "s"), "other feeds") is None
+
+
+def test_a_run_that_completed_and_later_failed_is_finished(spark):
+    events = [event(5, "daily_master", "Completed", "2026-01-01 02:00:00"), event(5, "daily_master", "Failed", "2026-01-01 03:00:00")]
+    assert not jobs.is_unfinished(spark.createDataFrame(events, S.RUN_EVENTS))
+    assert jobs.is_unfinished(spark.createDataFrame([*events, event(6, "daily_master", "Failed", "2026-01-02 03:00:00")], S.RUN_EVENTS))
+    assert not jobs.is_unfinished(spark.createDataFrame([], S.RUN_EVENTS))
 
 
 def test_replay_applies_snapshots_day_by_day(spark, tmp_path):
     sources = sample_sources(spark)
-    # The payment made on 2024-03-15 is only known from the second day on.
+    # The second payment of A-301 is only known from the second day on.
     days = []
     last = replay.replay_daily_snapshots(spark, sources, str(tmp_path), empty_warehouse(spark),
-                                       dt.date(2024, 3, 14), dt.date(2024, 3, 15),
+                                       dt.date(2023, 7, 9), dt.date(2023, 7, 10),
                                        on_day=lambda d, p: days.append((d, p)))
-    first_day = jobs.read_version(spark, days[0][1])["fact_loan"].where("LoanID = 'LOAN-1001'").first()
-    final = jobs.read_version(spark, last)["fact_loan"].where("LoanID = 'LOAN-1001'").first()
-    assert first_day["TotalPaidAmount"] == money(320)
-    assert final["TotalPaidAmount"] == money(640)
+    first_day = jobs.read_version(spark, days[0][1])["fact_loan"].where("LoanID = 'A-301'").first()
+    final = jobs.read_version(spark, last)["fact_loan"].where("LoanID = 'A-301'").first()
+    assert first_day["TotalPaidAmount"] == money(1600)
+    assert final["TotalPaidAmount"] == money(4160)
 
 
 def test_propensity_model_beats_chance_on_held_out_loans(spark):

@@ -1,6 +1,6 @@
-"""The sample portfolio end to end: five customers, six loans, five payments.
+"""A small portfolio end to end: a repaid loan, a delinquent one, a pending one and one without payments.
 
-Expected figures are derived by hand from the loading and status rules.
+The rows are made up for the tests; expected figures are derived by hand from the loading and status rules.
 """
 
 from decimal import Decimal
@@ -10,52 +10,45 @@ from pyspark.sql import functions as F
 
 from lendspark import schemas as S
 from lendspark.plans import jobs, reports
+from lendspark.plans.quality import verify_staging
 from helpers import day, empty_warehouse, money
 
 
 def sample_sources(spark):
-    # Sample portfolio made up for the test: names, e-mail addresses and amounts are invented.
+    """The four feeds. Loan A-302 was amended later, and the first payment of A-301 was sent twice."""
     customers = spark.createDataFrame(
-        [(cid, f"First{cid}", f"Last{cid}", day("1980-01-01"), f"c{cid}@example.com", None, None,
-          "Springfield", None, None, "US", None) for cid in range(1001, 1006)], S.SRC_CUSTOMER)
-    rows = [
-        (1, "LOAN-1001", 1001, "2024-01-10", "2024-01-12", 10000, "0.075", 36, "Personal", "Online", "Approved"),
-        (2, "LOAN-1002", 1002, "2024-01-15", "2024-01-17", 25000, "0.065", 60, "Auto", "Branch", "Approved"),
-        (3, "LOAN-1003", 1003, "2024-01-20", "2024-01-22", 5000, "0.095", 24, "Personal", "Online", "Approved"),
-        (4, "LOAN-1004", 1004, "2024-01-25", None, 150000, "0.045", 360, "Mortgage", "Branch", "Pending"),
-        (5, "LOAN-1005", 1005, "2024-02-01", "2024-02-03", 8000, "0.085", 36, "Personal", "Agent", "Approved"),
-        (6, "LOAN-1006", 1002, "2024-02-05", "2024-02-07", 12000, "0.072", 48, "Personal", "Online", "Approved"),
-        (7, "LOAN-1003", 1003, "2024-01-20", "2024-01-22", 5000, "0.095", 24, "Personal", "Online", "Approved"),
-    ]
-    originations = spark.createDataFrame(
-        [(i, loan, c, day(a), day(b), Decimal(amt), Decimal(rate), term, lt, ch, st, None)
-         for i, loan, c, a, b, amt, rate, term, lt, ch, st in rows], S.SRC_ORIGINATION)
+        [(cid, f"First{cid}", f"Last{cid}", day("1971-08-19"), None, None, None, "Northfield", None, None, "CA", None)
+         for cid in (41, 42, 43)], S.SRC_CUSTOMER)
+    originations = spark.createDataFrame([
+        (11, "A-301", 41, day("2023-05-02"), day("2023-05-09"), Decimal(4000), Decimal("0.110"), 12, "Personal", "Agent", "Approved", None),
+        (12, "A-302", 42, day("2023-06-11"), day("2023-06-20"), Decimal(18000), Decimal("0.060"), 48, "Auto", "Online", "Approved", None),
+        (13, "B-110", 43, day("2022-11-03"), None, Decimal(90000), Decimal("0.050"), 240, "Mortgage", "Branch", "Pending", None),
+        (14, "B-111", 41, day("2023-07-01"), day("2023-07-08"), Decimal(2500), Decimal("0.125"), 6, "Personal", "Online", "Approved", None),
+        (15, "A-302", 42, day("2023-06-11"), day("2023-06-20"), Decimal(18500), Decimal("0.060"), 48, "Auto", "Online", "Approved", None),
+    ], S.SRC_ORIGINATION)
     disbursements = spark.createDataFrame([
-        ("1", "LOAN-1001", "1001", "2024-01-13", "10000.00", "ACH", "2024-01-13 10:00:00"),
-        ("2", "LOAN-1002", "1002", "2024-01-18", "25000.00", "Check", "2024-01-18 11:45:00"),
-        ("3", "LOAN-1003", "1003", "2024-01-23", "5000.00", "ACH", "2024-01-23 09:30:00"),
-        ("4", "LOAN-1005", "1005", "2024-02-04", "8000.00", "Cash", "2024-02-04 12:20:00"),
-        ("5", "LOAN-1006", "1002", "2024-02-08", "12000.00", "ACH", "2024-02-08 16:05:00"),
+        ("71", "A-301", "41", "2023-05-10", "4000.00", "Cash", "2023-05-10 08:15:00"),
+        ("72", "A-302", "42", "2023-06-21", "17500.00", "Check", "2023-06-21 13:40:00"),
+        ("73", "B-111", "41", "2023-07-09", "2500.00", "ACH", "2023-07-09 17:05:00"),
     ], S.DISBURSEMENT_FEED)
     repayments = spark.createDataFrame([
-        ("1", "LOAN-1001", "1001", "2024-02-15", "320.00", "250.00", "70.00", "0.00", "OnTime", "2024-02-15 09:00:00"),
-        ("2", "LOAN-1001", "1001", "2024-03-15", "320.00", "252.00", "68.00", "0.00", "OnTime", "2024-03-15 09:05:00"),
-        ("3", "LOAN-1002", "1002", "2024-02-20", "480.00", "400.00", "80.00", "0.00", "OnTime", "2024-02-20 10:15:00"),
-        ("4", "LOAN-1003", "1003", "2024-02-25", "230.00", "180.00", "50.00", "0.00", "Late", "2024-02-26 08:40:00"),
-        ("5", "LOAN-1005", "1005", "2024-03-01", "290.00", "220.00", "70.00", "10.00", "Late", "2024-03-02 11:20:00"),
-        ("6", "LOAN-1001", "1001", "2024-02-15", "320.00", "250.00", "70.00", "0.00", "OnTime", "2024-02-15 09:02:00"),
+        ("501", "A-301", "41", "2023-06-10", "1600.00", "1500.00", "95.00", "5.00", "OnTime", "2023-06-10 07:30:00"),
+        ("502", "A-301", "41", "2023-07-10", "2560.00", "2500.00", "60.00", "0.00", "OnTime", "2023-07-10 07:30:00"),
+        ("503", "A-302", "42", "2023-08-01", "450.00", "360.00", "80.00", "10.00", "Late", "2023-08-04 19:00:00"),
+        ("504", "A-302", "42", "2023-09-01", "450.00", "365.00", "85.00", "0.00", "Late", "2023-09-05 19:00:00"),
+        ("505", "A-301", "41", "2023-06-10", "1600.00", "1500.00", "95.00", "5.00", "OnTime", "2023-06-11 07:30:00"),
     ], S.REPAYMENT_FEED)
     return {"customer": customers, "origination": originations,
             "disbursement": disbursements, "repayment": repayments}
 
 
+# Date keys, disbursed, paid, outstanding, status and default flag of each loan. B-110 has no approval date, so its
+# application dates it; its maturity lies after the calendar.
 EXPECTED = {
-    "LOAN-1001": (20240112, 20240113, 20270112, "10000.00", "640.00", "9498.00", "Active"),
-    "LOAN-1002": (20240117, 20240118, 20290117, "25000.00", "480.00", "24600.00", "Active"),
-    "LOAN-1003": (20240122, 20240123, 20260122, "5000.00", "230.00", "4820.00", "Active"),
-    "LOAN-1004": (20240125, None, None, None, "0.00", None, "Pending"),
-    "LOAN-1005": (20240203, 20240204, 20270203, "8000.00", "290.00", "7780.00", "Active"),
-    "LOAN-1006": (20240207, 20240208, 20280207, "12000.00", "0.00", "12000.00", "Active"),
+    "A-301": (20230509, 20230510, 20240509, "4000.00", "4160.00", "0.00", "Closed", 0),
+    "A-302": (20230620, 20230621, 20270620, "17500.00", "900.00", "16775.00", "Delinquent", 1),
+    "B-110": (20221103, None, None, None, "0.00", None, "Pending", 0),
+    "B-111": (20230708, 20230709, 20240108, "2500.00", "0.00", "2500.00", "Active", 0),
 }
 
 
@@ -72,45 +65,73 @@ def test_first_load_matches_hand_derived_loans(spark, first_run):
     _, _, published = first_run
     tables = jobs.read_version(spark, published)
     assert tables["dim_date"].count() == 4018
-    assert tables["dim_customer"].count() == 5
-    assert tables["fact_repayment"].count() == 5
+    assert tables["dim_customer"].count() == 3
+    assert tables["fact_repayment"].count() == 4
     loans = {r["LoanID"]: r for r in tables["fact_loan"].collect()}
-    assert set(loans) == set(EXPECTED)
-    for loan_id, (ok, dk, mk, disb, paid, outstanding, status) in EXPECTED.items():
-        r = loans[loan_id]
-        assert (r["OriginationDateKey"], r["DisbursementDateKey"], r["MaturityDateKey"]) == (ok, dk, mk), loan_id
-        assert r["DisbursedAmount"] == money(disb)
-        assert r["TotalPaidAmount"] == money(paid)
-        assert r["OutstandingPrincipal"] == money(outstanding)
-        assert r["Status"] == status
-        assert r["DefaultFlag"] == 0
-    # Origination 7 beats 3 (same CreatedDate, higher id); payment 6 beats 1.
-    keys = sorted(r["LoanKey"] for r in loans.values())
-    assert keys == list(range(1, 7))
+    found = {loan: (r["OriginationDateKey"], r["DisbursementDateKey"], r["MaturityDateKey"], r["DisbursedAmount"], r["TotalPaidAmount"],
+                    r["OutstandingPrincipal"], r["Status"], r["DefaultFlag"]) for loan, r in loans.items()}
+    assert found == {loan: (*e[:3], *map(money, e[3:6]), *e[6:]) for loan, e in EXPECTED.items()}
+    assert sorted(r["LoanKey"] for r in loans.values()) == [1, 2, 3, 4]
+    assert loans["A-302"]["ApprovedAmount"] == money(18500)  # the record with the higher id wins
+
+
+def rows_of(df, *columns):
+    return {tuple(r[c] for c in columns) for r in df.collect()}
 
 
 def test_reports_over_first_load(spark, first_run):
     _, _, published = first_run
     t = jobs.read_version(spark, published)
-    totals = reports.portfolio_totals(t["fact_loan"]).first()
-    assert (totals["approved"], totals["disbursed"], totals["repaid"], totals["outstanding"]) == (
-        money(210000), money(60000), money(1640), money(58698))
-    summary = reports.default_summary(t["fact_loan"]).first()
-    assert (summary["loan_count"], summary["default_count"], summary["default_rate"]) == (6, 0, 0.0)
-    trend = {(r["Year"], r["Month"]): (r["loan_count"], r["approved"])
-             for r in reports.origination_trend(t["fact_loan"]).collect()}
-    assert trend == {(2024, 1): (4, money(190000)), (2024, 2): (2, money(20000))}
-    pay = {(r["Year"], r["Month"]): (r["payment_count"], r["amount"])
-           for r in reports.repayment_trend(t["fact_repayment"]).collect()}
-    assert pay == {(2024, 2): (3, money(1030)), (2024, 3): (2, money(610))}
-    by_type = {r["LoanType"]: (r["loan_count"], r["approved"], r["repaid"])
-               for r in reports.breakdown_by_loan_type(t["fact_loan"]).collect()}
-    assert by_type == {"Personal": (4, money(35000), money(1160)), "Auto": (1, money(25000), money(480)),
-                       "Mortgage": (1, money(150000), money(0))}
-    by_channel = {r["Channel"]: (r["loan_count"], r["approved"], r["repaid"])
-                  for r in reports.breakdown_by_channel(t["fact_loan"]).collect()}
-    assert by_channel == {"Online": (3, money(27000), money(870)), "Branch": (2, money(175000), money(480)),
-                          "Agent": (1, money(8000), money(290))}
+    loans, payments, customers = t["fact_loan"], t["fact_repayment"], t["dim_customer"]
+    totals = reports.portfolio_totals(loans)
+    assert rows_of(totals, "approved", "disbursed", "repaid", "outstanding") == {
+        (money(115000), money(24000), money(5060), money(19275))}
+    assert rows_of(reports.default_summary(loans), "loan_count", "default_count", "default_rate") == {(4, 1, 0.25)}
+    assert rows_of(reports.origination_trend(loans), "Year", "Month", "loan_count", "approved") == {
+        (2022, 11, 1, money(90000)), (2023, 5, 1, money(4000)), (2023, 6, 1, money(18500)), (2023, 7, 1, money(2500))}
+    assert rows_of(reports.default_trend(loans), "Year", "Month", "loan_count", "default_count", "default_rate") == {
+        (2022, 11, 1, 0, 0.0), (2023, 5, 1, 0, 0.0), (2023, 6, 1, 1, 1.0), (2023, 7, 1, 0, 0.0)}
+    assert rows_of(reports.repayment_trend(payments), "Year", "Month", "payment_count", "amount") == {
+        (2023, 6, 1, money(1600)), (2023, 7, 1, money(2560)), (2023, 8, 1, money(450)), (2023, 9, 1, money(450))}
+
+
+def test_breakdowns_over_first_load(spark, first_run):
+    _, _, published = first_run
+    t = jobs.read_version(spark, published)
+    loans, customers = t["fact_loan"], t["dim_customer"]
+    measures = ("loan_count", "approved", "repaid", "outstanding", "default_count")
+    assert rows_of(reports.breakdown_by_loan_type(loans), "LoanType", *measures) == {
+        ("Personal", 2, money(6500), money(4160), money(2500), 0), ("Auto", 1, money(18500), money(900), money(16775), 1),
+        ("Mortgage", 1, money(90000), money(0), money(0), 0)}
+    assert rows_of(reports.breakdown_by_channel(loans), "Channel", *measures) == {
+        ("Agent", 1, money(4000), money(4160), money(0), 0), ("Online", 2, money(21000), money(900), money(19275), 1),
+        ("Branch", 1, money(90000), money(0), money(0), 0)}
+    assert rows_of(reports.breakdown_by_status(loans), "Status", "loan_count", "outstanding", "default_rate") == {
+        ("Closed", 1, money(0), 0.0), ("Delinquent", 1, money(16775), 1.0), ("Pending", 1, money(0), 0.0), ("Active", 1, money(2500), 0.0)}
+    assert rows_of(reports.breakdown_by_customer(loans, customers), "CustomerID", "LastName", *measures) == {
+        (41, "Last41", 2, money(6500), money(4160), money(2500), 0), (42, "Last42", 1, money(18500), money(900), money(16775), 1),
+        (43, "Last43", 1, money(90000), money(0), money(0), 0)}
+
+
+def test_segments_periods_and_star_join_over_first_load(spark, first_run):
+    work, _, published = first_run
+    t = jobs.read_version(spark, published)
+    loans = t["fact_loan"]
+    # No default and 104 percent collected, nothing collected, nothing disbursed, and last the segment in default.
+    assert rows_of(reports.segment_ranking(loans), "LoanType", "Channel", "segment_rank") == {
+        ("Personal", "Agent", 1), ("Personal", "Online", 2), ("Mortgage", "Branch", 3), ("Auto", "Online", 4)}
+    assert rows_of(reports.period_slice(loans, "disbursement", "quarter"), "Year", "Quarter", "loan_count", "disbursed") == {
+        (2023, 2, 2, money(21500)), (2023, 3, 1, money(2500))}
+    assert rows_of(reports.period_slice(loans, "maturity", "year"), "Year", "loan_count") == {(2024, 2), (2027, 1)}
+    joined = reports.repayment_star_join(t["fact_repayment"], loans, t["dim_customer"])
+    assert rows_of(joined, "LoanID", "PaymentDate", "PaymentAmount", "LoanType", "LoanStatus", "LastName") == {
+        ("A-301", day("2023-06-10"), money(1600), "Personal", "Closed", "Last41"),
+        ("A-301", day("2023-07-10"), money(2560), "Personal", "Closed", "Last41"),
+        ("A-302", day("2023-08-01"), money(450), "Auto", "Delinquent", "Last42"),
+        ("A-302", day("2023-09-01"), money(450), "Auto", "Delinquent", "Last42")}
+    counts = verify_staging(jobs.staged_tables(spark, jobs.completed_staging(spark, f"{work}/staging", "")))
+    assert rows_of(counts, "table_name", "row_count", "is_empty") == {
+        ("customer", 3, False), ("origination", 5, False), ("disbursement", 3, False), ("repayment", 5, False)}
 
 
 def test_second_run_changes_nothing(spark, first_run):
@@ -142,7 +163,7 @@ def test_failed_transform_keeps_previous_warehouse(spark, tmp_path):
     # A loan whose customer is unknown makes the load fail.
     broken = dict(sources)
     broken["origination"] = sources["origination"].withColumn(
-        "CustomerID", F.when(F.col("LoanID") == "LOAN-1006", F.lit(9999)).otherwise(F.col("CustomerID")))
+        "CustomerID", F.when(F.col("LoanID") == "B-111", F.lit(9999)).otherwise(F.col("CustomerID")))
     log = RunLog(spark, str(tmp_path / "log"))
     with pytest.raises(LoadCheckError):
         jobs.run_daily_etl(spark, broken, str(tmp_path / "s2"), root, run_log=log)
@@ -155,9 +176,9 @@ def test_failed_transform_keeps_previous_warehouse(spark, tmp_path):
 def test_null_amount_late_payment_reinserts_each_run_unless_null_safe(spark, tmp_path):
     from lendspark.plans.jobs import staged_tables
     sources = sample_sources(spark)
-    # A made-up late payment without an amount, for LOAN-1002.
-    extra = spark.createDataFrame([("7", "LOAN-1002", "1002", "2024-03-20", None, "400.00", "80.00", "0.00",
-                                    "Late", "2024-03-20 10:00:00")], S.REPAYMENT_FEED)
+    # A late payment without an amount, for the loan without payments.
+    extra = spark.createDataFrame([("506", "B-111", "41", "2023-08-12", None, "300.00", "20.00", "0.00",
+                                    "Late", "2023-08-15 10:00:00")], S.REPAYMENT_FEED)
     sources["repayment"] = sources["repayment"].unionByName(extra)
     jobs.ingest(spark, sources, str(tmp_path / "staging"))
     staged = staged_tables(spark, str(tmp_path / "staging"))
@@ -167,4 +188,4 @@ def test_null_amount_late_payment_reinserts_each_run_unless_null_safe(spark, tmp
         second = jobs.transform(spark, staged, root, null_safe=null_safe)
         t = jobs.read_version(spark, second)
         assert t["fact_repayment"].where("PaymentAmount IS NULL").count() == rows
-        assert t["fact_loan"].where("LoanID = 'LOAN-1002'").first()["Status"] == status
+        assert t["fact_loan"].where("LoanID = 'B-111'").first()["Status"] == status
