@@ -85,3 +85,24 @@ def parser_for(dtype: DataType):
     if isinstance(dtype, TimestampNTZType):
         return parse_timestamp
     return parse_text
+
+
+# Other ways in which the feeds write a value: an amount with a dollar sign and grouped thousands, the day or the month
+# first in a date, and a status with a closing note in brackets.
+GROUPED_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?$"
+SLASHED_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+NOTE_PATTERN = r"\s*\([^()]*\)$"
+SLASHED_ORDER = {"PaymentDate": "$3-$2-$1", "DisbursementDate": "$3-$1-$2"}
+LONGEST_STATUS = 20
+
+
+def rewritten(raw: Column, column: str, dtype: DataType) -> Column:
+    """A field's text in the layout that staging accepts, if it is merely written differently; else the text as it is."""
+    if isinstance(dtype, DecimalType):
+        text = strip_blanks(raw)
+        return F.when(text.rlike(GROUPED_PATTERN), F.regexp_replace(text, "[$,]", "")).otherwise(raw)
+    if column in SLASHED_ORDER:
+        return F.regexp_replace(strip_blanks(raw), SLASHED_PATTERN, SLASHED_ORDER[column])
+    if column == "PaymentStatus":
+        return F.when(F.char_length(raw) > LONGEST_STATUS, F.regexp_replace(raw, NOTE_PATTERN, "")).otherwise(raw)
+    return raw

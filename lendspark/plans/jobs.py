@@ -115,6 +115,21 @@ def ingest(spark: SparkSession, sources: Mapping[str, DataFrame], staging_root:
     return run_step(run_log, INGEST, work)
 
 
+def ingest_extracts(spark: SparkSession, sources: Mapping[str, DataFrame], staging_root: str, first: dt.date,
+                    append: bool, run_log: RunLog | None = None) -> None:
+    """Land daily extracts of the four feeds, which ``CreatedDate`` tells apart.
+
+    The extract of ``first`` holds everything up to that day and rows without a
+    readable ``CreatedDate``; it replaces the staging tables. With ``append`` all later extracts are added.
+    """
+    def land(feed: str) -> None:
+        day = F.greatest(F.coalesce(F.to_date("CreatedDate"), F.lit(first)), F.lit(first))
+        rows = staging.classify(sources[feed], feed).withColumn("extract_date", day)
+        chosen = F.col("extract_date") > F.lit(first) if append else F.col("extract_date") == F.lit(first)
+        staging.land_extracts(rows.where(chosen), feed, staging_root, append)
+    run_step(run_log, INGEST, lambda: side_by_side(*[lambda feed=feed: land(feed) for feed in S.FEEDS]))
+
+
 def staged_tables(spark: SparkSession, staging_root: str) -> dict[str, DataFrame]:
     return {feed: staging.staging_table(spark, staging_root, feed) for feed in S.FEEDS}
 

@@ -12,8 +12,10 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendspark import schemas as S
 from lendspark import streaming
@@ -134,6 +136,30 @@ def ingest_to_staging(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ingest(spark, t.sources(), f"{work}/staging", runs.RunLog(spark, f"{work}/run_log"))
 
 
+def ingest_daily_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds landed by extract date: everything up to the end of 2025 first, then each day's new records appended."""
+    t = Tables(spark, folder)
+    work = new_run_dir(spark, "extracts")
+    for append in (False, True):
+        jobs.ingest_extracts(spark, t.sources(), f"{work}/staging", dt.date(2025, 12, 31), append, runs.RunLog(spark, f"{work}/run_log"))
+    parts = [staging.extract_counts(spark, f"{work}/staging", feed) for feed in S.FEEDS]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected disbursements and payments that return to staging once their amount, date or status is rewritten."""
+    t = Tables(spark, folder)
+    root = new_run_dir(spark, "staging")
+    parts = []
+    for feed, date, amount in (("disbursement", "DisbursementDate", "DisbursedAmount"), ("repayment", "PaymentDate", "PaymentAmount")):
+        staging.land(staging.classify(t.source(feed), feed), feed, root)
+        rows = staging.reprocess_quarantine(spark, root, feed)
+        status = F.col("PaymentStatus") if feed == "repayment" else F.lit(None).cast("string")
+        parts.append(rows.select(F.lit(feed).alias("feed"), F.col(S.RECORD_ID[feed]).alias("record_id"), "LoanID", "CustomerID",
+                                 F.col(date).alias("record_date"), F.col(amount).alias("amount"), status.alias("PaymentStatus")))
+    return parts[0].unionByName(parts[1])
+
+
 def verify_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each staging table and whether it is empty."""
     return quality.verify_staging(Tables(spark, folder).all_staged())
