@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendspark import schemas as S
 from lendspark.functions import measures as M
 from lendspark.functions import rules
-from lendspark.functions.dates import key_month, key_quarter, key_year
+from lendspark.functions.dates import key_month, key_quarter, key_to_date, key_year
 from lendspark.operators.dedup import latest_per_key
 from lendspark.plans.dedup import version_order
 
@@ -43,6 +43,25 @@ def customer_history(customers: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def loan_customer_at_origination(fact_loan: DataFrame, history: DataFrame) -> DataFrame:
+    """Each loan with its customer's name and address as they were on the day of origination.
+
+    ``history`` holds the customers' states (``customer_history``). A loan older
+    than all of them shows the first one, with ``known_then`` false. The states of a
+    customer are joined as one row, so that the loans of a customer who holds very many can be split over tasks.
+    """
+    shown = ["FirstName", "LastName", "AddressLine1", "City", "State", "PostalCode", "Country", "valid_from", "is_current"]
+    state = F.struct(F.col("valid_from").isNotNull().alias("_dated"), F.col("valid_from").alias("_from"), *shown)
+    states = history.groupBy("CustomerID").agg(F.sort_array(F.collect_list(state)).alias("_states"))
+    next_day = F.date_add("OriginationDate", 1).cast("timestamp_ntz")
+    known = F.filter("_states", lambda s: ~s["_dated"] | (s["_from"] < next_day))
+    return (fact_loan.select("LoanID", "CustomerID", key_to_date(F.col("OriginationDateKey")).alias("OriginationDate"))
+            .join(states, "CustomerID", "left").withColumn("_known", known)
+            .withColumn("_shown", F.coalesce(F.get("_known", F.size("_known") - 1), F.get("_states", F.lit(0))))
+            .select("LoanID", "CustomerID", "OriginationDate", *[F.col(f"_shown.{c}").alias(c) for c in shown],
+                    F.when(F.col("_states").isNotNull(), F.size("_known") > 0).alias("known_then")))
+
+
 def _payments_by_month(fact_repayment: DataFrame) -> DataFrame:
     return fact_repayment.groupBy("LoanID", _month(F.col("PaymentDateKey")).alias("paid_in")).agg(
         F.sum("PaymentAmount").alias("amount"), F.sum("PrincipalComponent").alias("principal"),

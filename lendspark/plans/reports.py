@@ -107,6 +107,31 @@ def period_slice(fact_loan: DataFrame, date_role: str = "disbursement", grain: s
     return agg
 
 
+def portfolio_period_cube(fact_loan: DataFrame) -> DataFrame:
+    """Loan amounts and defaults for every date role, period length and breakdown.
+
+    The loans are read once and summed by day and all three attributes; the
+    sixteen combinations of period length and breakdown are made of these sums.
+    """
+    roles = F.array(*[F.struct(F.lit(role).alias("date_role"), F.col(column).alias("key"))
+                      for role, column in DATE_ROLES.items() if role != "payment"])
+    amounts = list(M.LOAN_AMOUNTS)
+    attributes = {"loan_type": "LoanType", "channel": "Channel", "status": "Status"}
+    daily = (fact_loan.withColumn("_role", F.explode(roles)).where("_role.key is not null")
+             .groupBy("_role.date_role", "_role.key", *attributes.values())
+             .agg(M.row_count().alias("loan_count"), M.flag_sum("DefaultFlag").alias("default_count"),
+                  *[M.money_sum(src).alias(name) for name, src in M.LOAN_AMOUNTS.items()]))
+    day = key_to_date(F.col("key"))
+    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), (day if grain == "day" else F.trunc(day, grain)).alias("period_start"))
+                        for grain in ("day", "month", "quarter", "year")])
+    breakdowns = F.array(*[F.struct(F.lit(name).alias("breakdown"), (F.col(c) if c else F.lit(None).cast("string")).alias("segment"))
+                           for name, c in {"all": None, **attributes}.items()])
+    return (daily.withColumn("_period", F.explode(periods)).withColumn("_breakdown", F.explode(breakdowns))
+            .groupBy("date_role", "_period.grain", "_period.period_start", "_breakdown.breakdown", "_breakdown.segment")
+            .agg(F.sum("loan_count").alias("loan_count"), *[M.money_sum(name).alias(name) for name in amounts],
+                 F.sum("default_count").alias("default_count")))
+
+
 def segment_ranking(fact_loan: DataFrame) -> DataFrame:
     """Loan type and channel segments ranked by default rate, then collection ratio."""
     segments = breakdown(fact_loan, "LoanType", "Channel")

@@ -45,10 +45,10 @@ def repayment_totals(payments: DataFrame, lenient: bool = False) -> DataFrame:
 def apply_status_rules(loans: DataFrame, totals: DataFrame, missed: int = 1, late: int = 2) -> DataFrame:
     """Every loan with TotalPaidAmount, OutstandingPrincipal, Status and DefaultFlag recomputed.
 
-    ``totals`` holds one row per LoanID (``repayment_totals``); loans without
+    ``totals`` holds one row per LoanID (``repayment_totals``; interest and fees may be missing); loans without
     payments are refreshed too, and totals of unknown loans affect nothing.
     """
-    t = totals.select("LoanID", *[F.col(c).alias("_t_" + c) for c in TOTAL_COLUMNS])
+    t = totals.select("LoanID", *[F.col(c).alias("_t_" + c) for c in TOTAL_COLUMNS if c in totals.columns])
     joined = loans.join(t, "LoanID", "left")
     disbursed = F.col("DisbursedAmount")
     paid = rules.principal_paid(F.col("_t_TotalPrincipalPaid"))

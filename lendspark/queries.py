@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendspark import schemas as S
 from lendspark import streaming
 from lendspark.operators.calendar import build_calendar
-from lendspark.plans import (dedup, history, jobs, loads, loans, model, quality, replay, reports, runs, staging,
+from lendspark.plans import (balances, dedup, history, jobs, loads, loans, model, quality, replay, reports, runs, staging,
                              status)
 from lendspark.session import new_run_dir, work_root
 from lendspark.sources import files_identity, read_table, table_path
@@ -462,6 +462,27 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_history(Tables(spark, folder).staged("customer"))
 
 
+def loan_customer_at_origination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each published loan with its customer's name and address as they were when it was originated."""
+    return history.loan_customer_at_origination(Tables(spark, folder).fact_loan, customer_history(spark, folder))
+
+
+def portfolio_period_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan amounts and defaults for every date role, period length and breakdown."""
+    return reports.portfolio_period_cube(Tables(spark, folder).fact_loan)
+
+
+def daily_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans that today's payments change, with their new balances; the updated payment totals are kept for the next run."""
+    t = Tables(spark, folder)
+    payments = _stored(t.dated_payments(), "dated_payments")
+    loads.require_customers({"payments": payments}, t.dim_customer.select("CustomerID").unionByName(
+        t.deduped("customer").select("CustomerID")))
+    changes = _stored(balances.payment_changes(t.fact_repayment, payments), "payment_changes")
+    totals = _stored(balances.updated_totals(status.repayment_totals(t.fact_repayment), changes), "payment_totals")
+    return balances.balance_changes(t.fact_loan, totals, changes)
+
+
 def month_end_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """The portfolio as it stood at each month end."""
     t = Tables(spark, folder)
