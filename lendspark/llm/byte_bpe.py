@@ -13,8 +13,9 @@ import base64
 import functools
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ REMEMBERED = 1 << 18
 
 # Characters with the property White_Space, as the split pattern's \s takes them.
 _BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Runs that no match of the split pattern crosses: a word with one space before it, or blanks.
-_RUNS = re.compile(f" ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
+#: Runs that no match of the split pattern crosses: ASCII letters, other characters up to a blank (each with one space before), or blanks.
+_RUNS = re.compile(f" ?[A-Za-z]++(?![\x80-\U0010ffff])| ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
 #: A space between two other characters: no token holds it and the character before it.
 _SAFE_CUT = re.compile(f"(?<=[^{_BLANKS}]) (?=[^{_BLANKS}])")
 
@@ -96,7 +97,7 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict[str, int] = {}
+        self._codes: defaultdict[str, int] = defaultdict(count().__next__)  # numbers runs in the order they come
         self._sizes = self._lengths = np.zeros(0, dtype=np.int64)
         self._ids, self._spans = np.zeros(0, dtype=np.uint32), np.zeros((0, 2), dtype=np.int64)
 
@@ -113,11 +114,11 @@ class _Encoder:
         """Tokens of each text, and ids, first and last character of all tokens, counted through the texts."""
         if len(self._codes) > REMEMBERED:
             self._forget()
-        known, codes_of = len(self._codes), self._codes
+        known = len(self._codes)
         runs = [_RUNS.findall(text) for text in texts]
-        codes = np.array([codes_of.setdefault(run, len(codes_of)) for run in chain.from_iterable(runs)], dtype=np.int64)
-        if len(codes_of) > known:
-            self._learn(list(islice(codes_of, known, None)))
+        codes = np.fromiter(map(self._codes.__getitem__, chain.from_iterable(runs)), dtype=np.int64)
+        if len(self._codes) > known:
+            self._learn(list(islice(self._codes, known, None)))
         sizes, lengths = self._sizes[codes], self._lengths[codes]
         take = _gather((np.cumsum(self._sizes) - self._sizes)[codes], sizes)
         starts = np.repeat(np.cumsum(lengths) - lengths, sizes)
@@ -209,10 +210,9 @@ def decoded(rows: DataFrame, ranks_file: str, id_column: str = "doc_id", tokens_
                     out.append(flat[_gather(starts[ids], sizes[ids])].tobytes())
                 else:
                     out.append(None)
-            texts = [None if x is None else x.decode("utf-8", "replace") for x in out]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.binary()), pa.array(texts, pa.string())],
-                                             ["id", "bytes", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.binary())], ["id", "bytes"])
 
     rows = rows.select(F.col(id_column).alias("id"), F.col(tokens_column).alias("tokens"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(decode, f"id {kind}, bytes binary, text string").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(decode, f"id {kind}, bytes binary").select(
+        F.col("id").alias(id_column), "bytes", F.make_valid_utf8(F.col("bytes").cast("string")).alias("text"))

@@ -54,6 +54,11 @@ def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[whole[: len(hashes)]], np.concatenate([[0], np.cumsum(sizes - WIDTH + 1)])
 
 
+def _sets(lines: pa.ChunkedArray) -> list[np.ndarray]:
+    hashes, bounds = _shingles(lines.to_pylist())
+    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def _minima(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The minwise shingles of each line, a row of ``TOKENS`` for each."""
     least = np.empty((len(bounds) - 1, TOKENS), dtype=np.uint32)
@@ -96,20 +101,13 @@ def _signed(lines: DataFrame) -> DataFrame:
 
 def _linked(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """``(line, component)`` for each distinct line, by hash, that is linked with another one."""
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                hashes, bounds = _shingles(batch.column(1).to_pylist())
-                every = [np.unique(hashes[a:b]).astype(np.uint64).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(every, pa.binary())], ["digest", "shingles"])
-
     classes = written(signed.select(F.col("line").alias("digest"), "tokens").dropDuplicates(["digest"]), "distinct-lines")
     found = written(look_alikes(small_nodes(classes, TREES, FIRST), classes.select("digest", F.col("tokens").alias("sketch")), similarity), "alike-lines")
     wanted = found.select(F.col("digest").alias("line")).distinct()
     # An inner join, as Spark would move a semi join before the filter.
     texts = probably_in(lines.select("line", "plain"), ["line"], wanted).join(wanted, "line").dropDuplicates(["line"])
-    full = texts.mapInArrow(sets, "digest binary, shingles binary")
-    return connected_components(links(found, full, similarity)).select(F.col("node").alias("line"), "component")
+    full = texts.select(F.col("line").alias("digest"), F.col("plain").alias("shingles"))  # a line is shorter than its shingles
+    return connected_components(links(found, full, similarity, _sets)).select(F.col("node").alias("line"), "component")
 
 
 def deduplicated(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ its members holds near copies, which stay together anyway: it branches once, by
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -172,12 +172,17 @@ def look_alikes(nodes: DataFrame, sketches: DataFrame, similarity: float) -> Dat
             .mapInArrow(compare, "members long, digest binary").distinct())
 
 
-def _links(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+def packed_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x, dtype=np.uint64) for x in column.to_pylist()]
+
+
+def _links(batches: Iterable[pa.RecordBatch], similarity: float,
+           unpack: Callable[[pa.ChunkedArray], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Verified links within each group, leaving out those between members already connected."""
     for table in whole_runs(batches, "members"):
         groups = table.column("members").to_numpy()
         digests = table.column("digest").to_pylist()
-        sets = [np.frombuffer(x, dtype=np.uint64) for x in table.column("shingles").to_pylist()]
+        sets = unpack(table.column("shingles"))
         bounds = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
         a, b = [], []
         for start, end in zip(bounds[:-1], bounds[1:]):
@@ -203,11 +208,15 @@ def _links(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
 
-def links(found: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``(a, b)``: verified links within the groups ``(members, digest)``; ``sets`` has ``(digest, shingles)``."""
+def links(found: DataFrame, sets: DataFrame, similarity: float,
+          unpack: Callable[[pa.ChunkedArray], list[np.ndarray]] = packed_sets) -> DataFrame:
+    """``(a, b)``: verified links within the groups ``(members, digest)``.
+
+    ``sets`` has ``(digest, shingles)``, from which ``unpack`` makes sorted arrays of distinct hashes.
+    """
     return (found.join(sets, "digest").select("members", "digest", "shingles")
             .repartition("members").sortWithinPartitions("members")
-            .mapInArrow(lambda batches: _links(batches, similarity), "a binary, b binary"))
+            .mapInArrow(lambda batches: _links(batches, similarity, unpack), "a binary, b binary"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,

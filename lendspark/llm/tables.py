@@ -43,11 +43,14 @@ def probably_in(df: DataFrame, columns: list[str], keys: DataFrame) -> DataFrame
     bits = (keys.select(_bit(F.col(c) for c in columns).alias("_bit"))
             .groupBy(F.bitmap_bucket_number("_bit").alias("_bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_map")))
+    # Eight bytes of a bitmap at a time as a number, the first byte highest.
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.conv(F.hex(F.substr("_map", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
+    bits = bits.select("_bucket", numbers.alias("_map"))
     bit = _bit(df[c] for c in columns)
     place = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring(F.col("_map"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    number = F.get("_map", F.floor(place / 64).cast("int"))
     return (df.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == bits["_bucket"])
-            .where(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1)
+            .where(F.getbit(number, (56 - place % 64 + 2 * (place % 8)).cast("int")) == 1)
             .drop("_bucket", "_map"))
 
 
