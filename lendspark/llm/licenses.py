@@ -1,16 +1,18 @@
 """Find license notices by conditional compression with license texts as dictionaries.
 
-Paragraphs that speak of licenses are candidates. Each is compressed alone and
+Near words that speak of licenses, stretches of a text that follow the words of a
+template are candidate blocks, however their lines are wrapped. Each block is compressed alone and
 with every template as a raw zstandard dictionary: the template that saves most
-bytes describes the paragraph best. The best few are confirmed by comparing the words: most words of
-the paragraph must follow the template's, and those that differ are returned.
-In any other paragraph, the stretches whose words follow a template are the notices.
+bytes describes the block best. Templates are confirmed in this order by comparing the words: most words of
+the block must follow the template's, and those that differ are returned.
+Lines without such a stretch are blocks too, as a notice can be as short as a name.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
@@ -34,14 +36,23 @@ TEMPLATES = {
         "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
         'shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", '
         "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
-        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."),
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT "
+        "HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+        "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met: Redistributions of source code must retain the above copyright notice, this list "
         "of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
         "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
         "provided with the distribution. Neither the name of the copyright holder nor the names of its contributors may "
-        "be used to endorse or promote products derived from this software without specific prior written permission."),
+        "be used to endorse or promote products derived from this software without specific prior written permission. THIS "
+        'SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+        "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+        "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+        "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+        "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+        "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+        "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3. This program is free software: you can "
         "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
@@ -51,7 +62,9 @@ TEMPLATES = {
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2. This program is free software; you can "
         "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
-        "Software Foundation; either version 2 of the License, or (at your option) any later version."),
+        "Software Foundation; either version 2 of the License, or (at your option) any later version. This program is "
+        "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
@@ -66,101 +79,164 @@ TEMPLATES = {
         "International License. To view a copy of this license, visit http://creativecommons.org/licenses/by-nc/4.0/."),
 }
 
-#: A paragraph that matches may hold a notice.
+#: A text that matches may hold a notice.
 CUE = r"(?i)licen[sc]|copyright|redistribut|permission is hereby|public domain|as is"
-#: Best templates whose words are compared, and the share of the words that must follow the template.
-RANKED, LEAST_COMMON = 3, 0.75
-#: Words of a paragraph that may be one notice as a whole; in a longer one only stretches are looked for.
-WHOLE = 600
+#: Share of a block's words that must follow the template.
+LEAST_COMMON = 0.75
 #: Fewest words that a stretch has in common with its template, less what differs; and what a word of its own costs.
 LEAST_WORDS, OWN_WORD = 5, 3
+#: Words between two places that follow a template, beyond which they are two stretches.
+GAP = 40
+#: Words before and after a stretch that may belong to it although they follow the template singly.
+EDGE = 10
 
 _CUE, _WORD = re.compile(CUE), re.compile(r"\w+(?:[.\-]\w+)*")
 
 
+class Template:
+    """A standard notice: its words, where each three of them stand, and a compressor that knows it."""
+
+    def __init__(self, name: str, text: str) -> None:
+        import zstandard
+
+        known = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.name, self.words = name, _WORD.findall(text.lower())
+        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=known)
+        self.places: dict[tuple[str, str, str], list[int]] = {}
+        for at, triple in enumerate(zip(self.words, self.words[1:], self.words[2:])):
+            self.places.setdefault(triple, []).append(at)
+
+    def runs(self, words: list[str], triples: list[tuple[int, tuple[str, str, str]]]) -> Iterator[tuple[int, int]]:
+        """Word ranges that go through the template from front to back; none is much longer than it."""
+        found: list[list[int]] = []
+        at = 0
+        for k, triple in triples:
+            places = self.places.get(triple)
+            if places is None:
+                continue
+            ahead = bisect_right(places, at)
+            if found and k - found[-1][1] <= GAP and ahead < len(places):
+                found[-1][1], at = k + 3, places[ahead]
+            else:
+                found.append([k, k + 3])
+                at = places[0]
+        for i, (first, last) in enumerate(found):
+            before = found[i - 1][1] if i else 0
+            after = found[i + 1][0] if i + 1 < len(found) else len(words)
+            yield min(first, max(before, first - EDGE)), max(last, min(after, last + EDGE))
+
+    def best_part(self, words: list[str], begin: int, end: int) -> tuple[int, int, int, int]:
+        """``(score, -missing, first, last)`` of the part of a range that follows the template best."""
+        best, score, first, lost, before = (0, 0, begin, begin), 0, 0, 0, None
+        for m in SequenceMatcher(None, words[begin:end], self.words, autojunk=False).get_matching_blocks()[:-1]:
+            if before:
+                own, missing = m.a - before.a - before.size, m.b - before.b - before.size
+                score, lost = score - OWN_WORD * own - min(missing, OWN_WORD), lost + missing
+            if score <= 0:
+                score, first, lost = 0, m.a, 0
+            score, before = score + m.size, m
+            best = max(best, (score, -lost, begin + first, begin + m.a + m.size))
+        return best
+
+
 class Scanner:
-    """Templates ready to rank and confirm."""
+    """Templates ready to find, rank and confirm."""
 
     def __init__(self, templates: dict[str, str]) -> None:
         import zstandard
 
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.templates = [(name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(
-            level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, text in templates.items()]
-        self.triples = [set(zip(words, words[1:], words[2:])) for _, words, _ in self.templates]
-        self.firsts = [{triple[0] for triple in triples} for triples in self.triples]
-
-    def notices(self, line: str) -> list[tuple[int, int, str, float, float, list[str], list[str]]]:
-        """``(start, end, license, saving, common, added, missing)`` of each notice in a paragraph."""
-        spans = [word.span() for word in _WORD.finditer(line)]
-        whole = self.best(line) if len(spans) <= WHOLE else None
-        if whole:
-            return [(0, len(line), *whole)]
-        words = [line[a:b].lower() for a, b in spans]
-        cues = [bisect_left(spans, (cue.start() + 1,)) - 1 for cue in _CUE.finditer(line)]
-        found, open_ = [], [(0, len(words))]
-        while open_:
-            low, high = open_.pop()
-            stretch = max((s for i in range(len(self.templates)) for s in self._stretches(words, low, high, cues, i)), default=None)
-            if stretch:
-                _, _, first, last = stretch
-                start, end = spans[first][0], spans[last - 1][1]
-                named = self.best(line[start:end])
-                if named:
-                    found.append((start, end, *named))
-                open_ += [(low, first), (last, high)]
-        return sorted(found)
+        self.templates = [Template(name, text) for name, text in templates.items()]
+        self.triples = {triple for template in self.templates for triple in template.places}
+        #: Characters around a cue that a notice can reach, and words of a block that can follow a template.
+        self.reach = 2 * max(map(len, templates.values()), default=0)
+        self.longest = max((len(template.words) for template in self.templates), default=0) / LEAST_COMMON
 
-    def _stretches(self, words: list[str], low: int, high: int, cues: list[int], i: int) -> Iterator[tuple[int, int, int, int]]:
-        """``(score, -missing, first, last)``: for each place where words follow a template, the stretch that does so best."""
-        wanted, triples = self.templates[i][1], self.triples[i]
-        shared = [k for k in range(low, high - 2) if words[k] in self.firsts[i] and tuple(words[k : k + 3]) in triples]
-        groups: list[list[int]] = []
-        for k in shared:
-            if groups and k - groups[-1][1] <= len(wanted):
-                groups[-1][1] = k
+    def notices(self, text: str) -> Iterator[tuple[int, int, str, float, float, list[str], list[str]]]:
+        """``(start, end, license, saving, common, added, missing)`` of each notice in a text, from front to back."""
+        regions: list[list[int]] = []
+        for cue in _CUE.finditer(text):
+            if regions and cue.start() - self.reach <= regions[-1][1]:
+                regions[-1][1] = cue.end() + self.reach
             else:
-                groups.append([k, k])
-        for begin, end in groups:
-            begin, end = max(low, begin - 10), min(high, end + 13)
-            best, score, first, lost, before = None, 0, 0, 0, None
-            for m in SequenceMatcher(None, words[begin:end], wanted, autojunk=False).get_matching_blocks()[:-1]:
-                if before:
-                    own, missing = m.a - before.a - before.size, m.b - before.b - before.size
-                    score, lost = score - OWN_WORD * own - min(missing, OWN_WORD), lost + missing
-                if score <= 0:
-                    score, first, lost = 0, m.a, 0
-                score, before = score + m.size, m
-                a, b = begin + first, begin + m.a + m.size
-                if score >= LEAST_WORDS and bisect_left(cues, a) < bisect_left(cues, b):
-                    best = max(best or (0,), (score, -lost, a, b))
-            if best:
-                yield best
+                regions.append([max(0, cue.start() - self.reach), cue.end() + self.reach])
+        for low, high in regions:  # whole lines where they end nearby
+            low = max(text.rfind("\n", 0, low), text.rfind(" ", 0, low)) + 1
+            high = min((at for at in (text.find("\n", high), text.find(" ", high)) if at >= 0), default=len(text))
+            for start, end, *notice in self._in_region(text[low:high]):
+                yield low + start, low + end, *notice
+
+    def _in_region(self, text: str) -> list[tuple[int, int, str, float, float, list[str], list[str]]]:
+        spans = [word.span() for word in _WORD.finditer(text)]
+        starts = [start for start, _ in spans]
+        words = [text[a:b].lower() for a, b in spans]
+        cues = [bisect_right(starts, cue.start()) - 1 for cue in _CUE.finditer(text)]
+        triples = [(k, t) for k, t in enumerate(zip(words, words[1:], words[2:])) if t in self.triples]
+        parts = [template.best_part(words, *run) for template in self.templates for run in template.runs(words, triples)]
+        taken: list[tuple[int, int]] = []  # apart from each other, in order
+        found = []
+
+        def free(first: int, last: int) -> tuple[int, int]:
+            """What earlier finds leave of a word range, from its first free word on."""
+            at = bisect_right(taken, (first, len(words) + 1))
+            first = max(first, taken[at - 1][1]) if at else first
+            return first, min(last, taken[at][0]) if at < len(taken) else last
+
+        def confirm(first: int, last: int, start: int, end: int) -> None:
+            notice = self.best(text[start:end])
+            if notice:
+                taken.insert(bisect_right(taken, (first, last)), (first, last))
+                found.append((start, end, *notice))
+
+        for _, _, first, last in sorted((p for p in parts if p[0] >= LEAST_WORDS), reverse=True):
+            first, last = free(first, last)
+            if last - first >= LEAST_WORDS and bisect_left(cues, first) < bisect_left(cues, last):
+                start, end = spans[first][0], spans[last - 1][1]
+                begin = text.rfind("\n", 0, start) + 1
+                close = text.find("\n", end) if "\n" in text[end:] else len(text)
+                if (not first or spans[first - 1][1] <= begin) and (last == len(words) or spans[last][0] >= close):
+                    start, end = begin, close  # nothing else stands on these lines
+                confirm(first, last, start, end)
+
+        judged = -1
+        for cue in cues:
+            if cue < 0 or starts[cue] < judged:
+                continue
+            begin, close = text.rfind("\n", 0, starts[cue]) + 1, text.find("\n", starts[cue])
+            judged = close = len(text) if close < 0 else close
+            first, last = bisect_left(starts, begin), bisect_left(starts, close)
+            if first < last <= first + self.longest and free(first, last) == (first, last):
+                confirm(first, last, begin, close)
+        return sorted(found)
 
     def best(self, block: str) -> tuple[str, float, float, list[str], list[str]] | None:
-        """``(license, saving, common, added, missing)`` of the template that a paragraph follows, or None."""
+        """``(license, saving, common, added, missing)`` of the template that a block follows, or None."""
         data = block.lower().encode("utf-8", "surrogatepass")
         alone = len(self.alone.compress(data))
-        ranked = sorted(((1 - len(compressor.compress(data)) / alone, i) for i, (_, _, compressor) in enumerate(self.templates)),
+        ranked = sorted(((1 - len(template.compressor.compress(data)) / alone, i) for i, template in enumerate(self.templates)),
                         reverse=True)
         found = _WORD.findall(block.lower())
         if not found:
             return None
-        confirmed = []
-        for saving, i in ranked[:RANKED]:
-            name, wanted, _ = self.templates[i]
-            same = SequenceMatcher(None, found, wanted, autojunk=False).get_matching_blocks()
-            same = [m for m in same if m.size]
+        best = None
+        for saving, i in ranked:
+            if saving <= 0:
+                break  # knowing the template doesn't help to write the block
+            wanted = self.templates[i].words
+            least = max(LEAST_COMMON, best[0] if best else 0)
+            if (Counter(found) & Counter(wanted)).total() < least * len(found):
+                continue  # can't be confirmed, or not as the best
+            same = SequenceMatcher(None, found, wanted, autojunk=False).get_matching_blocks()[:-1]
             common = sum(m.size for m in same) / len(found)
-            if common >= LEAST_COMMON:
+            if sum(m.size for m in same if m.size > 1) >= LEAST_COMMON * len(found):  # single words are in any text
                 kept = {k for m in same for k in range(m.a, m.a + m.size)}
                 used = {k for m in same for k in range(m.b, m.b + m.size)}
                 missing = [w for k, w in enumerate(wanted[same[0].b : same[-1].b + same[-1].size], same[0].b) if k not in used]
-                confirmed.append((common, -len(missing), saving, name, [w for k, w in enumerate(found) if k not in kept], missing))
-        if not confirmed:
+                own = [w for k, w in enumerate(found) if k not in kept]
+                best = max(best or (0,), (common, -len(missing), saving, self.templates[i].name, own, missing))
+        if not best:
             return None
-        common, _, saving, name, added, missing = max(confirmed, key=lambda c: c[:3])
+        common, _, saving, name, added, missing = best
         return name, saving, common, added, missing
 
 
@@ -168,25 +244,15 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, start, end, license, saving, common, added_words, missing_words)`` of each notice.
 
-    A notice is a paragraph (a line) or a stretch of one; places are in characters. Texts without one, NULL
-    and empty ones have no row.
+    A notice is a stretch of text, or whole lines where nothing else stands on them; places are in characters.
+    Texts without one, NULL and empty ones have no row.
     """
     templates = TEMPLATES if templates is None else templates
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner, known = Scanner(templates), {}
+        scanner = Scanner(templates)
         for batch in batches:
-            rows = []
-            for at in range(batch.num_rows):
-                start = 0
-                for line in batch.column(1)[at].as_py().split("\n"):
-                    if _CUE.search(line):
-                        if line not in known:
-                            if len(known) >= 10_000:
-                                known.clear()
-                            known[line] = scanner.notices(line)
-                        rows += [(at, start + first, start + last, *notice) for first, last, *notice in known[line]]
-                    start += len(line) + 1
+            rows = [(at, *notice) for at in range(batch.num_rows) for notice in scanner.notices(batch.column(1)[at].as_py())]
             if rows:
                 holders, *columns = zip(*rows)
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.string())]
