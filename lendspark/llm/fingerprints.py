@@ -79,6 +79,39 @@ def likeness(a: Counter, b: Counter) -> float:
     return 2 * sum(min(n, b[leaf]) for leaf, n in a.items() if leaf in b) / total
 
 
+def _sections(fingerprint: str) -> list[tuple[str, list[tuple[str, int]]]]:
+    """The sections of a fingerprint with their leaves and these leaves' lengths."""
+    sections = []
+    for section in fingerprint.split(":")[1:]:
+        digest, _, leaves = section.rstrip(")").partition("(")
+        parts = leaves.split("g")  # a length and the next leaf's digest stand between two of these letters
+        digests = [part[-12:] for part in parts[:-1]]
+        sections.append((digest, list(zip(digests, [int(part[:-12]) for part in parts[1:-1]] + [int(parts[-1])]))))
+    return sections
+
+
+def differences(fingerprint: str, other: str) -> list[tuple[int, int]]:
+    """The stretches of a text, in characters, that another text lacks, found from their fingerprints.
+
+    Equal roots end the search at once, and sections that both have are passed over;
+    in the others the leaves are compared. Texts that differ in the order or number of equal parts alone have none.
+    """
+    if fingerprint.partition(":")[0] == other.partition(":")[0]:
+        return []
+    own, others = _sections(fingerprint), _sections(other)
+    common = {digest for digest, _ in own} & {digest for digest, _ in others}
+    known = {leaf for digest, leaves in others if digest not in common for leaf, _ in leaves}
+    found: list[tuple[int, int]] = []
+    at = 0
+    for digest, leaves in own:
+        for leaf, size in leaves:
+            if digest not in common and leaf not in known:
+                start = found.pop()[0] if found and found[-1][1] == at else at
+                found.append((start, at + size))
+            at += size
+    return found
+
+
 def _in_order(docs: DataFrame) -> DataFrame:
     """``(id, text, bucket, extra)``: ranges of ascending ids, each with a copy of the next range's first row.
 
@@ -118,6 +151,7 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     The next document follows in ascending id (NULL first, ties by text; after the last
     one comes the first). The edited text has the last ``n_chars // 2``
     characters replaced by the first as many of the next one. NULL texts count as empty.
+    ``edits`` are the stretches of the edited text that the tree of the first one lacks.
     """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(now, after) -> tuple:
@@ -125,8 +159,9 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             half = len(text) // 2
             edited = text[: len(text) - half] + following[:half]
             edited_print, edited_leaves = merkle(edited)
+            edits = [{"start": start, "end": end} for start, end in differences(edited_print, own)]
             return (key, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), own,
-                    edited_print, likeness(leaves, edited_leaves), likeness(leaves, next_leaves))
+                    edited_print, likeness(leaves, edited_leaves), likeness(leaves, next_leaves), edits)
 
         out, held = [], None
         for key, text, bucket, extra in _rows(batches):
@@ -143,8 +178,10 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema)
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    names = [id_column, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    names = [id_column, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "edits"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(),
+             pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
     schema = pa.schema(list(zip(names, kinds)))
     return _in_order(rows).mapInArrow(compare, f"{id_column} long, n_chars long, edited_sha256 string, fingerprint string, "
-                                               "edited_fingerprint string, near_edited double, near_next double")
+                                               "edited_fingerprint string, near_edited double, near_next double, "
+                                               "edits array<struct<start: long, end: long>>")

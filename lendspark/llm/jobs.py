@@ -92,9 +92,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each document, learned from labelled ones outside the held-out part and as many unlabelled."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    chosen = sampled(docs.where(~held_out(F.col("doc_id"))).select("doc_id"), "doc_id", 2 * TRAINING_ROWS).distinct()
-    known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = written(chosen.join(known, "doc_id", "left"), "chosen")
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    others = docs.where(~held_out(F.col("doc_id"))).select("doc_id").distinct().join(known, "doc_id", "left_anti")
+    # Apart from each other, as few documents of a large corpus have labels.
+    chosen = written(sampled(known, "doc_id", TRAINING_ROWS).unionByName(
+        sampled(others, "doc_id", TRAINING_ROWS), allowMissingColumns=True), "chosen")
     sample = probably_in(docs, ["doc_id"], chosen).join(chosen, "doc_id")
     return _marked(with_quality(docs, fit_quality(sample)), "content_score", "metadata_score", "score")
 

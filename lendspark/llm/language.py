@@ -20,8 +20,6 @@ from lendspark.llm.tables import written
 from lendspark.llm.toxicity import words
 
 LONGEST_RUN = 5
-#: Entries kept for words (length 0) and for each length of character runs, the most frequent first.
-ENTRIES = {0: 100_000, **dict.fromkeys(range(1, LONGEST_RUN + 1), 30_000)}
 #: Distinct words whose scores a task keeps at a time.
 KNOWN_WORDS = 1 << 18
 #: The score reflects the evidence of so many average words at most.
@@ -52,8 +50,11 @@ class LanguageModel:
         return self.logs[0]
 
 
-def fit_language(labelled: DataFrame) -> LanguageModel:
-    """Learn from ``(text, lang)``, a sample of bounded size; rows without text or language are left out."""
+def fit_language(labelled: DataFrame, most_words: int = 100_000, most_runs: int = 30_000) -> LanguageModel:
+    """Learn from ``(text, lang)``, a sample of bounded size; rows without text or language are left out.
+
+    The model keeps the most frequent words, and character runs of each length, up to these numbers.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_language: dict[str, Counter] = {}
         for batch in batches:
@@ -81,9 +82,9 @@ def fit_language(labelled: DataFrame) -> LanguageModel:
               .groupBy("n", "part.lang").agg(F.sum("part.k").alias("k")).collect()}
     languages = sorted({lang for _, lang in totals})
     places, logs = [], [np.zeros(len(languages))]
-    for n, entries in ENTRIES.items():
+    for n in range(LONGEST_RUN + 1):  # 0: whole words
         chosen = (counted.where((F.col("n") == n) & (F.col("total") > 1)).orderBy(F.desc("total"), "item")
-                  .limit(entries).select("item", "parts").collect())
+                  .limit(most_runs if n else most_words).select("item", "parts").collect())
         size = np.array([totals.get((n, lang), 0) for lang in languages]) + 1.0
         places.append({})
         for row in chosen:

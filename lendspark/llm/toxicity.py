@@ -8,13 +8,13 @@ two scores are penalised: a group's name cannot become evidence by itself.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,16 +37,14 @@ IDENTITY_TERMS = (
 BEGINNINGS = (4, 5, 6)
 #: Numbers of occurrences in one text that are features of their own.
 REPEATS = (2, 4)
-#: Most features that the classifier weighs, of those that go with toxic texts most clearly.
-FEATURES = 4096
 #: Distinct words whose features a task keeps at a time.
 KNOWN_WORDS = 1 << 19
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def words(text: str | None) -> list[str]:
-    """Runs of letters, in lower case."""
+    """Runs of letters with their marks, such as vowel signs, in lower case."""
     return _WORD.findall(text.lower()) if text else []
 
 
@@ -113,17 +111,18 @@ def _counts(texts: DataFrame, chosen: frozenset[str] | None) -> DataFrame:
 
 
 def fit_toxicity(labelled: DataFrame, identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
-                 tie: float = 1.0) -> ToxicityModel:
+                 tie: float = 1.0, features: int = 4096) -> ToxicityModel:
     """Learn from ``(text, toxic)``, a sample of bounded size whose feature numbers the driver holds.
 
     Rows without a label are left out. Without toxic rows every text gets the
     same low score. ``tie`` weighs the penalty on score changes between a text and its counterfactual copy.
+    At most ``features`` are weighed, those that go with toxic texts most clearly.
     """
     rows = written(labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled")
     totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     frequent = (_counts(rows.where("toxic = 1"), None).where(F.col("n") >= (3 if toxic >= 100 else 2))
-                .orderBy(F.desc("n"), "feature").limit(16 * FEATURES).collect())
+                .orderBy(F.desc("n"), "feature").limit(16 * features).collect())
     with_toxic = {r["feature"]: r["n"] for r in frequent}
     with_clean = {r["feature"]: r["n"] for r in _counts(rows.where("toxic = 0"), frozenset(with_toxic)).collect()}
 
@@ -136,7 +135,7 @@ def fit_toxicity(labelled: DataFrame, identity_terms: tuple[tuple[str, ...], ...
 
     # So much evidence that chance alone would hardly give it to one of all these features.
     enough = np.log(max(2, len(with_toxic)))
-    best = sorted(((e, f) for f in with_toxic if (e := evidence(f)) > enough), reverse=True)[:FEATURES]
+    best = sorted(((e, f) for f in with_toxic if (e := evidence(f)) > enough), reverse=True)[:features]
     numbers = {f: i for i, (_, f) in enumerate(best)}
     other = {term: group[(i + 1) % len(group)] for group in identity_terms for i, term in enumerate(group)}
 

@@ -186,7 +186,7 @@ def test_languages_of_unseen_texts(spark):
                                   + [(None, "xa"), ("text", None)], "text string, lang string")
     asked = {100 * k + i: prose(9000 + i, 20, letters) for k, letters in enumerate(alphabets.values()) for i in range(20)}
     model = language.fit_language(learn)
-    rows = [(i, t, "a") for i, t in asked.items()] + [(900, None, "a"), (901, "12 34", "a")]
+    rows = [(i, t, "a") for i, t in asked.items()] + [(900, None, "a"), (901, "12 34 ½ ² ③ Ⅳ", "a")]
     result = {r.doc_id: r for r in language.with_language(table(spark, rows), model).collect()}
     assert np.mean([result[i].lang_pred == list(alphabets)[i // 100] for i in asked]) >= 0.95
     assert result[900].lang_pred == result[901].lang_pred == "und"
