@@ -113,6 +113,32 @@ def month_end_portfolio(spark: SparkSession, fact_loan: DataFrame, fact_repaymen
         M.ratio(F.col("delinquent_count"), F.col("loan_count")).alias("default_rate"))
 
 
+def default_onset(fact_loan: DataFrame, fact_repayment: DataFrame) -> DataFrame:
+    """When each loan first fell into default, what it owed then, and when that ended.
+
+    A loan is in default at the end of a day if its payments up to that day put
+    it there. Stored balances and flags play no part; loans never in default have no row.
+    """
+    so_far = Window.partitionBy("LoanID").orderBy("PaymentDateKey").rowsBetween(Window.unboundedPreceding, 0)
+    days = (fact_repayment.where("PaymentDateKey is not null").groupBy("LoanID", "PaymentDateKey").agg(
+                F.sum("PrincipalComponent").alias("principal"),
+                F.count_if(F.col("PaymentStatus") == "Late").alias("late"),
+                F.count_if(F.col("PaymentStatus") == "Missed").alias("missed"))
+            .select("LoanID", "PaymentDateKey", rules.principal_paid(F.sum("principal").over(so_far)).alias("paid"),
+                    rules.troubled(F.sum("late").over(so_far), F.sum("missed").over(so_far)).alias("troubled")))
+    loan = ["LoanKey", "LoanID", "LoanType", "OriginationDateKey"]
+    states = fact_loan.select(*loan, "DisbursedAmount").join(days, "LoanID").select(
+        *loan, "PaymentDateKey", (F.col("DisbursedAmount") - F.col("paid")).cast(S.SUM_MONEY).alias("owed"),
+        (rules.default_flag(F.col("DisbursedAmount"), F.col("paid"), F.col("troubled")) == 1).alias("in_default"))
+    first = F.min(F.when(F.col("in_default"), F.col("PaymentDateKey"))).over(Window.partitionBy(*loan))
+    day = F.col("PaymentDateKey")
+    return (states.withColumn("first", first).where(day >= F.col("first")).groupBy(*loan, "first").agg(
+                F.min_by("owed", day).alias("outstanding"), F.min(F.when(~F.col("in_default"), day)).alias("end"))
+            .select("LoanID", "LoanType", key_to_date(F.col("first")).alias("default_date"),
+                    (_month(F.col("first")) - _month(F.col("OriginationDateKey"))).alias("months_to_default"),
+                    "outstanding", key_to_date(F.col("end")).alias("end_date")))
+
+
 def vintage_repayment_curves(fact_loan: DataFrame, fact_repayment: DataFrame) -> DataFrame:
     """Cumulative collections of each origination quarter by months since origination."""
     key = F.col("OriginationDateKey")

@@ -1,11 +1,10 @@
 """Default propensity: which active loans look likely to become delinquent.
 
 A logistic regression (Spark ML, trained with distributed tree aggregation)
-learns the published default flag from loan attributes and payment history.
+learns from the past: what was known of each loan at an earlier date, and whether it
+came into default in the months that followed. Loans that were in default or repaid at that date teach nothing.
+Active loans are then scored by what is known of them today.
 Payment history is reduced to one row per loan before it meets the loans.
-The late and missed counts that define the flag are left out of the
-features, so the model has to learn from the rest of the payment pattern
-(how much and how regularly a loan is paid) instead of restating the rule.
 """
 
 from __future__ import annotations
@@ -15,39 +14,60 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMERIC_FEATURES = ["ApprovedAmount_d", "InterestRate_d", "LoanTermMonths_d", "payment_count",
-                    "principal_ratio", "paid_ratio", "on_time_share", "payments_per_month"]
+from lendspark import schemas as S
+from lendspark.functions import rules
+from lendspark.functions.dates import key_month, key_year
+from lendspark.plans.history import default_onset
+from lendspark.session import new_run_dir
+
+NUMERIC_FEATURES = ["approved", "interest_rate", "term_months", "payment_count", "late_count", "principal_ratio",
+                    "paid_ratio", "late_fee_ratio", "months_on_book", "months_since_payment"]
 CATEGORICAL_FEATURES = ["LoanType", "Channel"]
+SCORED = ["LoanID", "CustomerID", "LoanType", "Channel", "OutstandingPrincipal", "default_probability"]
+#: Months that the model looks ahead.
+HORIZON = 12
+
+
+def _months(key: Column) -> Column:
+    return key_year(key) * 12 + key_month(key)
+
+
+def loan_features(fact_loan: DataFrame, fact_repayment: DataFrame, as_of: int) -> DataFrame:
+    """Disbursed loans that still owe and aren't in default by their payments up to the date key ``as_of``.
+
+    One row per loan with its attributes and payment history of that time.
+    """
+    late, missed = (F.count_if(F.col("PaymentStatus") == status) for status in ("Late", "Missed"))
+    history = fact_repayment.where(F.col("PaymentDateKey") <= as_of).groupBy("LoanID").agg(
+        F.count("*").alias("payments"), late.alias("late"), missed.alias("missed"), F.sum("PrincipalComponent").alias("principal"),
+        F.sum("PaymentAmount").alias("paid"), F.sum("LateFee").alias("fees"), F.max("PaymentDateKey").alias("last"))
+    disbursed, principal = F.col("DisbursedAmount"), rules.principal_paid(F.col("principal"))
+    now = _months(F.lit(as_of))
 
+    def number(column: Column) -> Column:
+        return F.coalesce(column.cast("double"), F.lit(0.0))
 
-def loan_features(fact_loan: DataFrame, fact_repayment: DataFrame) -> DataFrame:
-    """One row per disbursed loan: attributes, payment-history features and the label."""
-    history = fact_repayment.groupBy("LoanID").agg(
-        F.count(F.lit(1)).alias("payment_count"),
-        F.sum("PrincipalComponent").alias("_principal"),
-        F.sum("PaymentAmount").alias("_paid"),
-        F.count_if(F.col("PaymentStatus") == "OnTime").alias("_on_time"),
-        F.min("PaymentDateKey").alias("_first"), F.max("PaymentDateKey").alias("_last"))
-    loans = fact_loan.where(F.col("DisbursedAmount").isNotNull() & (F.col("DisbursedAmount") > 0))
-    joined = loans.join(history, "LoanID", "left")
-    disbursed = F.col("DisbursedAmount").cast("double")
-    months = (F.floor(F.col("_last") / 100) - F.floor(F.col("_first") / 100))
-    months = (F.floor(months / 100) * 12 + F.pmod(months, F.lit(100)) + 1).cast("double")
-    return joined.select(
-        "LoanID", "CustomerID", "LoanType", "Channel", "Status", "OutstandingPrincipal",
-        F.coalesce(F.col("DefaultFlag"), F.lit(0)).cast("double").alias("label"),
-        F.coalesce(F.col("ApprovedAmount").cast("double"), F.lit(0.0)).alias("ApprovedAmount_d"),
-        F.coalesce(F.col("InterestRate").cast("double"), F.lit(0.0)).alias("InterestRate_d"),
-        F.coalesce(F.col("LoanTermMonths").cast("double"), F.lit(0.0)).alias("LoanTermMonths_d"),
-        F.coalesce(F.col("payment_count"), F.lit(0)).cast("double").alias("payment_count"),
-        F.coalesce(F.col("_principal").cast("double") / disbursed, F.lit(0.0)).alias("principal_ratio"),
-        F.coalesce(F.col("_paid").cast("double") / disbursed, F.lit(0.0)).alias("paid_ratio"),
-        F.coalesce(F.col("_on_time") / F.col("payment_count"), F.lit(0.0)).alias("on_time_share"),
-        F.coalesce(F.col("payment_count") / months, F.lit(0.0)).alias("payments_per_month"),
-    ).na.fill("unknown", subset=CATEGORICAL_FEATURES)
+    return (fact_loan.where((F.col("DisbursedAmount") > 0) & (F.col("DisbursementDateKey") <= as_of)).join(history, "LoanID", "left")
+            .where(rules.still_owing(disbursed, principal) & ~rules.troubled(F.col("late"), F.col("missed")))
+            .select("LoanID", "CustomerID", (disbursed - principal).cast(S.MONEY).alias("OutstandingPrincipal"),
+                    *[F.coalesce(c, F.lit("unknown")).alias(c) for c in CATEGORICAL_FEATURES],
+                    number(F.col("ApprovedAmount")).alias("approved"), number(F.col("InterestRate")).alias("interest_rate"),
+                    number(F.col("LoanTermMonths")).alias("term_months"), number(F.col("payments")).alias("payment_count"),
+                    number(F.col("late")).alias("late_count"), number(principal / disbursed).alias("principal_ratio"),
+                    number(F.col("paid") / disbursed).alias("paid_ratio"), number(F.col("fees") / disbursed).alias("late_fee_ratio"),
+                    number(now - _months(F.col("DisbursementDateKey"))).alias("months_on_book"),
+                    number(now - _months(F.coalesce("last", "DisbursementDateKey"))).alias("months_since_payment")))
+
+
+def training_rows(fact_loan: DataFrame, fact_repayment: DataFrame, as_of: int, until: int) -> DataFrame:
+    """Features known at ``as_of``, and as ``label`` whether the loan was in default at some later day up to ``until``."""
+    later = default_onset(fact_loan, fact_repayment.where(F.col("PaymentDateKey") <= until)).select("LoanID", F.lit(1.0).alias("label"))
+    # A loan in the features was never in default before: its late and missed payments only grow in number.
+    return (loan_features(fact_loan, fact_repayment, as_of).join(later, "LoanID", "left")
+            .withColumn("label", F.coalesce("label", F.lit(0.0))))
 
 
 def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
@@ -71,13 +91,26 @@ def area_under_roc(model: PipelineModel, features: DataFrame) -> float:
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    scored = model.transform(features)
-    return scored.select("LoanID", "CustomerID", "LoanType", "Channel", "Status", "OutstandingPrincipal",
-                         vector_to_array("probability")[1].alias("default_probability"))
-
-
-def default_propensity(fact_loan: DataFrame, fact_repayment: DataFrame, reg_param: float = 0.01) -> DataFrame:
-    """Active loans with their estimated probability of default, from a model of all disbursed loans."""
-    features = loan_features(fact_loan, fact_repayment).cache()
-    model = train(features, reg_param)
-    return score(model, features.where(F.col("Status") == "Active"))
+    """``features`` reduced to the loan, with its estimated probability of default."""
+    return model.transform(features).withColumn(
+        "default_probability", vector_to_array("probability")[1]).select(*SCORED)
+
+
+def default_propensity(fact_loan: DataFrame, fact_repayment: DataFrame, horizon: int = HORIZON, reg_param: float = 0.01) -> DataFrame:
+    """Loans that are active today, with their probability of coming into default within ``horizon`` months.
+
+    Today is the day of the last payment. The model learns from the loans as they
+    were ``horizon`` months earlier. Without loans of both outcomes at that time there is no row.
+    """
+    today = fact_repayment.agg(F.max("PaymentDateKey")).first()[0] or 0
+    earlier = today // 10000 * 12 + today // 100 % 100 - 1 - horizon
+    as_of = earlier // 12 * 10000 + (earlier % 12 + 1) * 100 + today % 100
+    spark = fact_loan.sparkSession
+    path = new_run_dir(spark, "training")
+    rows = training_rows(fact_loan, fact_repayment, as_of, today)
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    active = loan_features(fact_loan, fact_repayment, today)
+    if rows.select("label").distinct().count() < 2:
+        return active.withColumn("default_probability", F.lit(0.0)).select(*SCORED).limit(0)
+    return score(train(rows, reg_param), active)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lendspark import schemas as S
 from lendspark import streaming
 from lendspark.operators.calendar import build_calendar
-from lendspark.plans import (balances, dedup, history, jobs, loads, loans, model, quality, replay, reports, runs, staging,
-                             status)
+from lendspark.plans import (balances, dedup, history, jobs, loads, loans, model, quality, repair, replay, reports,
+                             runs, staging, status)
 from lendspark.session import new_run_dir, work_root
 from lendspark.sources import files_identity, read_table, table_path
 
@@ -370,6 +370,19 @@ def preview_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.warehouse_changes(published, following)
 
 
+def compare_with_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans that differ between the warehouse grown by daily loads and one rebuilt from today's feeds."""
+    t = Tables(spark, folder)
+    return repair.compare_with_rebuild(spark, t.all_staged(), t.warehouse(), new_run_dir(spark, "rebuild"))
+
+
+def remove_repeated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans that lose payments which repeated loads inserted again, before and after; the mended warehouse is published."""
+    work = new_run_dir(spark, "repair")
+    return repair.remove_repeated_payments(spark, f"{work}/warehouse", Tables(spark, folder).warehouse(),
+                                           runs.RunLog(spark, f"{work}/run_log"))
+
+
 def _feeds(t: Tables) -> str:
     """Identifies the feed files of a folder, so that a resumed run finds the staging landed from them."""
     return files_identity(t.spark, [table_path(t.folder, name) for name in S.SOURCES.values()])
@@ -489,6 +502,12 @@ def month_end_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     return history.month_end_portfolio(spark, t.fact_loan, t.fact_repayment)
 
 
+def default_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """When each loan first fell into default, what it owed then, and when that ended."""
+    t = Tables(spark, folder)
+    return history.default_onset(t.fact_loan, t.fact_repayment)
+
+
 def vintage_repayment_curves(spark: SparkSession, folder: str) -> DataFrame:
     """How fast the loans of each origination quarter pay back."""
     t = Tables(spark, folder)

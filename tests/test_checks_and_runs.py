@@ -103,13 +103,17 @@ def test_replay_applies_snapshots_day_by_day(spark, tmp_path):
 
 def test_propensity_model_beats_chance_on_held_out_loans(spark):
     folder = data_dir("sf0.01")
-    features = model.loan_features(read_table(spark, folder, "warehouse_loan"),
-                                   read_table(spark, folder, "warehouse_repayment"))
-    train, test = features.randomSplit([0.7, 0.3], seed=11)
-    fitted = model.train(train)
-    assert model.area_under_roc(fitted, test) > 0.7
-    scored = model.score(fitted, test).collect()
-    assert all(0.0 <= r["default_probability"] <= 1.0 for r in scored)
+    loans, payments = (read_table(spark, folder, name) for name in ("warehouse_loan", "warehouse_repayment"))
+    # What the model is told of 2024 doesn't depend on later payments; the labels come from these alone.
+    features = model.loan_features(loans, payments, 20241231)
+    known = payments.where("PaymentDateKey <= 20241231")
+    assert sorted(features.collect()) == sorted(model.loan_features(loans, known, 20241231).collect())
+    assert model.training_rows(loans, known, 20241231, 20251231).where("label = 1").count() == 0
+    train, test = model.training_rows(loans, payments, 20241231, 20251231).randomSplit([0.7, 0.3], seed=11)
+    assert model.area_under_roc(model.train(train), test) > 0.7
+    scored = model.default_propensity(loans, payments).collect()
+    assert scored and all(0.0 <= r["default_probability"] <= 1.0 for r in scored)
+    assert model.default_propensity(loans, payments.limit(0)).count() == 0
 
 
 def test_replay_lets_a_customer_exist_before_its_loans_and_skips_failing_days(spark, tmp_path):
