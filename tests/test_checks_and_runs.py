@@ -109,7 +109,9 @@ def test_propensity_model_beats_chance_on_held_out_loans(spark):
     known = payments.where("PaymentDateKey <= 20241231")
     assert sorted(features.collect()) == sorted(model.loan_features(loans, known, 20241231).collect())
     assert model.training_rows(loans, known, 20241231, 20251231).where("label = 1").count() == 0
-    train, test = model.training_rows(loans, payments, 20241231, 20251231).randomSplit([0.7, 0.3], seed=11)
+    # Learned from the defaults of 2024 and tested on those of 2025, of which the larger tables have enough.
+    many = [read_table(spark, data_dir("sf0.1"), name) for name in ("warehouse_loan", "warehouse_repayment")]
+    train, test = (model.training_rows(*many, year * 10000 + 1231, (year + 1) * 10000 + 1231) for year in (2023, 2024))
     assert model.area_under_roc(model.train(train), test) > 0.7
     scored = model.default_propensity(loans, payments).collect()
     assert scored and all(0.0 <= r["default_probability"] <= 1.0 for r in scored)
