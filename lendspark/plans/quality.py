@@ -8,7 +8,7 @@ loans, so no hot key reaches a join as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark import schemas as S
@@ -135,8 +135,15 @@ def payment_component_mismatch(payments: DataFrame) -> DataFrame:
 
 
 def restated_payments(payments: DataFrame) -> DataFrame:
-    """Loan-days holding two or more different payment amounts."""
-    return (payments.groupBy("LoanID", "CustomerID", "PaymentDate")
+    """Loan-days holding two or more different payment amounts.
+
+    These are few. The sorted payments of each loan-day are looked at in turn,
+    so that only restated ones reach the aggregate and a task keeps no table of all loan-days.
+    """
+    loan_day = Window.partitionBy("LoanID", "CustomerID", "PaymentDate")
+    differ = F.min("PaymentAmount").over(loan_day) < F.max("PaymentAmount").over(loan_day)
+    restated = payments.withColumn("_differ", differ).where("_differ")
+    return (restated.groupBy("LoanID", "CustomerID", "PaymentDate")
             .agg(M.row_count().alias("payment_count"),
                  F.count_distinct("PaymentAmount").cast("bigint").alias("distinct_amounts"),
                  F.min("PaymentAmount").alias("min_amount"),
