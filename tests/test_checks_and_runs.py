@@ -101,6 +101,30 @@ def test_replay_applies_snapshots_day_by_day(spark, tmp_path):
     assert final["TotalPaidAmount"] == money(4160)
 
 
+def test_replay_loads_only_changes_and_gets_what_whole_snapshots_give(spark, tmp_path):
+    sources = sample_sources(spark)
+    # Made-up payments: a late one without an amount, one of an unknown loan, and a correction of an earlier one.
+    more = spark.createDataFrame([
+        ("601", "A-302", "42", "2023-07-01", None, "1.00", "0.00", "0.00", "Late", "2023-07-09 10:00:00"),
+        ("602", "X-999", "41", "2023-07-05", "10.00", "10.00", "0.00", "0.00", "OnTime", "2023-07-10 10:00:00"),
+        ("603", "A-301", "41", "2023-06-10", "1600.00", "1400.00", "195.00", "5.00", "Late", "2023-07-11 10:00:00")], S.REPAYMENT_FEED)
+    sources["repayment"] = sources["repayment"].unionByName(more)
+    published = []
+    replay.replay_daily_snapshots(spark, sources, str(tmp_path / "replay"), empty_warehouse(spark),
+                                  dt.date(2023, 7, 9), dt.date(2023, 7, 11), on_day=lambda d, p: published.append((d, p)))
+
+    staged = jobs.staged_tables(spark, str(tmp_path / "replay" / "staging"))
+    for day, path in published:
+        snapshot = {feed: df.where(F.col("CreatedDate").isNull() | (F.to_date("CreatedDate") <= F.lit(day))) for feed, df in staged.items()}
+        whole = jobs.transform(spark, snapshot, str(tmp_path / "whole"), empty_warehouse(spark))
+        for table, schema in {**jobs.TABLE_SCHEMAS, "unknown_loan_payments": S.FACT_REPAYMENT}.items():
+            found, expected = (spark.read.schema(schema).parquet(f"{folder}/{table}").collect() for folder in (path, whole))
+            assert sorted(found, key=str) == sorted(expected, key=str), (day, table)
+    # The second day brings two payments, and the one without an amount again.
+    changes = spark.read.parquet(f"{published[1][1]}/incoming/repayment")
+    assert changes.count() == 3
+
+
 def test_propensity_model_beats_chance_on_held_out_loans(spark):
     folder = data_dir("sf0.01")
     loans, payments = (read_table(spark, folder, name) for name in ("warehouse_loan", "warehouse_repayment"))
