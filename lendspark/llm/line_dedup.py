@@ -56,7 +56,12 @@ def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _sets(lines: pa.ChunkedArray) -> list[np.ndarray]:
     hashes, bounds = _shingles(lines.to_pylist())
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    # Sorted all at once, by line and then by hash.
+    marked = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(32), np.diff(bounds)) | hashes
+    marked.sort()
+    marked = marked[np.concatenate([[True], marked[1:] != marked[:-1]])]
+    ends = np.searchsorted(marked, np.arange(1, len(lines), dtype=np.uint64) << np.uint64(32))
+    return np.split(marked.astype(np.uint32), ends)
 
 
 def _minima(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -78,9 +83,10 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     ``row`` tells apart rows that share an id; rows equal in both id and text count as one.
     """
     id_, text = F.col(id_column), F.col(text_column)
-    return (docs.select(id_.alias("id"), F.xxhash64(id_, text).alias("row"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-            .withColumn("plain", _plain(F.col("line"))).where("plain <> ''")
-            .withColumn("line", F.unhex(F.lpad(F.hex(F.xxhash64("plain")), 16, "0"))))
+    # Hashed before the text is split, so once for each text and not for each line.
+    rows = docs.select(id_.alias("id"), F.xxhash64(id_, text).alias("row"), F.split(text, "\n").alias("lines"))
+    return (rows.select("id", "row", F.posexplode("lines").alias("place", "line"))
+            .withColumn("plain", _plain(F.col("line"))).where("plain <> ''").withColumn("line", F.xxhash64("plain")))
 
 
 def _signed(lines: DataFrame) -> DataFrame:
@@ -89,20 +95,21 @@ def _signed(lines: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 least = _minima(*_shingles(batch.column(4).to_pylist()))
-                ends = np.arange(0, least.size + 1, TOKENS, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:4], pa.ListArray.from_arrays(ends, least.astype(np.uint16).view(np.int16).ravel())],
-                    ["id", "row", "place", "line", "tokens"])
+                tokens = pa.FixedSizeBinaryArray.from_buffers(
+                    pa.binary(2 * TOKENS), len(least), [None, pa.py_buffer(least.astype(np.uint16).tobytes())])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:4], tokens.cast(pa.binary())],
+                                                 ["id", "row", "place", "line", "tokens"])
 
     rows = lines.select("id", "row", "place", "line", "plain")
     kind = rows.schema["id"].dataType.simpleString()
-    return written(rows.mapInArrow(sign, f"id {kind}, row long, place int, line binary, tokens array<smallint>"), "lines")
+    return written(rows.mapInArrow(sign, f"id {kind}, row long, place int, line long, tokens binary"), "lines")
 
 
 def _linked(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """``(line, component)`` for each distinct line, by hash, that is linked with another one."""
     classes = written(signed.select(F.col("line").alias("digest"), "tokens").dropDuplicates(["digest"]), "distinct-lines")
-    found = written(look_alikes(small_nodes(classes, TREES, FIRST), classes.select("digest", F.col("tokens").alias("sketch")), similarity), "alike-lines")
+    found = written(look_alikes(small_nodes(classes, TREES, FIRST, width=2), classes.select("digest", F.col("tokens").alias("sketch")),
+                                similarity, np.uint16), "alike-lines")
     wanted = found.select(F.col("digest").alias("line")).distinct()
     # An inner join, as Spark would move a semi join before the filter.
     texts = probably_in(lines.select("line", "plain"), ["line"], wanted).join(wanted, "line").dropDuplicates(["line"])

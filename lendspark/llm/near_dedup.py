@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.shingles import mix, shingle_sets
@@ -53,50 +53,64 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least >> np.uint64(16)
 
 
+def _signed(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Signatures of ``(id, text)``."""
+    for batch in batches:
+        sizes, digests, tokens, sketches = [], [], [], []
+        for shingles in shingle_sets(batch.column(1), width):
+            least = _minima(shingles) if len(shingles) else None
+            sizes.append(len(shingles))
+            digests.append(None if least is None else _digest(shingles))
+            tokens.append(None if least is None else least.astype(np.uint32).tobytes())
+            sketches.append(None if least is None else least.astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+             pa.array(tokens, pa.binary()), pa.array(sketches, pa.binary())],
+            ["id", "n_shingles", "digest", "tokens", "sketch"])
+
+
 def shingle_signatures(docs: DataFrame, width: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_shingles, digest, tokens, sketch)`` of each row; the last three are NULL without words."""
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, digests, tokens, sketches = [], [], [], []
-            for shingles in shingle_sets(batch.column(1), width):
-                least = _minima(shingles) if len(shingles) else None
-                sizes.append(len(shingles))
-                digests.append(None if least is None else _digest(shingles))
-                tokens.append(None if least is None else least.astype(np.uint32).view(np.int32))
-                sketches.append(None if least is None else least.astype(np.uint8).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(tokens, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
-                ["id", "n_shingles", "digest", "tokens", "sketch"])
-
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"id {kind}, n_shingles long, digest binary, tokens array<int>, sketch binary")
+    return rows.mapInArrow(lambda batches: _signed(batches, width),
+                           f"id {kind}, n_shingles long, digest binary, tokens binary, sketch binary")
 
 
-def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1) -> DataFrame:
+def _tokens(first: Column, width: int, count: int = 1) -> Column:
+    """``count`` tokens of ``width`` bytes each from the column ``tokens``."""
+    return F.substr("tokens", first * width + 1, F.lit(count * width))
+
+
+def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1, width: int = 4) -> DataFrame:
     """``(node, digest)`` after branching: nodes of 2 to ``NODE_SIZE`` members in every tree.
 
-    The root of each tree branches by ``first`` tokens at once; a class needs ``trees * first`` tokens at least.
+    ``tokens`` has ``width`` bytes for each token. The root of each tree branches by
+    ``first`` tokens at once; a class needs ``trees * first`` tokens at least.
     """
-    def token(branch: int):
-        return F.get("tokens", F.pmod(F.xxhash64("node", F.lit(branch)), F.size("tokens")).cast("int"))
+    def token(branch: int) -> Column:
+        count = (F.octet_length("tokens") / width).cast("int")
+        return _tokens(F.pmod(F.xxhash64("node", F.lit(branch)), count).cast("int"), width)
 
-    roots = F.array(*[F.xxhash64(F.lit(t), *[F.col("tokens")[t * first + i] for i in range(first)])
-                      for t in range(trees)])
+    roots = F.array(*[F.xxhash64(F.lit(t), _tokens(F.lit(t * first), width, first)) for t in range(trees)])
     front = classes.select("digest", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("parent"))
     found, level = None, first
     while True:
-        sizes = front.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        sized = written(probably_in(front, ["node"], sizes).join(sizes, "node"), "nodes")
-        small = sized.where(F.col("size") <= NODE_SIZE).select("node", "digest")
+        # The least and the greatest member are all of a node of two, so only larger nodes are looked up again.
+        sizes = written(front.groupBy("node").agg(F.count("*").alias("size"), F.min("digest").alias("a"), F.max("digest").alias("b"))
+                        .where("size > 1"), "node-sizes")
+        pairs = (sizes.where("size = 2").groupBy("a", "b").agg(F.min("node").alias("node"))  # once for all trees
+                 .select("node", F.explode(F.array("a", "b")).alias("digest")))
+        more = sizes.where("size > 2").select("node", "size")
+        sized = written(probably_in(front, ["node"], more).join(more, "node"), "nodes")
+        small = pairs.union(sized.where(F.col("size") <= NODE_SIZE).select("node", "digest"))
         found = small if found is None else found.union(small)
         kept = F.coalesce(F.col("size") > KEPT * F.col("parent"), F.lit(False))
         large = sized.where(F.col("size") > NODE_SIZE).withColumn("kept", kept)
         if large.isEmpty():
             return found
         if level > first:
-            blocks = written(_blocks(large.where("kept"), classes), "blocks")
+            blocks = written(_blocks(large.where("kept"), classes, width), "blocks")
             found = found.union(blocks.select("node", "digest"))
             large = large.join(blocks.select(F.col("whole").alias("node")).distinct(), "node", "left_anti")
         once = F.when(F.col("kept"), F.xxhash64("node", *[token(k) for k in range(STEPS)])).otherwise(F.xxhash64("node", token(0)))
@@ -107,14 +121,16 @@ def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1) -> DataF
         level += 1
 
 
-def _blocks(large: DataFrame, classes: DataFrame) -> DataFrame:
+def _blocks(large: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """``(whole, node, digest)``: nodes of near copies dealt into small blocks; nodes that can't be are left out.
 
     The members that are surely linked with a node's first one are in one component
     with it, so they may be dealt out, each block with that first member. The others
     must meet everyone and stand in every block; a node with many of them isn't cut.
     """
-    tokens = large.join(classes.select("digest", "tokens"), "digest")
+    places = F.sequence(F.lit(0), (F.octet_length("tokens") / width).cast("int") - 1)
+    tokens = (large.join(classes.select("digest", "tokens"), "digest")
+              .withColumn("tokens", F.transform(places, lambda place: _tokens(place, width))))
     first = tokens.groupBy("node").agg(F.min_by("tokens", "digest").alias("first"), F.min("digest").alias("least"))
     alike = F.aggregate(F.zip_with("tokens", "first", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
     told = tokens.join(first, "node").select("node", "digest", "size", (alike >= SURE * F.size("tokens")).alias("sure"),
@@ -127,14 +143,10 @@ def _blocks(large: DataFrame, classes: DataFrame) -> DataFrame:
             .select(F.col("node").alias("whole"), F.xxhash64("node", "block").alias("node"), "digest"))
 
 
-def _groups(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _groups(table: pa.Table, least: float, kind: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """Group number of each row whose sketch is like that of another one in its node, and the rows."""
     nodes = table.column("node").to_numpy()
-    sketch = table.column("sketch").combine_chunks()
-    if pa.types.is_list(sketch.type):
-        sketch = sketch.flatten().to_numpy().reshape(len(nodes), -1)
-    else:
-        sketch = np.frombuffer(b"".join(sketch.to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
+    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=kind).reshape(len(nodes), -1)
     group, at, step = np.arange(len(nodes)), np.arange(len(nodes)), 1
     while True:
         at = at[at + step < len(nodes)]
@@ -153,29 +165,41 @@ def _groups(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
     return group, np.flatnonzero(np.bincount(group)[group] > 1)
 
 
-def look_alikes(nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def look_alikes(nodes: DataFrame, sketches: DataFrame, similarity: float, kind: type = np.uint8) -> DataFrame:
     """``(members, digest)``: groups of classes that may be linked; a group met in many trees appears once.
 
-    ``sketches`` has ``(digest, sketch)``: minwise values as bytes or as an array of numbers.
+    ``sketches`` has ``(digest, sketch)``: minwise values, each a number of the NumPy type ``kind``.
     """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "node"):
-            group, rows = _groups(table, similarity - SLACK)
+            group, rows = _groups(table, similarity - SLACK, kind)
             digests = table.column("digest").take(pa.array(rows)).combine_chunks()
-            halves = np.frombuffer(b"".join(digest[:8] for digest in digests.to_pylist()), dtype=np.uint64)
+            if pa.types.is_integer(digests.type):
+                halves = digests.to_numpy().view(np.uint64)
+            else:
+                halves = np.frombuffer(b"".join(digest[:8] for digest in digests.to_pylist()), dtype=np.uint64)
             sums = np.zeros(len(group), dtype=np.uint64)
             np.add.at(sums, group[rows], mix(halves))
             yield pa.RecordBatch.from_arrays([pa.array(sums[group[rows]].view(np.int64)), digests], ["members", "digest"])
 
     return (nodes.join(sketches, "digest").select("node", "digest", "sketch")
             .repartition("node").sortWithinPartitions("node")
-            .mapInArrow(compare, "members long, digest binary").distinct())
+            .mapInArrow(compare, f"members long, digest {nodes.schema['digest'].dataType.simpleString()}").distinct())
 
 
 def packed_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(x, dtype=np.uint64) for x in column.to_pylist()]
 
 
+def _linked(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+        return False
+    every = np.concatenate([a, b])
+    every.sort()
+    both = np.count_nonzero(every[1:] == every[:-1])
+    return 100 * both >= round(100 * similarity) * (len(every) - both)
+
+
 def _links(batches: Iterable[pa.RecordBatch], similarity: float,
            unpack: Callable[[pa.ChunkedArray], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Verified links within each group, leaving out those between members already connected."""
@@ -186,26 +210,33 @@ def _links(batches: Iterable[pa.RecordBatch], similarity: float,
         bounds = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
         a, b = [], []
         for start, end in zip(bounds[:-1], bounds[1:]):
+            if end - start == 2:  # most groups
+                if _linked(sets[start], sets[start + 1], similarity):
+                    a.append(digests[start + 1])
+                    b.append(digests[start])
+                continue
             label, sizes = np.arange(end - start), np.array([len(x) for x in sets[start:end]])
             starts = np.cumsum(sizes) - sizes
             shingles, codes = np.unique(np.concatenate(sets[start:end]), return_inverse=True)
             codes, own = codes.astype(np.int32), np.zeros(len(shingles), dtype=bool)
-            for i in range(1, end - start):
-                open_ = np.minimum(sizes[:i], sizes[i]) >= similarity * np.maximum(sizes[:i], sizes[i])
-                open_ &= label[:i] != label[i]
+            for i in range(end - start - 1):  # with all later ones; near copies are linked with the first
+                later = slice(i + 1, None)
+                open_ = label[later] != label[i]
+                open_ &= np.minimum(sizes[later], sizes[i]) >= similarity * np.maximum(sizes[later], sizes[i])
                 if not open_.any():
                     continue
-                mine = codes[starts[i] : starts[i] + sizes[i]]
+                mine = codes[starts[i] : starts[i + 1]]
                 own[mine] = True
-                both = np.add.reduceat(own[codes[: starts[i]]], starts[:i], dtype=np.int64)
+                both = np.add.reduceat(own[codes[starts[i + 1] :]], starts[later] - starts[i + 1], dtype=np.int64)
                 own[mine] = False
-                open_ &= 100 * both >= round(100 * similarity) * (sizes[:i] + sizes[i] - both)
-                for j in np.flatnonzero(open_).tolist():
+                open_ &= 100 * both >= round(100 * similarity) * (sizes[later] + sizes[i] - both)
+                for j in (np.flatnonzero(open_) + i + 1).tolist():
                     if label[i] != label[j]:
-                        label[label == label[i]] = label[j]
-                        a.append(digests[start + i])
-                        b.append(digests[start + j])
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+                        label[label == label[j]] = label[i]
+                        a.append(digests[start + j])
+                        b.append(digests[start + i])
+        kind = table.schema.field("digest").type
+        yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["a", "b"])
 
 
 def links(found: DataFrame, sets: DataFrame, similarity: float,
@@ -214,9 +245,10 @@ def links(found: DataFrame, sets: DataFrame, similarity: float,
 
     ``sets`` has ``(digest, shingles)``, from which ``unpack`` makes sorted arrays of distinct hashes.
     """
+    kind = found.schema["digest"].dataType.simpleString()
     return (found.join(sets, "digest").select("members", "digest", "shingles")
             .repartition("members").sortWithinPartitions("members")
-            .mapInArrow(lambda batches: _links(batches, similarity, unpack), "a binary, b binary"))
+            .mapInArrow(lambda batches: _links(batches, similarity, unpack), f"a {kind}, b {kind}"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
@@ -247,7 +279,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     holders = written(holders.distinct(), "holders")
     texts = probably_in(rows, [id_column], holders).alias("t").join(
         holders.alias("h"), F.col(f"t.{id_column}").eqNullSafe(F.col(f"h.{id_column}")), "left_semi")
-    full = texts.select(text_column).mapInArrow(sets, "digest binary, shingles binary").dropDuplicates(["digest"])
+    full = texts.select(F.col(text_column).alias("text")).mapInArrow(sets, "digest binary, shingles binary").dropDuplicates(["digest"])
     parts = connected_components(links(found, full, similarity)).withColumnRenamed("node", "digest")
 
     least = signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("least"))

@@ -45,6 +45,15 @@ def test_templates_and_clouds_of_copies_match_all_pairs(spark, monkeypatch, node
     assert sum(found[i] != label for i, label in enumerate(wanted)) <= 1  # the join finds nearly every link
 
 
+def test_copies_that_meet_in_many_trees_are_compared_once(spark):
+    draw = random.Random(8)
+    text = words(draw, 200)
+    texts = [text, altered(draw, text, 2), words(draw, 200)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    nodes = near_dedup.small_nodes(near_dedup.shingle_signatures(rows, 1).localCheckpoint())
+    assert nodes.count() == 2 and nodes.select("node").distinct().count() == 1
+
+
 def test_many_lines_of_one_document_go_at_once(spark):
     lines = [f"line number {i} of the {i * 7919 % 10007} list {i * i}" for i in range(6000)]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines[::2], "", "left alone here"]))],
