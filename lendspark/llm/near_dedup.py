@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.llm.shingles import mix, shingle_sets
+from lendspark.llm.shingles import mix, shingle_sets, text_pieces
 from lendspark.llm.tables import connected_components, probably_in, whole_runs, written
 
 TREES = 10
@@ -54,8 +54,8 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signed(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Signatures of ``(id, text)``."""
-    for batch in batches:
+    """Signatures of ``(id, text)``, made for a few megabytes of text at a time."""
+    for batch in (piece for whole in batches for piece in text_pieces(whole)):
         sizes, digests, tokens, sketches = [], [], [], []
         for shingles in shingle_sets(batch.column(1), width):
             least = _minima(shingles) if len(shingles) else None
@@ -270,7 +270,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
                .groupBy("digest").agg(F.min("id").alias(id_column)).select(id_column))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in text_pieces(whole)):
             every = [x for x in shingle_sets(batch.column(0), width) if len(x)]
             yield pa.RecordBatch.from_arrays([pa.array([_digest(x) for x in every], pa.binary()),
                                               pa.array([x.tobytes() for x in every], pa.binary())], ["digest", "shingles"])

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; a longer word makes its piece longer.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)

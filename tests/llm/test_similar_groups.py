@@ -1,8 +1,10 @@
 """Large groups of similar documents, documents of many lines, and the pipeline; all texts are made up for the tests."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,17 @@ def test_copies_that_meet_in_many_trees_are_compared_once(spark):
     assert nodes.count() == 2 and nodes.select("node").distinct().count() == 1
 
 
+def test_signing_many_long_texts_takes_little_memory():
+    draw = random.Random(9)
+    texts = [" ".join(words(draw, 2000)) for _ in range(50)] * 40
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], ["id", "text"])
+    tracemalloc.start()
+    signed = sum(part.num_rows for part in near_dedup._signed([batch], 4))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert signed == 2000 and peak < 1.5 * batch.nbytes
+
+
 def test_many_lines_of_one_document_go_at_once(spark):
     lines = [f"line number {i} of the {i * 7919 % 10007} list {i * i}" for i in range(6000)]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines[::2], "", "left alone here"]))],
