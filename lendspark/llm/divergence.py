@@ -1,7 +1,8 @@
 """How the sources of a language differ in their words: sparse count vectors, compared exactly.
 
-A ``CountVectorizer`` learns the terms that enough documents of a language use and
-turns every document into a sparse vector of counts. Vectors are summed by source.
+A ``CountVectorizer`` learns the terms that enough documents use and turns every
+document into a sparse vector of counts. Vectors are summed by source, and each
+language keeps the terms that enough of its own documents have.
 Each source then has a smoothed share for every term of its language, as a whole
 number of billionths, and two sources differ by the sum of ``(p - q)^2 / (p + q)``
 over all terms, each rounded down. Terms that a source lacks all have the same
@@ -13,7 +14,7 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark.llm.tables import written
@@ -31,23 +32,26 @@ def _filled(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def _words(text: Column) -> Column:
+    """All terms of a text, with an empty one where it starts or ends with a gap."""
+    # Only A-Z are folded; ``lower`` does just that where all is ASCII, and is much faster.
+    folded = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.split(folded, _GAPS)
+
+
 def _fit(documents: DataFrame, min_documents: int) -> CountVectorizerModel:
-    """The vectorizer of all languages at once, as a language is part of its terms."""
-    # The vectorizer refuses an empty vocabulary, so an empty term without a language is always in it.
+    """The vectorizer of all languages at once: what enough documents of one language have, enough of all have."""
+    # The vectorizer refuses an empty vocabulary, so an empty term is always in it.
     never = documents.sparkSession.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     return CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_MOST_TERMS).fit(
         documents.select("terms").union(never))
 
 
-def _vocabulary(model: CountVectorizerModel, documents: DataFrame) -> DataFrame:
-    """``(index, lang, term)`` of the vectorizer, by way of its saved form."""
-    path = new_run_dir(documents.sparkSession, "vocabulary")
+def _vocabulary(model: CountVectorizerModel, spark: SparkSession) -> DataFrame:
+    """``(index, term)`` of the vectorizer without the empty term, by way of its saved form."""
+    path = new_run_dir(spark, "vocabulary")
     model.save(path)
-    saved = documents.sparkSession.read.parquet(f"{path}/data")
-    terms = saved.select(F.posexplode("vocabulary").alias("index", "term")).where("term <> ''")
-    term = F.substring_index("term", " ", -1)
-    lang = F.expr("left(term, char_length(term) - char_length(substring_index(term, ' ', -1)) - 1)")
-    return terms.select("index", lang.alias("lang"), term.alias("term"))
+    return spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "term")).where("term <> ''")
 
 
 def _share(count: Column) -> Column:
@@ -74,16 +78,16 @@ def source_divergence(docs: DataFrame, min_documents: int = 10, top: int = 10, t
     The vocabulary must fit the memory of one process.
     """
     lang, source = _filled(lang_column), _filled(source_column)
-    words = F.split(F.translate(_filled(text_column), ascii_uppercase, ascii_lowercase), _GAPS)
-    terms = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.concat(lang, F.lit(" "), w))
-    documents = docs.select(lang.alias("lang"), source.alias("source"), terms.alias("terms"))
+    documents = docs.select(lang.alias("lang"), source.alias("source"), _words(_filled(text_column)).alias("terms"))
     model = _fit(documents, min_documents)
-    vocabulary = written(_vocabulary(model, documents), "terms")
 
     vectors = model.transform(documents).select("lang", "source", F.unwrap_udt("vector").alias("v"))
-    counts = written(vectors.select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("c"))
-                     .groupBy("lang", "source", F.col("c.indices").alias("index"))
-                     .agg(F.sum(F.col("c.values").cast("long")).alias("count")), "term-counts")
+    found = written(vectors.select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("c"))
+                    .groupBy("lang", "source", F.col("c.indices").alias("index"))
+                    .agg(F.sum(F.col("c.values").cast("long")).alias("count"), F.count("*").alias("documents")), "term-counts")
+    kept = found.groupBy("lang", "index").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
+    vocabulary = written(kept.join(_vocabulary(model, docs.sparkSession), "index").select("lang", "index", "term"), "terms")
+    counts = found.join(vocabulary, ["lang", "index"]).select("lang", "source", "index", "count")
 
     sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
@@ -112,8 +116,8 @@ def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
     one = (own.join(pairs, ["lang", "a"]).groupBy("lang", "a", "b")
            .agg(F.expr(f"sum(n * ({_gap('p', 'rest_b')} - {lacked}))").alias("value")))
     left = shares.join(groups, ["lang", "source"]).select("index", "lang", F.col("source").alias("a"), F.col("p").alias("p"), F.col("rest").alias("rest_a"))
-    right = left.select("index", F.col("a").alias("b"), F.col("p").alias("q"), F.col("rest_a").alias("rest_b"))
-    both = (left.join(right, "index").where("a < b").groupBy("lang", "a", "b")
+    right = left.select("lang", "index", F.col("a").alias("b"), F.col("p").alias("q"), F.col("rest_a").alias("rest_b"))
+    both = (left.join(right, ["lang", "index"]).where("a < b").groupBy("lang", "a", "b")
             .agg(F.expr(f"sum({_gap('p', 'q')} - {_gap('p', 'rest_b')} - {_gap('rest_a', 'q')} + {lacked})").alias("value")))
     parts = (pairs.select("lang", "a", "b", F.expr(f"coalesce(terms * ({lacked}), 0)").alias("value"))
              .unionByName(one).unionByName(one.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
@@ -126,9 +130,9 @@ def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
 def _typical(groups: DataFrame, shares: DataFrame, vocabulary: DataFrame, top: int) -> DataFrame:
     """The terms that a source uses most above their share in the whole language."""
     whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("terms").alias("terms"))
-    in_all = shares.groupBy("index").agg(F.sum("count").alias("in_all"))
+    in_all = shares.groupBy("lang", "index").agg(F.sum("count").alias("in_all"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")  # cut to the top before the shuffle
-    return (shares.join(in_all, "index").join(whole, "lang").withColumn("q", _share(F.col("in_all"))).where("p > q")
-            .join(vocabulary.select("index", F.col("term").alias("item")), "index")
+    return (shares.join(in_all, ["lang", "index"]).join(whole, "lang").withColumn("q", _share(F.col("in_all"))).where("p > q")
+            .join(vocabulary.select("lang", "index", F.col("term").alias("item")), ["lang", "index"])
             .select("lang", "source", F.lit("term").alias("part"), "item", F.expr(_gap("p", "q")).alias("value"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))

@@ -161,3 +161,14 @@ def test_sources_compared_as_in_plain_python(spark):
     found = divergence.source_divergence(docs, min_documents=4, top=3)
     assert sorted(map(tuple, found.collect())) == compared(documents, 4, 3)
     assert divergence.source_divergence(docs.limit(0)).count() == 0
+
+
+def test_words_that_languages_share_are_one_term_of_the_vectorizer(spark, monkeypatch):
+    fit, models = divergence._fit, []
+    monkeypatch.setattr(divergence, "_fit", lambda *args: models.append(fit(*args)) or models[-1])
+    documents = [(f"Both {'often' if k < 4 else 'seldom'}", lang, f"s{k % 2}") for lang in ("en", "fr") for k in range(6)]
+    docs = spark.createDataFrame(documents, "text string, lang string, source string")
+    found = divergence.source_divergence(docs, min_documents=4, top=3)
+    # Two languages with two documents each do not make "seldom" a term of either.
+    assert sorted(map(tuple, found.collect())) == compared(documents, 4, 3)
+    assert sorted(models[0].vocabulary) == ["", "both", "often", "seldom"]
