@@ -1,80 +1,62 @@
 """Keep one line of each group of equal or similar lines in a corpus.
 
 Lines compare in lower case without outer white space, by the Jaccard index of
-their sets of five-character shingles, one from every character. Distinct lines
-are dealt down trees by their minwise shingles until all members of a node can be
-compared; those that look alike are confirmed on their full sets. Confirmed links
-are joined into components, of which the first line stays.
+their sets of five-character shingles, one from every character. To find lines that
+may be alike, those shingles are sampled that begin with certain characters, and
+distinct lines are dealt down trees by their minwise ones until all members of a node
+can be compared. Pairs are confirmed on their full sets. Confirmed links are joined
+into components, of which the first line stays. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.near_dedup import links, look_alikes, small_nodes
-from lendspark.llm.shingles import mix
+from lendspark.llm.near_dedup import small_nodes
 from lendspark.llm.tables import connected_components, probably_in, written
 
 #: Characters of a shingle; a shorter line is one shingle.
 WIDTH = 5
-#: Minwise shingles of a line.
-TOKENS = 40
 #: Trees, and the minwise shingles that their first branches take at once: single ones are common to very many lines.
-TREES, FIRST = 10, 4
-#: Characters whose minwise shingles are taken at a time.
-PIECE = 1 << 15
+TREES, FIRST = 10, 3
+#: Largest node whose members are all compared, and the share of equal minwise shingles that makes a link almost certain.
+NODE_SIZE, SURE = 512, 0.95
+#: Two lines of similarity 0.8 have fewer equal minwise shingles than this share less than once in ten thousand times.
+LEAST_ALIKE = 0.4
 
-_FACTORS = mix(np.arange(TOKENS, dtype=np.uint64), 17).astype(np.uint32) | np.uint32(1)
+#: Sampled shingles begin with white space, a sign, a digit, an e or a character outside ASCII: some in any script.
+_SAMPLED = r"(?s)(?=([^a-df-z].{8}))"
+#: The hashes of 32 bits in equal parts, one for each tree.
+_STARTS = [-(1 << 31) + k * ((1 << 32) // TREES) for k in range(TREES)]
 
 
 def _plain(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(" \t\r\f\v")))
 
 
-def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the shingles of all lines (none is empty), and each line's bounds among them."""
-    # Zeros after a line of fewer than five characters fill its only shingle.
-    padded = "".join(line if len(line) >= WIDTH else line.ljust(WIDTH, "\0") for line in lines)
-    letters = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    sizes = np.array([max(len(line), WIDTH) for line in lines], dtype=np.int64)
-    hashes = np.zeros(len(letters) - WIDTH + 1, dtype=np.uint32)
-    for k in range(WIDTH):
-        hashes += letters[k : k + len(hashes)]
-        hashes *= np.uint32(0x9E3779B1)
-        hashes ^= hashes >> np.uint32(15)
-    whole = np.ones(len(letters), dtype=bool)
-    ends = np.cumsum(sizes)
-    for k in range(1, WIDTH):
-        whole[ends - k] = False
-    return hashes[whole[: len(hashes)]], np.concatenate([[0], np.cumsum(sizes - WIDTH + 1)])
-
-
-def _sets(lines: pa.ChunkedArray) -> list[np.ndarray]:
-    hashes, bounds = _shingles(lines.to_pylist())
-    # Sorted all at once, by line and then by hash.
-    marked = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(32), np.diff(bounds)) | hashes
-    marked.sort()
-    marked = marked[np.concatenate([[True], marked[1:] != marked[:-1]])]
-    ends = np.searchsorted(marked, np.arange(1, len(lines), dtype=np.uint64) << np.uint64(32))
-    return np.split(marked.astype(np.uint32), ends)
-
-
-def _minima(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The minwise shingles of each line, a row of ``TOKENS`` for each."""
-    least = np.empty((len(bounds) - 1, TOKENS), dtype=np.uint32)
-    at = 0
-    while at < len(least):
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE, side="right")) - 1)
-        piece, starts = hashes[bounds[at] : bounds[end]], bounds[at:end] - bounds[at]
-        for k, factor in enumerate(_FACTORS):
-            least[at:end, k] = np.minimum.reduceat(piece * factor, starts)
-        at = end
-    return least
+def _shingles(line: Column) -> Column:
+    """Hashes of the distinct shingles of a line."""
+    def hashes(letters: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.octet_length(letters) - 4 * WIDTH, F.lit(0)) + 1, F.lit(4))
+        return F.transform(places, lambda k: F.xxhash64(F.substr(letters, k, F.lit(4 * WIDTH))))
+
+    # Four bytes for each character, so that any place is found at once; made once for a line, as the item of an array.
+    return F.array_distinct(F.flatten(F.transform(F.array(F.encode(line, "UTF-32")), hashes)))
+
+
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``tokens``: for each tree the ``FIRST`` sampled shingles whose hashes follow its start, in a circle."""
+    # With white space around it, each line has one at least.
+    sampled = F.regexp_extract_all(F.concat(F.lit(" "), "plain", F.lit(" " * 8)), F.lit(_SAMPLED), F.lit(1))
+    hashes = F.transform(sampled, lambda x: F.hash(x))
+    starts = F.array(*[F.lit(x).cast("int") for x in _STARTS])
+    # A start that is also a hash would stand twice among them.
+    rows = lines.withColumn("own", F.sort_array(F.array_except(hashes, starts)))
+    rows = rows.withColumn("own", F.when(F.size("own") > 0, F.col("own")).otherwise(F.array(F.lit(0))))
+    rows = rows.withColumn("all", F.sort_array(F.concat("own", starts))).withColumn("circle", F.concat(*["own"] * (FIRST + 1)))
+    tokens = F.concat(*[F.slice("circle", F.array_position("all", F.lit(x).cast("int")).cast("int") - k, FIRST) for k, x in enumerate(_STARTS)])
+    return rows.withColumn("tokens", tokens).drop("own", "all", "circle")
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -89,32 +71,41 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             .withColumn("plain", _plain(F.col("line"))).where("plain <> ''").withColumn("line", F.xxhash64("plain")))
 
 
-def _signed(lines: DataFrame) -> DataFrame:
-    """``lines`` by hash alone, with the two low bytes of their minwise shingles, to branch and to compare by."""
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                least = _minima(*_shingles(batch.column(4).to_pylist()))
-                tokens = pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(2 * TOKENS), len(least), [None, pa.py_buffer(least.astype(np.uint16).tobytes())])
-                yield pa.RecordBatch.from_arrays([*batch.columns[:4], tokens.cast(pa.binary())],
-                                                 ["id", "row", "place", "line", "tokens"])
-
-    rows = lines.select("id", "row", "place", "line", "plain")
-    kind = rows.schema["id"].dataType.simpleString()
-    return written(rows.mapInArrow(sign, f"id {kind}, row long, place int, line long, tokens binary"), "lines")
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose full sets are similar enough."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("line").alias(side), F.col("plain").alias(f"text_{side}")), side)
+    sets = pairs.select("a", "b", _shingles(F.col("text_a")).alias("x"), _shingles(F.col("text_b")).alias("y"))
+    sized = sets.select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"), (F.size("x") + F.size("y")).alias("sum"))
+    return sized.where(100 * F.col("both") >= round(100 * similarity) * (F.col("sum") - F.col("both"))).select("a", "b")
 
 
 def _linked(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """``(line, component)`` for each distinct line, by hash, that is linked with another one."""
     classes = written(signed.select(F.col("line").alias("digest"), "tokens").dropDuplicates(["digest"]), "distinct-lines")
-    found = written(look_alikes(small_nodes(classes, TREES, FIRST, width=2), classes.select("digest", F.col("tokens").alias("sketch")),
-                                similarity, np.uint16), "alike-lines")
-    wanted = found.select(F.col("digest").alias("line")).distinct()
+    nodes = small_nodes(classes, TREES, FIRST, None, NODE_SIZE, SURE)
+    members = Window.partitionBy("node")  # at most NODE_SIZE
+    nodes = written(nodes.select("node", "digest", F.min("digest").over(members).alias("first"), F.count("*").over(members).alias("size")),
+                    "small-nodes")
+    wanted = nodes.select(F.col("digest").alias("line")).distinct()
     # An inner join, as Spark would move a semi join before the filter.
-    texts = probably_in(lines.select("line", "plain"), ["line"], wanted).join(wanted, "line").dropDuplicates(["line"])
-    full = texts.select(F.col("line").alias("digest"), F.col("plain").alias("shingles"))  # a line is shorter than its shingles
-    return connected_components(links(found, full, similarity, _sets)).select(F.col("node").alias("line"), "component")
+    texts = written(probably_in(lines.select("line", "plain"), ["line"], wanted).join(wanted, "line").dropDuplicates(["line"]), "line-texts")
+
+    # First each member with the first of its node, which links nearly all near copies; then all pairs that are still apart.
+    stars = nodes.where("digest <> first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
+    found = written(_confirmed(stars, texts, similarity), "line-links")
+    parts = connected_components(found)
+    apart = (nodes.where("size > 2").join(parts.withColumnRenamed("node", "digest"), "digest", "left")
+             .select("node", "digest", F.coalesce("component", "digest").alias("part"))
+             .withColumn("apart", F.min("part").over(members) < F.max("part").over(members)).where("apart").join(classes, "digest"))
+    a, b = (apart.select("node", *[F.col(c).alias(f"{c}_{side}") for c in ("digest", "tokens", "part")]) for side in "ab")
+    alike = F.aggregate(F.zip_with("tokens_a", "tokens_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
+    pairs = (a.join(b, "node").where("digest_a < digest_b and part_a <> part_b").where(alike >= LEAST_ALIKE * TREES * FIRST)
+             .select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct())
+    more = written(_confirmed(pairs, texts, similarity), "line-links")
+    if not more.isEmpty():
+        parts = connected_components(found.union(more))
+    return parts.select(F.col("node").alias("line"), "component")
 
 
 def deduplicated(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -125,7 +116,7 @@ def deduplicated(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc
     becomes empty. A column named ``removed_lines`` is replaced.
     """
     texts = _lines(docs, id_column, text_column)
-    lines = _signed(texts)
+    lines = written(_with_tokens(texts).select("id", "row", "place", "line", "tokens"), "lines")
     linked = _linked(texts, lines, similarity)
     repeated = lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
     groups = written(repeated.join(linked, "line", "full").select("line", F.coalesce("component", "line").alias("component")),

@@ -77,20 +77,28 @@ def shingle_signatures(docs: DataFrame, width: int, id_column: str = "doc_id", t
                            f"id {kind}, n_shingles long, digest binary, tokens binary, sketch binary")
 
 
-def _tokens(first: Column, width: int, count: int = 1) -> Column:
-    """``count`` tokens of ``width`` bytes each from the column ``tokens``."""
+def _tokens(first: Column, width: int | None, count: int = 1) -> Column:
+    """``count`` tokens from the column ``tokens``: ``width`` bytes each, or items of an array without a width."""
+    if width is None:
+        return F.slice("tokens", first + 1, F.lit(count))
     return F.substr("tokens", first * width + 1, F.lit(count * width))
 
 
-def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1, width: int = 4) -> DataFrame:
-    """``(node, digest)`` after branching: nodes of 2 to ``NODE_SIZE`` members in every tree.
+def _token_count(width: int | None) -> Column:
+    return F.size("tokens") if width is None else (F.octet_length("tokens") / width).cast("int")
 
-    ``tokens`` has ``width`` bytes for each token. The root of each tree branches by
+
+def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1, width: int | None = 4,
+                node_size: int | None = None, sure: float = SURE) -> DataFrame:
+    """``(node, digest)`` after branching: nodes of 2 to ``node_size`` (``NODE_SIZE``) members in every tree.
+
+    ``tokens`` has ``width`` bytes for each token, or is an array of them. The root of each tree branches by
     ``first`` tokens at once; a class needs ``trees * first`` tokens at least.
     """
+    most = node_size or NODE_SIZE
+
     def token(branch: int) -> Column:
-        count = (F.octet_length("tokens") / width).cast("int")
-        return _tokens(F.pmod(F.xxhash64("node", F.lit(branch)), count).cast("int"), width)
+        return _tokens(F.pmod(F.xxhash64("node", F.lit(branch)), _token_count(width)).cast("int"), width)
 
     roots = F.array(*[F.xxhash64(F.lit(t), _tokens(F.lit(t * first), width, first)) for t in range(trees)])
     front = classes.select("digest", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("parent"))
@@ -103,14 +111,14 @@ def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1, width: i
                  .select("node", F.explode(F.array("a", "b")).alias("digest")))
         more = sizes.where("size > 2").select("node", "size")
         sized = written(probably_in(front, ["node"], more).join(more, "node"), "nodes")
-        small = pairs.union(sized.where(F.col("size") <= NODE_SIZE).select("node", "digest"))
+        small = pairs.union(sized.where(F.col("size") <= most).select("node", "digest"))
         found = small if found is None else found.union(small)
         kept = F.coalesce(F.col("size") > KEPT * F.col("parent"), F.lit(False))
-        large = sized.where(F.col("size") > NODE_SIZE).withColumn("kept", kept)
+        large = sized.where(F.col("size") > most).withColumn("kept", kept)
         if large.isEmpty():
             return found
         if level > first:
-            blocks = written(_blocks(large.where("kept"), classes, width), "blocks")
+            blocks = written(_blocks(large.where("kept"), classes, width, most, sure), "blocks")
             found = found.union(blocks.select("node", "digest"))
             large = large.join(blocks.select(F.col("whole").alias("node")).distinct(), "node", "left_anti")
         once = F.when(F.col("kept"), F.xxhash64("node", *[token(k) for k in range(STEPS)])).otherwise(F.xxhash64("node", token(0)))
@@ -121,22 +129,22 @@ def small_nodes(classes: DataFrame, trees: int = TREES, first: int = 1, width: i
         level += 1
 
 
-def _blocks(large: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+def _blocks(large: DataFrame, classes: DataFrame, width: int | None, most: int, sure: float) -> DataFrame:
     """``(whole, node, digest)``: nodes of near copies dealt into small blocks; nodes that can't be are left out.
 
     The members that are surely linked with a node's first one are in one component
     with it, so they may be dealt out, each block with that first member. The others
     must meet everyone and stand in every block; a node with many of them isn't cut.
     """
-    places = F.sequence(F.lit(0), (F.octet_length("tokens") / width).cast("int") - 1)
+    places = F.sequence(F.lit(0), _token_count(width) - 1)
     tokens = (large.join(classes.select("digest", "tokens"), "digest")
               .withColumn("tokens", F.transform(places, lambda place: _tokens(place, width))))
     first = tokens.groupBy("node").agg(F.min_by("tokens", "digest").alias("first"), F.min("digest").alias("least"))
     alike = F.aggregate(F.zip_with("tokens", "first", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
-    told = tokens.join(first, "node").select("node", "digest", "size", (alike >= SURE * F.size("tokens")).alias("sure"),
+    told = tokens.join(first, "node").select("node", "digest", "size", (alike >= sure * F.size("tokens")).alias("sure"),
                                              (F.col("digest") == F.col("least")).alias("is_first"))
-    cut = told.groupBy("node").agg(F.count_if(~F.col("sure")).alias("others")).where(F.col("others") < NODE_SIZE // 2)
-    blocks = F.ceil(F.col("size") / (NODE_SIZE // 2))
+    cut = told.groupBy("node").agg(F.count_if(~F.col("sure")).alias("others")).where(F.col("others") < most // 2)
+    blocks = F.ceil(F.col("size") / (most // 2))
     everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
     own = F.array(F.pmod(F.xxhash64("node", "digest"), blocks))
     return (told.join(cut, "node").withColumn("block", F.explode(F.when(F.col("sure") & ~F.col("is_first"), own).otherwise(everywhere)))

@@ -137,3 +137,19 @@ def test_pipeline_drops_what_each_stage_finds(spark, documents, tmp_path):
     assert 500 not in found and not found & {100 + i for i in range(1, 80, 2)}
     assert len(found & {100 + i for i in range(0, 80, 2)}) >= 35
     assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_lines_are_compared_by_spark_alone(spark, monkeypatch):
+    plans = []
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().toString())
+        return write(df, label)
+
+    write = line_dedup.written
+    monkeypatch.setattr(line_dedup, "written", noted)
+    lines = ["the first line of all that is long enough to have a copy with another end", "something else altered here"]
+    docs = spark.createDataFrame([(1, lines[0]), (2, f"{lines[0]}s\n{lines[1]}")], "doc_id long, text string").localCheckpoint()
+    found = {r.doc_id: r.text for r in line_dedup.deduplicated(docs).collect()}
+    assert found == {1: lines[0], 2: lines[1]}
+    assert plans and not any("InArrow" in plan or "Python" in plan for plan in plans)
