@@ -2,7 +2,7 @@
 
 Lines compare in lower case without outer white space, by the Jaccard index of
 their sets of five-character shingles, one from every character. To find lines that
-may be alike, those shingles are sampled that begin with certain characters, and
+may be alike, longer pieces are sampled that begin with certain characters, and
 distinct lines are dealt down trees by their minwise ones until all members of a node
 can be compared. Pairs are confirmed on their full sets. Confirmed links are joined
 into components, of which the first line stays. All steps are DataFrame functions.
@@ -22,10 +22,10 @@ WIDTH = 5
 TREES, FIRST = 10, 3
 #: Largest node whose members are all compared, and the share of equal minwise shingles that makes a link almost certain.
 NODE_SIZE, SURE = 512, 0.95
-#: Two lines of similarity 0.8 have fewer equal minwise shingles than this share less than once in ten thousand times.
-LEAST_ALIKE = 0.4
+#: Pairs with a smaller share of equal minwise shingles are not looked at; those of similarity 0.8 rarely have so few.
+LEAST_ALIKE = 0.3
 
-#: Sampled shingles begin with white space, a sign, a digit, an e or a character outside ASCII: some in any script.
+#: Sampled pieces of nine characters begin with white space, a sign, a digit, an e or a character outside ASCII: some in any script.
 _SAMPLED = r"(?s)(?=([^a-df-z].{8}))"
 #: The hashes of 32 bits in equal parts, one for each tree.
 _STARTS = [-(1 << 31) + k * ((1 << 32) // TREES) for k in range(TREES)]
